@@ -116,6 +116,22 @@ def enrich_as_of(
 ) -> DataFrame:
     """Enrich each order with its customer's state as of the order's time.
 
+    See :func:`enrich_as_of_versions`; this form takes the raw order feed
+    and the raw customer changelog.
+    """
+    return enrich_as_of_versions(keyed_orders(orders), customer_versions(log), block_seconds, task_rows)
+
+
+def enrich_as_of_versions(
+    orders: DataFrame,
+    versions: DataFrame,
+    block_seconds: int = AS_OF_BLOCK_SECONDS,
+    task_rows: int = AS_OF_TASK_ROWS,
+) -> DataFrame:
+    """Point-in-time join of keyed orders to customer versions.
+
+    ``orders`` has ``seq, ts, customer_key, value``; ``versions`` has
+    ``customer_key, seq, ts, state`` as made by :func:`customer_versions`.
     All records of both inputs are ordered by (ts, customers before orders,
     seq); an order meets the last customer record of its key before it.  No
     record, a tombstone or a non-object value gives no row.  Later customer
@@ -137,8 +153,8 @@ def enrich_as_of(
     """
     micros = F.lit(block_seconds * 1_000_000)
     blk = F.floor(F.unix_micros(F.col("ts")) / micros).cast("bigint")
-    o = keyed_orders(orders).select("seq", "ts", "customer_key", "value").withColumn("blk", blk)
-    c = customer_versions(log).withColumn("blk", blk)
+    o = orders.select("seq", "ts", "customer_key", "value").withColumn("blk", blk)
+    c = versions.select("customer_key", "seq", "ts", "state").withColumn("blk", blk)
 
     # 2. State carried into each block that has orders.
     c_blocks = c.groupBy("customer_key", "blk").agg(

@@ -52,6 +52,20 @@ def _required_number(field: Column, t: Column, number: Column, name: str) -> Col
     )
 
 
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """Pin the decoded columns so later filters read them instead of re-deriving them.
+
+    Catalyst pushes a filter such as ``reason IS NULL`` below the projection
+    that defines ``reason`` by inlining its definition -- which would re-run
+    the JSON parse and type checks inside the filter, once per reference.
+    Passing the row through a one-element ``inline`` (a generator) keeps the
+    projection below it whole: the filter reads the generated columns, and
+    every row is parsed exactly once.  The generator emits exactly one row per
+    input row and stays inside whole-stage codegen.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _typed(feed: DataFrame, variant_fields: list[str]) -> DataFrame:
     """Stage the key list, the parsed fields and each field's runtime type.
 
@@ -84,7 +98,7 @@ def check_transactions(feed: DataFrame) -> DataFrame:
         _required_string(p["city"], t["city"], "city"),
         _required_number(p["amount"], t["amount"], F.col("_amount"), "amount"),
     )
-    return staged.select(
+    return _evaluated_once(staged.select(
         "seq",
         "topic_partition",
         "ts",
@@ -96,7 +110,7 @@ def check_transactions(feed: DataFrame) -> DataFrame:
         variant_string(p["channel"], t["channel"]).alias("channel"),
         variant_string(p["city"], t["city"]).alias("city"),
         reason.alias(REASON),
-    )
+    ))
 
 
 TXN_COLUMNS = [
@@ -155,7 +169,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
         variant_integer(p["customerId"], t["customerId"]),
         F.when(cust_text.rlike(r"^[0-9]+$"), cust_text.try_cast("bigint")),
     )
-    return staged.select(
+    return _evaluated_once(staged.select(
         "seq",
         "topic_partition",
         "ts",
@@ -166,7 +180,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
         variant_string(p["city"], t["city"]).alias("city"),
         F.col("_price").alias("price"),
         reason.alias(REASON),
-    )
+    ))
 
 
 ORDER_COLUMNS = ["seq", "ts", "order_id", "customer_id", "city", "price"]

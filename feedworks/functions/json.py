@@ -50,12 +50,11 @@ def is_json_object(value: str | Column, keys: Column | None = None) -> Column:
     """
     v = _col(value)
     k = object_keys(v) if keys is None else keys
-    ok = (
-        k.isNotNull()
-        & (F.size(k) == F.size(F.array_distinct(k)))
-        & v.rlike(_OBJECT_TAIL)
-    )
-    return F.coalesce(ok, F.lit(False))
+    # The key list is bound once as a lambda variable, so the parse behind it
+    # runs once per row even where Catalyst inlines this test into a filter
+    # (filters get no common-subexpression elimination).
+    distinct = F.transform(F.array(k), lambda ks: F.size(ks) == F.size(F.array_distinct(ks)))[0]
+    return F.coalesce(distinct & v.rlike(_OBJECT_TAIL), F.lit(False))
 
 
 def has_repeated_field(keys: Column) -> Column:

@@ -1,0 +1,86 @@
+"""Spark plans against their DuckDB statements over the same feed tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from feedworks.plans import customers, edits, orders, reference_sql, transactions
+from feedworks.streaming import runs
+
+FEEDS = ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")
+
+CASES = {
+    "txn_decode": (transactions.txn_decode, reference_sql.TXN_DECODE),
+    "txn_tiers": (transactions.txn_tiers, reference_sql.TXN_TIERS),
+    "txn_by_channel": (transactions.txn_by_channel, reference_sql.TXN_BY_CHANNEL),
+    "txn_city_totals": (transactions.txn_city_totals, reference_sql.TXN_CITY_TOTALS),
+    "txn_customer_totals": (transactions.txn_customer_totals, reference_sql.TXN_CUSTOMER_TOTALS),
+    "txn_channel_totals": (transactions.txn_channel_totals, reference_sql.TXN_CHANNEL_TOTALS),
+    "txn_tier_city_counts": (transactions.txn_tier_city_counts, reference_sql.TXN_TIER_CITY_COUNTS),
+    "txn_windows": (transactions.txn_windows, reference_sql.TXN_WINDOWS),
+    "txn_high_risk_windows": (transactions.txn_high_risk_windows, reference_sql.TXN_HIGH_RISK_WINDOWS),
+    "txn_windows_on_time": (transactions.txn_windows_on_time, reference_sql.TXN_WINDOWS_ON_TIME),
+    "txn_late_rows": (transactions.txn_late_rows, reference_sql.TXN_LATE_ROWS),
+    "txn_city_history": (transactions.txn_city_history, reference_sql.TXN_CITY_HISTORY),
+    "transaction_monitor": (transactions.transaction_monitor, reference_sql.TRANSACTION_MONITOR),
+    "order_decode": (orders.order_decode, reference_sql.ORDER_DECODE),
+    "order_city_totals": (orders.order_city_totals, reference_sql.ORDER_CITY_TOTALS),
+    "order_totals_roundtrip": (orders.order_totals_roundtrip, reference_sql.ORDER_CITY_TOTALS),
+    "order_city_history": (orders.order_city_history, reference_sql.ORDER_CITY_HISTORY),
+    "order_routes": (orders.order_routes, reference_sql.ORDER_ROUTES),
+    "order_windows": (orders.order_windows, reference_sql.ORDER_WINDOWS),
+    "order_windows_on_time": (orders.order_windows_on_time, reference_sql.ORDER_WINDOWS_ON_TIME),
+    "order_late_rows": (orders.order_late_rows, reference_sql.ORDER_LATE_ROWS),
+    "order_windows_clock_per_city": (orders.order_windows_clock_per_city, reference_sql.ORDER_WINDOWS_CLOCK_PER_CITY),
+    "customer_latest": (customers.customer_latest, reference_sql.CUSTOMER_LATEST),
+    "customer_as_of": (customers.customer_as_of, reference_sql.CUSTOMER_AS_OF),
+    "edit_classes": (edits.edit_classes, reference_sql.EDIT_CLASSES),
+    "edit_counts": (edits.edit_counts, reference_sql.EDIT_COUNTS),
+    "edit_count_history": (edits.edit_count_history, reference_sql.EDIT_COUNT_HISTORY),
+    "bot_statistics": (runs.bot_statistics, reference_sql.BOT_STATISTICS),
+}
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        return (v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc)
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, bytearray):
+        return bytes(v)
+    return v
+
+
+def _rows(records, columns):
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf", "odd"])
+def data_dir(request, sf_dir, odd_dir):
+    return sf_dir if request.param == "sf" else odd_dir
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for feed in FEEDS:
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{os.path.join(data_dir, feed + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_plan_matches_sql(spark, data_dir, duck, name):
+    plan, sql = CASES[name]
+    got = plan(spark, data_dir)
+    columns = got.columns
+    cur = duck.execute(sql)
+    names = [d[0] for d in cur.description]
+    expect = [dict(zip(names, r)) for r in cur.fetchall()]
+    assert set(columns) <= set(names), (columns, names)
+    assert _rows([r.asDict() for r in got.collect()], columns) == _rows(expect, columns)

@@ -26,7 +26,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 20
+# Rows of the order column per block: small enough that one block of one key
+# sorts quickly in a task, large enough that the block table (keys x blocks)
+# stays a small fraction of the input.
+BLOCK_ROWS = 1 << 16
 
 
 def totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

@@ -66,20 +66,36 @@ def read_feed_stream(
     source_dir: str,
     feed: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Streaming read of a feed from its earliest record.
 
-    ``source_dir`` is a directory of Parquet files.  When ``feed`` is given,
-    only files named ``<feed>.parquet`` or ``<feed>-*.parquet`` (a feed split
-    into several export files) are picked up, so several feeds may share one
-    directory.  The file source remembers which files each micro-batch
-    consumed in the query's checkpoint; a restart resumes after the last
-    committed file and never re-reads it.  ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    Two layouts are understood:
+
+    * ``source_dir`` containing ``{feed}`` (e.g. ``/landing/{feed}``): one
+      folder per feed, into which an exporter appends Parquet files of any
+      name;
+    * otherwise a shared folder in which a feed's files are named
+      ``<feed>.parquet`` or ``<feed>-*.parquet``.
+
+    The file source remembers which files each micro-batch consumed in the
+    query's checkpoint; a restart resumes after the last committed file and
+    never re-reads it.  ``max_files_per_trigger`` bounds the size of each
+    micro-batch.
+
+    With ``spread``, each micro-batch is redistributed round-robin over the
+    cluster's cores before any payload is parsed: a micro-batch has only as
+    many partitions as files (or topic partitions), usually far fewer than
+    there are cores, and parsing JSON is the expensive step.
     """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
-    if feed is not None:
+    if feed is not None and "{feed}" in source_dir:
+        source_dir = source_dir.format(feed=feed)
+    elif feed is not None:
         reader = reader.option("pathGlobFilter", f"{feed}{{.parquet,-*.parquet}}")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source_dir).select(*ENVELOPE_COLUMNS)
+    stream = reader.load(source_dir).select(*ENVELOPE_COLUMNS)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream

@@ -25,8 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text that ends an object: a closing brace followed only by white space.
-_OBJECT_TAIL = r"\}\s*$"
+# White space JSON allows around a value.
+_JSON_SPACE = " \t\n\r"
 
 # A decimal number in text, optionally signed, with optional surrounding white
 # space.  Group 1 is the number itself.
@@ -54,7 +54,16 @@ def is_json_object(value: str | Column, keys: Column | None = None) -> Column:
     # runs once per row even where Catalyst inlines this test into a filter
     # (filters get no common-subexpression elimination).
     distinct = F.transform(F.array(k), lambda ks: F.size(ks) == F.size(F.array_distinct(ks)))[0]
-    return F.coalesce(distinct & v.rlike(_OBJECT_TAIL), F.lit(False))
+    return F.coalesce(distinct & ends_object(v), F.lit(False))
+
+
+def ends_object(value: str | Column) -> Column:
+    """True when the text's last non-space character closes an object.
+
+    The key scan stops at the end of the first object, so this rejects text
+    that was cut off or carries more after it, such as a wrapping ``]``.
+    """
+    return F.endswith(F.rtrim(_col(value), F.lit(_JSON_SPACE)), F.lit("}"))
 
 
 def has_repeated_field(keys: Column) -> Column:

@@ -80,8 +80,11 @@ def running(
     blk = "_blk"
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
-    staged = rows.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)).cast("bigint"))
     part = [*keys, blk]
+    # One shuffle by (key, block) feeds both the block totals and the
+    # in-block window: both branches read the same exchange, which Spark
+    # reuses, so the input (often a JSON decode) is computed once.
+    staged = rows.withColumn(blk, F.expr(f"{order} div {int(block_rows)}")).repartition(*part)
 
     # Step 1 and 2: totals of earlier blocks for each (key, block).
     per_block = staged.groupBy(*part).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import (
+    ends_object,
     finite,
     has_repeated_field,
     is_json_object,
@@ -35,7 +36,7 @@ def _object_reason(value: Column, keys: Column) -> Column:
     return (
         F.when(value.isNull(), "null value")
         .when(F.trim(value) == "", "empty value")
-        .when(keys.isNull() | ~value.rlike(r"\}\s*$"), "not a JSON object")
+        .when(keys.isNull() | ~ends_object(value), "not a JSON object")
         .when(has_repeated_field(keys), "repeated field name")
     )
 

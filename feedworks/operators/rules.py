@@ -134,8 +134,12 @@ def edit_label(value: Column) -> Column:
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:
-    """One label per distinct ``seq``; rows repeated under one seq are copies."""
-    return edits.dropDuplicates(["seq"]).select("seq", edit_label(F.col("value")).alias("label"))
+    """One label per distinct ``seq``; rows repeated under one seq are copies.
+
+    Copies are identical, so each row is labelled where it is read and only
+    ``(seq, label)`` -- not the payload -- is shuffled to drop the copies.
+    """
+    return edits.select("seq", edit_label(F.col("value")).alias("label")).dropDuplicates(["seq"])
 
 
 # ----------------------------------------------------------------------- lines

@@ -1,0 +1,73 @@
+"""Synthetic transaction feed for load tests of the transaction monitor.
+
+Rows are derived from ``spark.range`` with hash-based pseudo-random fields,
+so any number of rows is generated in parallel and the same ``(rows, seed)``
+always yields the same table.  The shape follows the production producer:
+a random UUID, a customer ``CUST1000`` to ``CUST1499`` (also the record key),
+a whole amount from 100 to 9999, one of four channels, one of six cities and
+an ISO-8601 timestamp, one record per ``interval_seconds``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedworks.sources.feeds import ENVELOPE_COLUMNS
+
+# Cities and channels the producer draws from, in its order.
+CITIES = ("Mumbai", "Pune", "Delhi", "Chennai", "Bangalore", "Hyderabad")
+CHANNELS = ("ATM", "ONLINE", "BRANCH", "MOBILE")
+
+FIRST_CUSTOMER = 1000
+CUSTOMERS = 500
+MIN_AMOUNT = 100
+AMOUNT_SPAN = 9900
+
+
+def _draw(seed: int, field: str, n: int) -> Column:
+    """A pseudo-random integer in [0, n) per row, independent per field."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), F.col("id")), F.lit(n))
+
+
+def _uuid(seed: int) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(seed), F.lit("transactionId"), F.col("id").cast("string")))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
+    )
+
+
+def synthetic_transactions(
+    spark: SparkSession,
+    rows: int,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc),
+    interval_seconds: float = 1.0,
+    partitions: int = 8,
+) -> DataFrame:
+    """``rows`` transactions in the feed envelope (seq, topic_partition, ts, key, value)."""
+    base = spark.range(rows)
+    customer = F.concat(F.lit("CUST"), (F.lit(FIRST_CUSTOMER) + _draw(seed, "customerId", CUSTOMERS)).cast("string"))
+    ts = F.timestamp_micros(
+        F.lit(int(start.timestamp() * 1_000_000)) + (F.col("id") * F.lit(int(interval_seconds * 1_000_000)))
+    )
+    payload = F.struct(
+        _uuid(seed).alias("transactionId"),
+        F.col("customerId"),
+        (F.lit(MIN_AMOUNT) + _draw(seed, "amount", AMOUNT_SPAN)).alias("amount"),
+        F.element_at(F.array(*[F.lit(c) for c in CHANNELS]), (_draw(seed, "channel", len(CHANNELS)) + 1).cast("int")).alias(
+            "channel"
+        ),
+        F.element_at(F.array(*[F.lit(c) for c in CITIES]), (_draw(seed, "city", len(CITIES)) + 1).cast("int")).alias("city"),
+        F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp"),
+    )
+    staged = base.withColumns({"customerId": customer, "ts": ts})
+    return staged.select(
+        F.col("id").alias("seq"),
+        F.pmod(F.xxhash64("customerId"), F.lit(partitions)).cast("int").alias("topic_partition"),
+        "ts",
+        F.col("customerId").alias("key"),
+        F.to_json(payload).alias("value"),
+    ).select(*ENVELOPE_COLUMNS)

@@ -358,14 +358,15 @@ def start_edit_counts(
     """Bot statistics: classify edits, count per label, log and publish each change.
 
     Export repeats share a ``seq``; a streaming de-duplication on ``seq``
-    (state kept in the checkpoint) counts each record once even when its
-    copies fall into different micro-batches or runs.  Each batch writes the
+    (state kept in the checkpoint, holding only seq and label) counts each
+    record once even when its copies fall into different micro-batches or
+    runs.  Each batch writes the
     changed labels as JSON ``{"<label>": n}`` keyed by label, plus one log
     line per update.
     """
     use_rocksdb_state(spark)
     edits = read_feed_stream(spark, source_dir, "edit_feed", max_files_per_trigger)
-    labels = edits.dropDuplicates(["seq"]).select(rules.edit_label(F.col("value")).alias("label"))
+    labels = rules.classify_edits(edits).select("label")
     changes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
     log_root = _out(out_root, "update_log")
 

@@ -179,8 +179,14 @@ def set_fields(value: str | Column, fields: Mapping[str, Column]) -> Column:
     Field order of the result is not significant; single-quoted input comes
     out in standard double-quoted JSON.
     """
+    return set_map_fields(as_map(value), fields)
+
+
+def set_map_fields(parsed: Column, fields: Mapping[str, Column]) -> Column:
+    """:func:`set_fields` on an object already parsed with :func:`as_map`, so
+    several rewrites of one payload share a single parse."""
     names = list(fields)
-    kept = F.map_filter(as_map(value), lambda k, _v: ~k.isin(*names))
+    kept = F.map_filter(parsed, lambda k, _v: ~k.isin(*names))
     pairs: list[Column] = []
     for name, col in fields.items():
         pairs += [F.lit(name), col.cast("variant")]

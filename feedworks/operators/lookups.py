@@ -2,7 +2,7 @@
 
 The customer log is a changelog keyed by customer id: the record with the
 largest ``seq`` per key is current, and a null (or non-object) value deletes
-the customer.  Three lookups are offered:
+the customer.  The lookups offered:
 
 * :func:`latest_customers` -- the current table (a keyed reduction);
 * :func:`customers_as_of` -- the table as it stood at a moment;

@@ -6,7 +6,7 @@ the enrichment jobs, ``customer_log``) from that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import parse_fields
@@ -72,7 +72,7 @@ def order_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.order_routes(object_rows(read_feed(spark, data_dir, FEED)))
 
 
-def window_city(value) -> "F.Column":
+def window_city(value: Column) -> Column:
     """The city for window counts: the field as text, 'UNKNOWN' when absent or null."""
     return F.coalesce(parse_fields(value, text_fields=["city"])["city"], F.lit(UNKNOWN_CITY))
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.functions.json import is_json_object
-from feedworks.functions.text import format_utc, long_to_bytes
+from feedworks.functions.json import as_map, is_json_object, set_map_fields
+from feedworks.functions.text import format_utc, long_to_bytes, mask_ascii_digits
 from feedworks.operators import rules
-from feedworks.operators.decode import check_orders, check_transactions
+from feedworks.operators.decode import check_orders, check_transactions, non_object_rows
 from feedworks.operators.encode import encode_label_count, windowed_count_text
 from feedworks.operators.lookups import customer_versions, enrich_as_of_versions, keyed_orders
 from feedworks.plans.orders import window_city
@@ -103,7 +103,7 @@ CITY_TOTALS = T.StructType(
 )
 
 
-def _city_stats(amount: str, with_city: bool):
+def _city_stats(with_city: bool):
     def encode(batch: DataFrame) -> DataFrame:
         fields = ([F.col("city")] if with_city else []) + [
             F.col("order_count").alias("orderCount"),
@@ -153,7 +153,7 @@ def start_order_city_totals(
             _city_changes(valid, "price"),
             _out(out_root, "city_stats"),
             _ckpt(out_root, "city_stats"),
-            _city_stats("price", with_city=True),
+            _city_stats(with_city=True),
             trigger,
         ),
     ]
@@ -174,6 +174,7 @@ def read_order_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 MONITOR_TOPICS = (TOPIC_HIGH, TOPIC_MEDIUM, TOPIC_SCRUTINY, TOPIC_ENRICHED, TOPIC_BY_CHANNEL)
 KEYED = T.StructType(
     [
+        T.StructField("topic", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("out_key", T.StringType()),
         T.StructField("value", T.StringType()),
@@ -201,30 +202,71 @@ WINDOWED = T.StructType(
 )
 
 
+def monitor_values(valid: DataFrame) -> DataFrame:
+    """Per decoded row: tier, flag and the three rewritten payloads.
+
+    Each payload is parsed into a map once; the risk band, the scrutiny flag
+    and the masked customer id are written into copies of that one parse.
+    """
+    tier = rules.amount_tier(F.col("amount"))
+    flagged = rules.is_high_risk(F.col("amount"), F.col("channel"))
+    staged = valid.select("seq", "key", "channel", "amount", "customer_id", "value", as_map("value").alias("_m"))
+    band = rules.risk_level(F.col("amount"))
+    masked = mask_ascii_digits("customer_id")
+    computed = staged.select(
+        "seq",
+        "key",
+        "channel",
+        "value",
+        tier.alias("tier"),
+        flagged.alias("flagged"),
+        set_map_fields(F.col("_m"), {"riskLevel": band}).alias("enriched"),
+        F.when(
+            flagged,
+            set_map_fields(F.col("_m"), {"HIGH_RISK": F.lit(True), "reason": F.lit(rules.SCRUTINY_REASON)}),
+        ).alias("scrutiny"),
+        F.concat(F.lit(rules.LOG_PREFIX), set_map_fields(F.col("_m"), {"customerId": masked})).alias("line"),
+    )
+    return computed
+
+
+def keyed_records(computed: DataFrame) -> DataFrame:
+    """The five keyed outputs of :func:`monitor_values` as ``topic, seq, out_key, value``."""
+
+    def target(topic: str, hit, out_key: str, value: str):
+        return F.struct(
+            F.lit(topic).alias("topic"), hit.alias("hit"), F.col(out_key).alias("out_key"), F.col(value).alias("value")
+        )
+
+    targets = F.array(
+        target(TOPIC_HIGH, F.col("tier") == "high", "key", "value"),
+        target(TOPIC_MEDIUM, F.col("tier") == "medium", "key", "value"),
+        target(TOPIC_SCRUTINY, F.col("flagged"), "key", "scrutiny"),
+        target(TOPIC_ENRICHED, F.lit(True), "key", "enriched"),
+        target(TOPIC_BY_CHANNEL, F.lit(True), "channel", "value"),
+    )
+    return computed.select("seq", F.explode(F.filter(targets, lambda t: t["hit"])).alias("t")).select(
+        "t.topic", "seq", "t.out_key", "t.value"
+    )
+
+
 def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int) -> None:
     """Write the stateless outputs of one micro-batch of the monitor.
 
-    The batch is decoded once and cached; the five keyed outputs, the masked
-    log and the quarantine are projections of it, each written under the
-    batch id with overwrite so a replayed batch replaces its own output.
+    The batch is decoded once and cached.  The five keyed outputs go to one
+    table partitioned by topic, the masked log to a text log and the
+    quarantine to its own table -- three writes, each under the batch id with
+    overwrite so a replayed batch replaces its own output.
     """
     checked = checked.persist()
+    computed = monitor_values(checked.filter(F.col("reason").isNull())).persist()
     try:
-        valid = checked.filter(F.col("reason").isNull())
-        tiers = rules.transaction_tiers(valid)
-        outputs = {
-            TOPIC_HIGH: tiers.filter(F.col("route") == "high").select("seq", F.col("key").alias("out_key"), "value"),
-            TOPIC_MEDIUM: tiers.filter(F.col("route") == "medium").select("seq", F.col("key").alias("out_key"), "value"),
-            TOPIC_SCRUTINY: rules.flag_high_risk(valid).select("seq", F.col("key").alias("out_key"), "value"),
-            TOPIC_ENRICHED: rules.band_risk(valid).select("seq", F.col("key").alias("out_key"), "value"),
-            TOPIC_BY_CHANNEL: rules.rekey_by_channel(valid).select("seq", F.col("channel_key").alias("out_key"), "value"),
-        }
-        for topic, rows in outputs.items():
-            write_batch(rows, _out(out_root, topic), batch_id)
-        write_batch(rules.mask_log(valid).select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
+        write_batch(keyed_records(computed), _out(out_root, "keyed"), batch_id, partition_by=["topic"])
+        write_batch(computed.select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
         rejects = checked.filter(F.col("reason").isNotNull()).select(*[f.name for f in TXN_REJECTS.fields])
         write_batch(rejects, _out(out_root, "rejects"), batch_id)
     finally:
+        computed.unpersist()
         checked.unpersist()
 
 
@@ -262,7 +304,7 @@ def start_transaction_monitor(
         _city_changes(valid, "amount"),
         _out(out_root, "city_stats"),
         _ckpt(out_root, "city_stats"),
-        _city_stats("amount", with_city=False),
+        _city_stats(with_city=False),
         trigger,
     )
     windowed_changes = (
@@ -281,16 +323,10 @@ def start_transaction_monitor(
     return [outputs, totals, windowed]
 
 
-def read_monitor_outputs(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every keyed record the monitor wrote, as ``topic, seq, out_key``."""
-    parts = []
-    for topic in MONITOR_TOPICS:
-        log = read_log(spark, _out(out_root, topic), KEYED)
-        parts.append(log.select(F.lit(topic).alias("topic"), "seq", "out_key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_monitor_outputs(spark: SparkSession, out_root: str, with_values: bool = False) -> DataFrame:
+    """Every keyed record the monitor wrote, as ``topic, seq, out_key`` (and ``value``)."""
+    log = read_log(spark, _out(out_root, "keyed"), KEYED)
+    return log.select("topic", "seq", "out_key", *(["value"] if with_values else []))
 
 
 def read_monitor_rejects(spark: SparkSession, out_root: str) -> DataFrame:
@@ -570,8 +606,6 @@ ROUTE_REJECTS = T.StructType(
 def write_routes_batch(batch: DataFrame, out_root: str, batch_id: int) -> None:
     """Route one micro-batch of orders: high and low outputs, values unchanged,
     and a quarantine for values that are not JSON objects."""
-    from feedworks.operators.decode import non_object_rows
-
     batch = batch.persist()
     try:
         routed = rules.order_routes(batch.filter(is_json_object("value"))).persist()

@@ -13,7 +13,6 @@ exercised by calling the ``start_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedworks.operators.encode import encode_label_count
 from feedworks.session import run_folder
@@ -112,6 +111,4 @@ def order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live order enrichment job; every enriched order it wrote."""
     out = run_folder(spark, "order_enrichment")
     finish(*jobs.start_order_enrichment(spark, data_dir, out))
-    return jobs.read_enriched(spark, out).select("seq", "customer_key", "name", "value").withColumn(
-        "seq", F.col("seq").cast("bigint")
-    )
+    return jobs.read_enriched(spark, out)

@@ -28,9 +28,14 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH}={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
     """Write one micro-batch's rows for one output, replacing any earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(batch_folder(root, batch_id))
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

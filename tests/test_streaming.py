@@ -93,6 +93,18 @@ def test_monitor_restart_and_replay(spark, sf_dir, scratch):
     assert set(windows) <= set(full)
     assert all(windows[k] <= full[k] for k in windows)
 
+    values = {(r["topic"], r["seq"]): r["value"] for r in jobs.read_monitor_outputs(spark, out, with_values=True).collect()}
+    batch_values = {
+        "transactions.scrutiny": transactions.txn_high_risk(spark, sf_dir),
+        "transactions.enriched": transactions.txn_risk_level(spark, sf_dir),
+        "transactions.by.channel": transactions.txn_by_channel(spark, sf_dir),
+    }
+    for topic, df in batch_values.items():
+        expect_values = {(topic, r["seq"]): r["value"] for r in df.select("seq", "value").collect()}
+        assert {k: v for k, v in values.items() if k[0] == topic} == expect_values
+    lines = spark.read.text(os.path.join(out, "masked_log")).select("value").collect()
+    assert sorted(r["value"] for r in lines) == sorted(r["line"] for r in transactions.txn_masked_log(spark, sf_dir).collect())
+
     # A batch replayed after a failure overwrites its own output.
     from feedworks.operators.decode import check_transactions
     from feedworks.sources.feeds import read_feed

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,11 +66,46 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_folder(spark), "feedworks", job, uuid.uuid4().hex)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session already chose one.
+@contextmanager
+def streaming_conf(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Settings for starting a streaming query, restored afterwards.
 
-    The provider is recorded in each query's checkpoint at its first run, so
-    this only matters for new checkpoints.
+    A query clones the session when it starts and records its number of
+    state partitions in the checkpoint, so these settings shape the query for
+    its whole life without changing the caller's session:
+
+    * state partitions default to the cluster's cores (not the session's
+      batch shuffle setting, which may be far larger or smaller), since every
+      micro-batch opens one state store per partition;
+    * keyed state (running totals, counts, de-duplication) never expires, so
+      it lives in RocksDB on local disk rather than on the executor heap,
+      unless the session already chose a provider.
     """
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def starts_streams(fn: Callable) -> Callable:
+    """Run a function that starts streaming queries under :func:`streaming_conf`.
+
+    The wrapped function gains a ``state_partitions`` keyword.
+    """
+
+    @functools.wraps(fn)
+    def wrapper(spark: SparkSession, *args, state_partitions: int | None = None, **kwargs):
+        with streaming_conf(spark, state_partitions):
+            return fn(spark, *args, **kwargs)
+
+    return wrapper

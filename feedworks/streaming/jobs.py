@@ -36,7 +36,7 @@ from feedworks.plans.transactions import (
     TOPIC_MEDIUM,
     TOPIC_SCRUTINY,
 )
-from feedworks.session import use_rocksdb_state
+from feedworks.session import starts_streams
 from feedworks.sources.feeds import ENVELOPE, FEEDS, read_feed_stream
 from feedworks.streaming.sinks import (
     BATCH,
@@ -63,6 +63,7 @@ def _out(out_root: str, name: str) -> str:
 LANDED = T.StructType([T.StructField("feed", T.StringType())] + list(ENVELOPE.fields))
 
 
+@starts_streams
 def start_landing(
     spark: SparkSession,
     source_dir: str,
@@ -133,6 +134,7 @@ ORDER_REJECTS = T.StructType(
 )
 
 
+@starts_streams
 def start_order_city_totals(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -143,7 +145,6 @@ def start_order_city_totals(
     cities are logged as upserts keyed by city with JSON
     ``{city, orderCount, totalAmount}``.
     """
-    use_rocksdb_state(spark)
     checked = check_orders(read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger))
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "ts", "key", "value", "reason")
     valid = checked.filter(F.col("reason").isNull())
@@ -270,6 +271,7 @@ def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int) -> Non
         checked.unpersist()
 
 
+@starts_streams
 def start_transaction_monitor(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -287,7 +289,6 @@ def start_transaction_monitor(
       ``WindowedCount: n``; window state is dropped once the watermark
       passes the window's end.
     """
-    use_rocksdb_state(spark)
 
     def source():
         return check_transactions(read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger))
@@ -341,6 +342,7 @@ def read_windowed(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ order windows
 
+@starts_streams
 def start_order_windows(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -348,7 +350,6 @@ def start_order_windows(
 
     Logged as upserts keyed by city with JSON {city, count, startTime, endTime}.
     """
-    use_rocksdb_state(spark)
     orders = read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger)
     rows = orders.filter(is_json_object("value")).select("ts", window_city(F.col("value")).alias("city"))
     changes = (
@@ -388,6 +389,7 @@ WORD_COUNTS = T.StructType(
 )
 
 
+@starts_streams
 def start_edit_counts(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -400,7 +402,6 @@ def start_edit_counts(
     changed labels as JSON ``{"<label>": n}`` keyed by label, plus one log
     line per update.
     """
-    use_rocksdb_state(spark)
     edits = read_feed_stream(spark, source_dir, "edit_feed", max_files_per_trigger)
     labels = rules.classify_edits(edits).select("label")
     changes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
@@ -429,12 +430,12 @@ def read_edit_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_by_key(read_log(spark, _out(out_root, "statistics"), LABEL_COUNTS), ["label"])
 
 
+@starts_streams
 def start_word_counts(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     """Word count: tokenise lines, keep counts per word without expiry, publish
     each changed count keyed by word as an eight-byte big-endian value."""
-    use_rocksdb_state(spark)
     lines = read_feed_stream(spark, source_dir, "line_feed", max_files_per_trigger)
     changes = rules.line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return [
@@ -485,6 +486,7 @@ def merge_versions(previous: DataFrame, batch: DataFrame, order: list[str]) -> D
     return newest.select("customer_key", "r.seq", "r.ts", "r.state")
 
 
+@starts_streams
 def start_customer_table(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -555,6 +557,7 @@ def enrich_batch(spark: SparkSession, batch: DataFrame, state_root: str, out_roo
         batch.unpersist()
 
 
+@starts_streams
 def start_order_enrichment(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
@@ -617,6 +620,7 @@ def write_routes_batch(batch: DataFrame, out_root: str, batch_id: int) -> None:
         batch.unpersist()
 
 
+@starts_streams
 def start_order_routes(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:

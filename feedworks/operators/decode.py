@@ -127,8 +127,18 @@ TXN_COLUMNS = [
 ]
 
 
-def valid_rows(checked: DataFrame) -> DataFrame:
-    """Rows that passed every rule (``reason`` is null)."""
+def valid_rows(checked: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Rows that passed every rule (``reason`` is null).
+
+    ``on_error="reject"`` leaves bad rows to :func:`rejected_rows` (the
+    quarantine); ``"fail"`` stops the job at the first bad row instead,
+    naming its seq and the failed rule.
+    """
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("bad record seq="), F.col("seq").cast("string"), F.lit(": "), F.col(REASON)))
+        checked = checked.withColumn(REASON, F.when(F.col(REASON).isNotNull(), failure.cast("string")))
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     return checked.filter(F.col(REASON).isNull()).drop(REASON)
 
 
@@ -137,9 +147,9 @@ def rejected_rows(checked: DataFrame, columns: list[str]) -> DataFrame:
     return checked.filter(F.col(REASON).isNotNull()).select(*columns, REASON)
 
 
-def decode_transactions(feed: DataFrame) -> DataFrame:
+def decode_transactions(feed: DataFrame, on_error: str = "reject") -> DataFrame:
     """Valid transactions as typed rows (``value`` kept for pass-through outputs)."""
-    return valid_rows(check_transactions(feed))
+    return valid_rows(check_transactions(feed), on_error)
 
 
 def reject_transactions(feed: DataFrame) -> DataFrame:
@@ -187,9 +197,9 @@ def check_orders(feed: DataFrame) -> DataFrame:
 ORDER_COLUMNS = ["seq", "ts", "order_id", "customer_id", "city", "price"]
 
 
-def decode_orders(feed: DataFrame) -> DataFrame:
+def decode_orders(feed: DataFrame, on_error: str = "reject") -> DataFrame:
     """Valid orders as typed rows carrying the city and price totals need."""
-    return valid_rows(check_orders(feed))
+    return valid_rows(check_orders(feed), on_error)
 
 
 def reject_orders(feed: DataFrame) -> DataFrame:

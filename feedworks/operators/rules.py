@@ -103,6 +103,15 @@ def mask_log(txns: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
     )
 
 
+def rekey(rows: DataFrame, key: Column, name: str = "out_key") -> DataFrame:
+    """Give every row a new record key (channel, city, customer id, word ...).
+
+    Only a column is added: the payload is untouched and nothing moves
+    until a later aggregation or sink partitions by the new key.
+    """
+    return rows.withColumn(name, key)
+
+
 def rekey_by_channel(txns: DataFrame) -> DataFrame:
     """Every valid transaction keyed by its channel exactly as given."""
     return txns.select("seq", F.col("channel").alias("channel_key"), "value")

@@ -486,6 +486,14 @@ def merge_versions(previous: DataFrame, batch: DataFrame, order: list[str]) -> D
     return newest.select("customer_key", "r.seq", "r.ts", "r.state")
 
 
+def merge_customer_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int) -> None:
+    """Merge one changelog micro-batch into the customer table: version
+    ``batch_id`` is version ``batch_id - 1`` with this batch's records applied."""
+    root = _out(out_root, "customers")
+    merged = merge_versions(_previous_state(spark, root, batch_id), customer_versions(batch), ["seq"])
+    write_batch(merged, root, batch_id)
+
+
 @starts_streams
 def start_customer_table(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
@@ -496,16 +504,10 @@ def start_customer_table(
     its records (largest seq wins, tombstones delete) and writes version
     ``n``; a replayed batch recomputes the same version from the same input.
     """
-    root = _out(out_root, "customers")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_versions(_previous_state(spark, root, batch_id), customer_versions(batch), ["seq"])
-        write_batch(merged, root, batch_id)
-
     log = read_feed_stream(spark, source_dir, "customer_log", max_files_per_trigger)
     query = (
         log.writeStream.option("checkpointLocation", _ckpt(out_root, "customers"))
-        .foreachBatch(sink)
+        .foreachBatch(lambda batch, batch_id: merge_customer_batch(spark, batch, out_root, batch_id))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -238,3 +238,18 @@ def test_envelope_schema_is_enforced(spark, tmp_path):
     write_feed(str(tmp_path), "txn_feed", TXNS[:1])
     df = transactions.txn_decode(spark, str(tmp_path))
     assert [f.name for f in df.schema.fields][:4] == [f.name for f in ENVELOPE.fields][:4]
+
+
+def test_decode_can_fail_on_bad_rows(spark, txn_dir):
+    from pyspark.errors import PySparkException
+
+    from feedworks.operators.decode import decode_transactions
+    from feedworks.sources.feeds import read_feed
+
+    feed = read_feed(spark, txn_dir, "txn_feed", spread=False)
+    assert decode_transactions(feed).count() == 11
+    with pytest.raises(PySparkException) as err:
+        decode_transactions(feed, on_error="fail").count()
+    assert "bad record seq=" in str(err.value)
+    good = feed.filter("seq <= 8")
+    assert decode_transactions(good, on_error="fail").count() == 8

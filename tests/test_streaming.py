@@ -174,7 +174,16 @@ def test_customer_table_merge_restart(spark, sf_dir, scratch):
         publish(run, source)
         finish(*jobs.start_customer_table(spark, source, out, AVAILABLE_NOW, max_files_per_trigger=1))
     cols = ["customer_key", "name", "seq", "ts"]
-    assert as_set(jobs.read_customer_table(spark, out), cols) == as_set(customers.customer_latest(spark, sf_dir), cols)
+    expect = as_set(customers.customer_latest(spark, sf_dir), cols)
+    assert as_set(jobs.read_customer_table(spark, out), cols) == expect
+
+    # Replaying the last batch after a failure leaves the table unchanged.
+    from feedworks.sources.feeds import read_feed
+
+    last = spark.read.parquet(os.path.join(out, "customers")).agg({"batch_id": "max"}).first()[0]
+    replay = read_feed(spark, staged, "customer_log-003", spread=False)
+    jobs.merge_customer_batch(spark, replay, out, last)
+    assert as_set(jobs.read_customer_table(spark, out), cols) == expect
 
 
 def test_order_enrichment_matches_point_in_time_join(spark, sf_dir, scratch):

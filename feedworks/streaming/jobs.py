@@ -515,10 +515,16 @@ def start_customer_table(
 
 
 def read_customer_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The live customers of the newest table version."""
-    state = read_log(spark, _out(out_root, "customers"), STATE)
-    newest = state.agg(F.max(BATCH).alias("b"))
-    current = state.join(newest, state[BATCH] == newest["b"]).select(*STATE.fieldNames())
+    """The live customers of the newest table version.
+
+    Only the newest version's folder is read: the version number comes from
+    the partition column alone, which needs no data pages.
+    """
+    root = _out(out_root, "customers")
+    versions = read_log(spark, root, STATE).agg(F.max(BATCH)).first()[0]
+    if versions is None:
+        return spark.createDataFrame([], STATE).select("customer_key", F.col("state.name").alias("name"), "seq", "ts")
+    current = spark.read.schema(STATE).parquet(batch_folder(root, versions))
     return current.filter(F.col("state.live")).select(
         "customer_key", F.col("state.name").alias("name"), "seq", "ts"
     )

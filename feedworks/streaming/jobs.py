@@ -26,7 +26,7 @@ from feedworks.functions.json import as_map, is_json_object, set_map_fields
 from feedworks.functions.text import format_utc, long_to_bytes, mask_ascii_digits
 from feedworks.operators import rules
 from feedworks.operators.decode import check_orders, check_transactions, non_object_rows
-from feedworks.operators.encode import encode_label_count, windowed_count_text
+from feedworks.operators.encode import city_stats_payload, encode_label_count, windowed_count_text
 from feedworks.operators.lookups import customer_versions, enrich_as_of_versions, keyed_orders
 from feedworks.plans.orders import window_city
 from feedworks.plans.transactions import (
@@ -75,7 +75,8 @@ def start_landing(
     """Land each feed, values untouched, into its own envelope table exactly once."""
     queries = []
     for feed in feeds:
-        stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger)
+        # A pure copy: no payload is parsed, so the micro-batch is not spread.
+        stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger, spread=False)
         queries.append(start_appends(stream, _out(out_root, feed), _ckpt(out_root, feed), trigger))
     return queries
 
@@ -106,13 +107,7 @@ CITY_TOTALS = T.StructType(
 
 def _city_stats(with_city: bool):
     def encode(batch: DataFrame) -> DataFrame:
-        fields = ([F.col("city")] if with_city else []) + [
-            F.col("order_count").alias("orderCount"),
-            F.col("total_amount").alias("totalAmount"),
-        ]
-        return batch.select(
-            "city", "order_count", "total_amount", F.col("city").alias("out_key"), F.to_json(F.struct(*fields)).alias("value")
-        )
+        return batch.withColumns({"out_key": F.col("city"), "value": city_stats_payload(with_city)})
 
     return encode
 
@@ -398,9 +393,8 @@ def start_edit_counts(
     Export repeats share a ``seq``; a streaming de-duplication on ``seq``
     (state kept in the checkpoint, holding only seq and label) counts each
     record once even when its copies fall into different micro-batches or
-    runs.  Each batch writes the
-    changed labels as JSON ``{"<label>": n}`` keyed by label, plus one log
-    line per update.
+    runs.  Each batch writes the changed labels as JSON ``{"<label>": n}``
+    keyed by label, plus one log line per update.
     """
     edits = read_feed_stream(spark, source_dir, "edit_feed", max_files_per_trigger)
     labels = rules.classify_edits(edits).select("label")

@@ -57,3 +57,14 @@ def test_reject_summary_counts_every_quarantined_record(spark, sf_dir):
     assert sum(n for (f, _), n in summary.items() if f == "txn_feed") == transactions.txn_rejects(spark, sf_dir).count()
     assert sum(n for (f, _), n in summary.items() if f == "order_feed") == orders.order_rejects(spark, sf_dir).count()
     assert all(n > 0 for n in summary.values())
+
+
+def test_command_line_runs_a_batch_job(spark, tmp_path):
+    import os
+
+    from feedworks.__main__ import BATCH_JOBS, LIVE_JOBS, main
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert "txn_city_totals" in BATCH_JOBS and "transaction_monitor" in LIVE_JOBS
+    assert main(["batch", "edit_counts", "--data", data, "--out", str(tmp_path / "t")]) == 0
+    assert spark.read.parquet(str(tmp_path / "t")).count() > 0

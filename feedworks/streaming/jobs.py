@@ -266,13 +266,21 @@ def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int) -> Non
         checked.unpersist()
 
 
+MONITOR_PARTS = ("outputs", "city_stats", "windowed")
+
+
 @starts_streams
 def start_transaction_monitor(
-    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    parts=MONITOR_PARTS,
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
-    Three queries, one checkpoint each:
+    Three queries, one checkpoint each (``parts`` may start a subset):
 
     * ``outputs`` -- per micro-batch: high and medium tiers, scrutiny,
       risk-banded enrichment, channel re-keying, the masked log and the
@@ -288,35 +296,44 @@ def start_transaction_monitor(
     def source():
         return check_transactions(read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger))
 
-    outputs = (
-        source()
-        .writeStream.option("checkpointLocation", _ckpt(out_root, "outputs"))
-        .foreachBatch(lambda batch, batch_id: write_monitor_batch(batch, out_root, batch_id))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    valid = source().filter(F.col("reason").isNull())
-    totals = start_upserts(
-        _city_changes(valid, "amount"),
-        _out(out_root, "city_stats"),
-        _ckpt(out_root, "city_stats"),
-        _city_stats(with_city=False),
-        trigger,
-    )
-    windowed_changes = (
-        valid.withWatermark("ts", "0 seconds")
-        .groupBy(F.window("ts", "5 minutes").alias("w"), "city")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
-    )
-    windowed = start_upserts(
-        windowed_changes,
-        _out(out_root, "windowed"),
-        _ckpt(out_root, "windowed"),
-        lambda b: b.withColumns({"out_key": F.col("city"), "value": windowed_count_text("count")}),
-        trigger,
-    )
-    return [outputs, totals, windowed]
+    queries = []
+    if "outputs" in parts:
+        queries.append(
+            source()
+            .writeStream.option("checkpointLocation", _ckpt(out_root, "outputs"))
+            .foreachBatch(lambda batch, batch_id: write_monitor_batch(batch, out_root, batch_id))
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    if "city_stats" in parts:
+        valid = source().filter(F.col("reason").isNull())
+        queries.append(
+            start_upserts(
+                _city_changes(valid, "amount"),
+                _out(out_root, "city_stats"),
+                _ckpt(out_root, "city_stats"),
+                _city_stats(with_city=False),
+                trigger,
+            )
+        )
+    if "windowed" in parts:
+        valid = source().filter(F.col("reason").isNull())
+        windowed_changes = (
+            valid.withWatermark("ts", "0 seconds")
+            .groupBy(F.window("ts", "5 minutes").alias("w"), "city")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+        )
+        queries.append(
+            start_upserts(
+                windowed_changes,
+                _out(out_root, "windowed"),
+                _ckpt(out_root, "windowed"),
+                lambda b: b.withColumns({"out_key": F.col("city"), "value": windowed_count_text("count")}),
+                trigger,
+            )
+        )
+    return queries
 
 
 def read_monitor_outputs(spark: SparkSession, out_root: str, with_values: bool = False) -> DataFrame:

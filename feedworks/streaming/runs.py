@@ -42,7 +42,7 @@ def order_city_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_city_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city transaction totals maintained live by the monitor."""
     out = run_folder(spark, "txn_city_totals_stream")
-    finish(*jobs.start_transaction_monitor(spark, data_dir, out))
+    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("city_stats",)))
     return jobs.read_city_totals(spark, out)
 
 
@@ -56,7 +56,7 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts per city from the live monitor (zero-second watermark)."""
     out = run_folder(spark, "txn_windows_stream")
-    finish(*jobs.start_transaction_monitor(spark, data_dir, out))
+    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("windowed",)))
     return jobs.read_windowed(spark, out)
 
 

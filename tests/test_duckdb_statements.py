@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from feedworks.plans import customers, edits, orders, duckdb_sql, transactions
+from feedworks.plans import customers, duckdb_sql, edits, orders, transactions
 from feedworks.streaming import runs
 
 FEEDS = ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")

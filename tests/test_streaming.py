@@ -228,20 +228,53 @@ def test_landing_is_exactly_once(spark, sf_dir, scratch):
         assert got_rows == exp_rows
 
 
-@pytest.mark.parametrize("name", ["order_routes", "bot_statistics", "word_count"])
-def test_whole_jobs_match_batch(spark, sf_dir, name):
+WHOLE_JOBS = [
+    "order_routes",
+    "bot_statistics",
+    "word_count",
+    "customer_table_merge",
+    "order_enrichment",
+    "transaction_monitor",
+    "order_city_totals",
+    "feed_landing",
+]
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_whole_jobs_match_batch(spark, sf_dir, odd_dir, which, name):
+    import json
+
     from feedworks.streaming import runs
 
-    got = getattr(runs, name)(spark, sf_dir)
+    data = sf_dir if which == "sf" else odd_dir
+    got = getattr(runs, name)(spark, data)
     if name == "order_routes":
-        expect = orders.order_routes(spark, sf_dir)
-        assert as_set(got, ["seq", "route", "key", "value"]) == as_set(expect, ["seq", "route", "key", "value"])
+        cols = ["seq", "route", "key", "value"]
+        assert as_set(got, cols) == as_set(orders.order_routes(spark, data), cols)
     elif name == "bot_statistics":
-        import json
-
         rows = got.collect()
-        assert {r["label"]: r["count"] for r in rows} == {r["label"]: r["count"] for r in edits.edit_counts(spark, sf_dir).collect()}
+        assert {r["label"]: r["count"] for r in rows} == {r["label"]: r["count"] for r in edits.edit_counts(spark, data).collect()}
         for r in rows:
             assert json.loads(r["value"]) == {r["label"]: r["count"]}
+    elif name == "word_count":
+        assert as_set(got, ["word", "count"]) == as_set(words.word_counts(spark, data), ["word", "count"])
+    elif name == "customer_table_merge":
+        cols = ["customer_key", "name", "seq", "ts"]
+        assert as_set(got, cols) == as_set(customers.customer_latest(spark, data), cols)
+    elif name == "order_enrichment":
+        cols = ["seq", "customer_key", "name", "value"]
+        assert got.count() == orders.order_lookup_asof(spark, data).count()
+        assert as_set(got, cols) == as_set(orders.order_lookup_asof(spark, data), cols)
+    elif name == "transaction_monitor":
+        cols = ["topic", "seq", "out_key"]
+        assert got.count() == transactions.transaction_monitor(spark, data).count()
+        assert as_set(got, cols) == as_set(transactions.transaction_monitor(spark, data), cols)
+    elif name == "order_city_totals":
+        assert approx_totals(got, "city", "order_count", "total_amount") == approx_totals(
+            orders.order_city_totals(spark, data), "city", "order_count", "total_amount"
+        )
     else:
-        assert as_set(got, ["word", "count"]) == as_set(words.word_counts(spark, sf_dir), ["word", "count"])
+        feeds = ["txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed"]
+        expect = sum(pq.read_metadata(os.path.join(data, f"{f}.parquet")).num_rows for f in feeds)
+        assert got.count() == expect

@@ -151,52 +151,58 @@ def enrich_as_of_versions(
     No task holds more than about ``task_rows`` orders of one key, and no
     order is compared with more than its own block's customer versions.
     """
+    # 1. Time blocks.
     micros = F.lit(block_seconds * 1_000_000)
     blk = F.floor(F.unix_micros(F.col("ts")) / micros).cast("bigint")
     o = orders.select("seq", "ts", "customer_key", "value").withColumn("blk", blk)
     c = versions.select("customer_key", "seq", "ts", "state").withColumn("blk", blk)
+    state_type = c.schema["state"].dataType
+    no_state = F.lit(None).cast(state_type)
 
-    # 2. State carried into each block that has orders.
-    c_blocks = c.groupBy("customer_key", "blk").agg(
-        F.max_by("state", F.struct("ts", "seq")).alias("state"),
-    )
+    # 2. State carried into each block that has orders: the last version of
+    # any earlier block.  Customer blocks sort after order blocks of the same
+    # block number, so a block's own versions are not carried into itself.
+    c_blocks = c.groupBy("customer_key", "blk").agg(F.max_by("state", F.struct("ts", "seq")).alias("state"))
     o_blocks = o.groupBy("customer_key", "blk").agg(F.count(F.lit(1)).alias("n"))
-    marks = c_blocks.select("customer_key", "blk", F.lit(1).alias("side"), "state", F.lit(None).cast("bigint").alias("n")).unionByName(
-        o_blocks.select("customer_key", "blk", F.lit(0).alias("side"), F.lit(None).cast(c_blocks.schema["state"].dataType).alias("state"), "n")
-    )
+    marks = c_blocks.select(
+        "customer_key", "blk", F.lit(1).alias("side"), "state", F.lit(None).cast("bigint").alias("n")
+    ).unionByName(o_blocks.select("customer_key", "blk", F.lit(0).alias("side"), no_state.alias("state"), "n"))
     before = Window.partitionBy("customer_key").orderBy("blk", "side").rowsBetween(Window.unboundedPreceding, 0)
+    salts = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(task_rows))).cast("int")
     info = (
         marks.withColumn("carry", F.last("state", ignorenulls=True).over(before))
         .filter(F.col("side") == 0)
-        .select(
-            "customer_key",
-            "blk",
-            "carry",
-            F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(task_rows))).cast("int").alias("salts"),
-        )
+        .select("customer_key", "blk", "carry", salts.alias("salts"))
     )
 
-    # 3. Orders spread over salts; customer versions copied to every salt.
+    # 3. Orders spread over salts; the block's customer versions copied to
+    # every salt; the last version before each order, else the carry.
     o_salted = o.join(info, ["customer_key", "blk"]).withColumn(
         "salt", F.pmod(F.xxhash64("seq"), F.col("salts")).cast("int")
     )
     c_salted = c.join(info.select("customer_key", "blk", "salts"), ["customer_key", "blk"]).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     )
-    state_type = c.schema["state"].dataType
-    events = o_salted.select(
-        "customer_key", "blk", "salt", "ts", F.lit(1).alias("side"), "seq", "value", "carry",
-        F.lit(None).cast(state_type).alias("state"),
-    ).unionByName(
-        c_salted.select(
-            "customer_key", "blk", "salt", "ts", F.lit(0).alias("side"), "seq",
-            F.lit(None).cast("string").alias("value"), F.lit(None).cast(state_type).alias("carry"), "state",
-        )
+    order_events = o_salted.select(
+        "customer_key", "blk", "salt", "ts", F.lit(1).alias("side"), "seq", "value", "carry", no_state.alias("state")
+    )
+    customer_events = c_salted.select(
+        "customer_key",
+        "blk",
+        "salt",
+        "ts",
+        F.lit(0).alias("side"),
+        "seq",
+        F.lit(None).cast("string").alias("value"),
+        no_state.alias("carry"),
+        "state",
     )
     upto = Window.partitionBy("customer_key", "blk", "salt").orderBy("ts", "side", "seq").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    met = events.withColumn("met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry")))
+    met = order_events.unionByName(customer_events).withColumn(
+        "met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry"))
+    )
     hits = met.filter((F.col("side") == 1) & F.col("met.live")).select(
         "seq", "customer_key", F.col("met.name").alias("name"), "value"
     )

@@ -53,18 +53,21 @@ def _required_number(field: Column, t: Column, number: Column, name: str) -> Col
     )
 
 
-def _evaluated_once(df: DataFrame) -> DataFrame:
-    """Pin the decoded columns so later filters read them instead of re-deriving them.
+def _evaluated_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Pin the ``computed`` columns so later filters read them instead of re-deriving them.
 
     Catalyst pushes a filter such as ``reason IS NULL`` below the projection
     that defines ``reason`` by inlining its definition -- which would re-run
     the JSON parse and type checks inside the filter, once per reference.
-    Passing the row through a one-element ``inline`` (a generator) keeps the
-    projection below it whole: the filter reads the generated columns, and
-    every row is parsed exactly once.  The generator emits exactly one row per
-    input row and stays inside whole-stage codegen.
+    Passing the computed columns through a one-element ``inline`` (a
+    generator) keeps the projection below it whole: the filter reads the
+    generated columns, and every row is parsed exactly once.  The other
+    columns pass the generator untouched, so unused envelope columns are
+    still pruned from the scan.  The generator emits exactly one row per input
+    row and stays inside whole-stage codegen.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    passed = [c for c in df.columns if c not in computed]
+    return df.select(*passed, F.inline(F.array(F.struct(*computed)))).select(*df.columns)
 
 
 def _typed(feed: DataFrame, variant_fields: list[str]) -> DataFrame:
@@ -111,7 +114,7 @@ def check_transactions(feed: DataFrame) -> DataFrame:
         variant_string(p["channel"], t["channel"]).alias("channel"),
         variant_string(p["city"], t["city"]).alias("city"),
         reason.alias(REASON),
-    ))
+    ), ["transaction_id", "customer_id", "amount", "channel", "city", REASON])
 
 
 TXN_COLUMNS = [
@@ -191,7 +194,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
         variant_string(p["city"], t["city"]).alias("city"),
         F.col("_price").alias("price"),
         reason.alias(REASON),
-    ))
+    ), ["order_id", "customer_id", "city", "price", REASON])
 
 
 ORDER_COLUMNS = ["seq", "ts", "order_id", "customer_id", "city", "price"]

@@ -22,7 +22,9 @@ def customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """The customer table as it stood at ``as_of`` (UTC when naive)."""
-    if isinstance(as_of, dt.datetime) and as_of.tzinfo is None:
+    """The customer table as it stood at ``as_of`` (a datetime or ISO text; UTC when no zone is given)."""
+    if isinstance(as_of, str):
+        as_of = dt.datetime.fromisoformat(as_of)
+    if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return customers_as_of(read_feed(spark, data_dir, FEED), as_of)

@@ -71,6 +71,7 @@ LIVE_JOBS = {
     "order_city_totals": jobs.start_order_city_totals,
     "transaction_monitor": jobs.start_transaction_monitor,
     "order_windows": jobs.start_order_windows,
+    "order_windows_on_time": jobs.start_order_windows_on_time,
     "order_routes": jobs.start_order_routes,
     "bot_statistics": jobs.start_edit_counts,
     "word_count": jobs.start_word_counts,

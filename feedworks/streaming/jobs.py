@@ -28,6 +28,7 @@ from feedworks.operators import rules
 from feedworks.operators.decode import check_orders, check_transactions, non_object_rows
 from feedworks.operators.encode import city_stats_payload, encode_label_count, windowed_count_text
 from feedworks.operators.lookups import customer_versions, enrich_as_of_versions, keyed_orders
+from feedworks.operators.windows import mark_late
 from feedworks.plans.orders import window_city
 from feedworks.plans.transactions import (
     TOPIC_BY_CHANNEL,
@@ -659,3 +660,129 @@ def read_routes(spark: SparkSession, out_root: str) -> DataFrame:
     high = read_log(spark, _out(out_root, "high"), ROUTED).select("seq", F.lit("high").alias("route"), "key", "value")
     low = read_log(spark, _out(out_root, "low"), ROUTED).select("seq", F.lit("low").alias("route"), "key", "value")
     return high.unionByName(low)
+
+
+# ------------------------------------------------- zero-grace windows, exact
+
+OPEN_WINDOWS = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+CLOCK = T.StructType([T.StructField("clock", T.TimestampType())])
+LATE_ROWS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("clock", T.TimestampType()),
+    ]
+)
+WINDOW_UPDATES = T.StructType(list(OPEN_WINDOWS.fields) + [T.StructField("out_key", T.StringType()), T.StructField("value", T.StringType())])
+
+
+def _state_version(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
+
+
+def advance_on_time_windows(
+    spark: SparkSession, rows: DataFrame, out_root: str, batch_id: int, size: str, encode
+) -> None:
+    """Apply one micro-batch of ``seq, ts, city`` rows to zero-grace windows.
+
+    The shared clock is the largest ``ts`` seen so far in ``seq`` order.  Its
+    value after the previous batch is kept in the state folder together with
+    the windows still open (end after the clock); windows that closed can
+    never change again and leave the state.  Inside the batch the clock is
+    replayed row by row with the blocked running maximum, seeded with the
+    stored clock.  Late rows go to a side table; every window that changed is
+    logged as an upsert, its payload made by ``encode``.
+
+    Exact when micro-batches arrive in ``seq`` order, as arrivals do.
+    """
+    clock_root, open_root = _out(out_root, "clock"), _out(out_root, "open_windows")
+    previous_open = _state_version(spark, open_root, batch_id, OPEN_WINDOWS)
+    # The clock is a single value; it travels through the driver as a literal.
+    seed = _state_version(spark, clock_root, batch_id, CLOCK).agg(F.max("clock")).first()[0]
+    seed_col = F.lit(seed).cast("timestamp")
+
+    marked = (
+        mark_late(rows.select("seq", "ts", "city"), size)
+        .withColumn("clock", F.greatest("clock", seed_col))
+        .withColumn("late", F.coalesce(F.col("window_end") <= F.col("clock"), F.lit(False)))
+        .persist()
+    )
+    try:
+        late = marked.filter("late").select("seq", "city", "ts", "window_start", "clock")
+        write_batch(late, _out(out_root, "late_rows"), batch_id)
+
+        kept = marked.filter(~F.col("late")).groupBy("city", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("added")
+        )
+        merged = previous_open.join(kept, ["city", "window_start", "window_end"], "full_outer").withColumn(
+            "count", F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))
+        )
+        changed = merged.filter(F.col("added").isNotNull()).select(*OPEN_WINDOWS.fieldNames())
+        write_batch(encode(changed), _out(out_root, "windows"), batch_id)
+
+        latest = marked.agg(F.max("ts")).first()[0]
+        clock = max([t for t in (seed, latest) if t is not None], default=None)
+        write_batch(spark.createDataFrame([(clock,)], CLOCK), clock_root, batch_id)
+        clock_col = F.lit(clock).cast("timestamp")
+        still_open = merged.filter(clock_col.isNull() | (F.col("window_end") > clock_col))
+        write_batch(still_open.select(*OPEN_WINDOWS.fieldNames()), open_root, batch_id)
+    finally:
+        marked.unpersist()
+
+
+def _window_payload(b: DataFrame) -> DataFrame:
+    payload = F.struct(
+        F.col("city"),
+        F.col("count"),
+        format_utc("window_start").alias("startTime"),
+        format_utc("window_end").alias("endTime"),
+    )
+    return b.withColumns({"out_key": F.col("city"), "value": F.to_json(payload)})
+
+
+@starts_streams
+def start_order_windows_on_time(
+    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Two-minute per-city order counts with zero grace on one shared clock.
+
+    Each window is written as JSON {city, count, startTime, endTime} keyed by
+    city whenever its count changes; late rows go to a side table; the clock
+    and the open windows are versioned per micro-batch in the shared folder.
+    """
+    orders = read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger)
+    rows = orders.filter(is_json_object("value")).select("seq", "ts", window_city(F.col("value")).alias("city"))
+    query = (
+        rows.writeStream.option("checkpointLocation", _ckpt(out_root, "on_time"))
+        .foreachBatch(lambda b, i: advance_on_time_windows(spark, b, out_root, i, "2 minutes", _window_payload))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    return [query]
+
+
+def read_on_time_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Latest count per city and window, with the bounds as UTC text."""
+    latest = latest_by_key(read_log(spark, _out(out_root, "windows"), WINDOW_UPDATES), ["city", "window_start"])
+    return latest.select(
+        "city",
+        "window_start",
+        "count",
+        format_utc("window_start").alias("start_time"),
+        format_utc("window_end").alias("end_time"),
+    )
+
+
+def read_late_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_log(spark, _out(out_root, "late_rows"), LATE_ROWS).drop(BATCH)

@@ -112,3 +112,11 @@ def order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "order_enrichment")
     finish(*jobs.start_order_enrichment(spark, data_dir, out))
     return jobs.read_enriched(spark, out)
+
+
+def order_windows_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed order count job: zero grace on one shared clock, window
+    counts and the clock kept as versioned state; the latest count per window."""
+    out = run_folder(spark, "order_windows_on_time")
+    finish(*jobs.start_order_windows_on_time(spark, data_dir, out))
+    return jobs.read_on_time_windows(spark, out)

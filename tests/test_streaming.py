@@ -278,3 +278,21 @@ def test_whole_jobs_match_batch(spark, sf_dir, odd_dir, which, name):
         feeds = ["txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed"]
         expect = sum(pq.read_metadata(os.path.join(data, f"{f}.parquet")).num_rows for f in feeds)
         assert got.count() == expect
+
+
+def test_on_time_windows_live_equal_replay(spark, sf_dir, scratch):
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    paths = split_by_seq(sf_dir, "order_feed", 5, staged)
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    for run in (paths[:2], paths[2:]):
+        publish(run, source)
+        finish(*jobs.start_order_windows_on_time(spark, source, out, AVAILABLE_NOW, max_files_per_trigger=1))
+    cols = ["city", "window_start", "count", "start_time", "end_time"]
+    assert as_set(jobs.read_on_time_windows(spark, out), cols) == as_set(orders.order_windows_on_time(spark, sf_dir), cols)
+    late_cols = ["seq", "city", "ts", "window_start", "clock"]
+    assert as_set(jobs.read_late_rows(spark, out), late_cols) == as_set(orders.order_late_rows(spark, sf_dir), late_cols)
+    # Only windows still open after the last batch remain in the state.
+    last_open = spark.read.parquet(os.path.join(out, "open_windows"))
+    last = last_open.agg({"batch_id": "max"}).first()[0]
+    assert last_open.filter(f"batch_id = {last}").count() < orders.order_windows(spark, sf_dir).count()

@@ -708,9 +708,10 @@ def advance_on_time_windows(
     """
     clock_root, open_root = _out(out_root, "clock"), _out(out_root, "open_windows")
     previous_open = _state_version(spark, open_root, batch_id, OPEN_WINDOWS)
-    # The clock is a single value; it travels through the driver as a literal.
-    seed = _state_version(spark, clock_root, batch_id, CLOCK).agg(F.max("clock")).first()[0]
-    seed_col = F.lit(seed).cast("timestamp")
+    # The clock is a single value; it travels through the driver as epoch
+    # microseconds, which no time zone can shift.
+    seed = _state_version(spark, clock_root, batch_id, CLOCK).agg(F.unix_micros(F.max("clock"))).first()[0]
+    seed_col = F.timestamp_micros(F.lit(seed).cast("bigint"))
 
     marked = (
         mark_late(rows.select("seq", "ts", "city"), size)
@@ -731,10 +732,10 @@ def advance_on_time_windows(
         changed = merged.filter(F.col("added").isNotNull()).select(*OPEN_WINDOWS.fieldNames())
         write_batch(encode(changed), _out(out_root, "windows"), batch_id)
 
-        latest = marked.agg(F.max("ts")).first()[0]
+        latest = marked.agg(F.unix_micros(F.max("ts"))).first()[0]
         clock = max([t for t in (seed, latest) if t is not None], default=None)
-        write_batch(spark.createDataFrame([(clock,)], CLOCK), clock_root, batch_id)
-        clock_col = F.lit(clock).cast("timestamp")
+        clock_col = F.timestamp_micros(F.lit(clock).cast("bigint"))
+        write_batch(spark.range(1).select(clock_col.alias("clock")), clock_root, batch_id)
         still_open = merged.filter(clock_col.isNull() | (F.col("window_end") > clock_col))
         write_batch(still_open.select(*OPEN_WINDOWS.fieldNames()), open_root, batch_id)
     finally:

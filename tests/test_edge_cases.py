@@ -253,3 +253,31 @@ def test_decode_can_fail_on_bad_rows(spark, txn_dir):
     assert "bad record seq=" in str(err.value)
     good = feed.filter("seq <= 8")
     assert decode_transactions(good, on_error="fail").count() == 8
+
+
+def test_lateness_example_live_one_record_per_batch(spark, tmp_path):
+    """The shared-clock example fed one record per micro-batch to the live job."""
+    import time
+
+    from feedworks.streaming import jobs
+    from feedworks.streaming.sinks import AVAILABLE_NOW, finish
+
+    arrivals = [("P", 10), ("P", 119), ("P", 60), ("D", 120), ("P", 90), ("P", 100), ("P", 130)]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    source = tmp_path / "source"
+    source.mkdir()
+    for i, (c, s) in enumerate(arrivals):
+        folder = tmp_path / f"one-{i}"
+        folder.mkdir()
+        write_feed(str(folder), "order_feed", [(i + 1, epoch + dt.timedelta(seconds=s), None, '{"city":"%s"}' % c)])
+        target = source / f"order_feed-{i:03d}.parquet"
+        os.replace(folder / "order_feed.parquet", target)
+        os.utime(target, (time.time() + i, time.time() + i))
+    out = str(tmp_path / "out")
+    finish(*jobs.start_order_windows_on_time(spark, str(source), out, AVAILABLE_NOW, max_files_per_trigger=1))
+    got = {
+        (r["city"], int((r["window_start"].astimezone(UTC) - epoch).total_seconds())): r["count"]
+        for r in jobs.read_on_time_windows(spark, out).collect()
+    }
+    assert got == {("P", 0): 3, ("P", 120): 1, ("D", 120): 1}
+    assert sorted(r["seq"] for r in jobs.read_late_rows(spark, out).collect()) == [5, 6]

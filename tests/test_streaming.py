@@ -296,3 +296,20 @@ def test_on_time_windows_live_equal_replay(spark, sf_dir, scratch):
     last_open = spark.read.parquet(os.path.join(out, "open_windows"))
     last = last_open.agg({"batch_id": "max"}).first()[0]
     assert last_open.filter(f"batch_id = {last}").count() < orders.order_windows(spark, sf_dir).count()
+
+
+def test_watermark_windows_never_exceed_full_counts(spark, sf_dir, scratch):
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    paths = split_by_seq(sf_dir, "order_feed", 4, staged)
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    publish(paths, source)
+    finish(*jobs.start_order_windows(spark, source, out, AVAILABLE_NOW, max_files_per_trigger=1))
+    got = {(r["city"], r["window_start"]): r["count"] for r in jobs.read_windowed(spark, out).collect()}
+    full = {(r["city"], r["window_start"]): r["count"] for r in orders.order_windows(spark, sf_dir).collect()}
+    assert got and set(got) <= set(full) and all(got[k] <= full[k] for k in got)
+    # Every record is either counted or was behind the watermark; in one batch none is.
+    from feedworks.streaming import runs
+
+    single = {(r["city"], r["window_start"]): r["count"] for r in runs.order_windows_stream(spark, sf_dir).collect()}
+    assert single == full

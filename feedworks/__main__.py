@@ -56,6 +56,7 @@ BATCH_JOBS = {
         orders.order_lookup_asof,
         customers.customer_latest,
         customers.customer_as_of,
+        customers.customer_versions,
         edits.edit_classes,
         edits.edit_counts,
         edits.edit_count_history,

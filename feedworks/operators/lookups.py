@@ -207,3 +207,32 @@ def enrich_as_of_versions(
         "seq", "customer_key", F.col("met.name").alias("name"), "value"
     )
     return _enriched(hits)
+
+
+def version_intervals(versions: DataFrame, block_seconds: int = AS_OF_BLOCK_SECONDS) -> DataFrame:
+    """Each live customer version with the time it was current: ``[valid_from, valid_to)``.
+
+    Records of a key are ordered by (ts, seq); a record is current from its
+    ts until the ts of the next record of that key (open-ended for the last
+    one).  Deletes and non-object values start no interval, they only end the
+    previous one; a version replaced at its own ts was never current and is
+    left out.  For any moment t, the interval holding t gives the same name
+    as :func:`customers_as_of` at t.
+
+    The next record is found per (key, time block), and the first record of
+    the key's next non-empty block closes each block's last version, so a
+    customer with many versions is spread over its blocks rather than sorted
+    in one task.
+    """
+    micros = F.lit(block_seconds * 1_000_000)
+    staged = versions.withColumn("blk", F.floor(F.unix_micros(F.col("ts")) / micros).cast("bigint"))
+    in_block = Window.partitionBy("customer_key", "blk").orderBy("ts", "seq")
+    staged = staged.withColumn("next_ts", F.lead("ts").over(in_block))
+    firsts = staged.groupBy("customer_key", "blk").agg(F.min("ts").alias("first_ts"))
+    following = Window.partitionBy("customer_key").orderBy("blk")
+    boundaries = firsts.select("customer_key", "blk", F.lead("first_ts").over(following).alias("next_block_ts"))
+    joined = staged.join(boundaries, ["customer_key", "blk"])
+    valid_to = F.coalesce(F.col("next_ts"), F.col("next_block_ts"))
+    return joined.filter(F.col("state.live") & (valid_to.isNull() | (valid_to > F.col("ts")))).select(
+        "customer_key", F.col("state.name").alias("name"), F.col("ts").alias("valid_from"), valid_to.alias("valid_to"), "seq"
+    )

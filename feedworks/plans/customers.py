@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.operators.lookups import customers_as_of, latest_customers
+from feedworks.operators.lookups import customer_versions as changelog_versions
+from feedworks.operators.lookups import customers_as_of, latest_customers, version_intervals
 from feedworks.sources.feeds import read_feed
 
 FEED = "customer_log"
@@ -28,3 +29,8 @@ def customer_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | str
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return customers_as_of(read_feed(spark, data_dir, FEED), as_of)
+
+
+def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer name with the interval it was current, from the changelog."""
+    return version_intervals(changelog_versions(read_feed(spark, data_dir, FEED)))

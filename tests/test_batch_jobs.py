@@ -282,3 +282,26 @@ def test_word_jobs(spark, data_dir):
             n += 1
             assert hist[(s, i)] == (w, running[w])
     assert len(hist) == n
+
+
+def test_customer_versions_cover_every_moment(spark, data_dir):
+    got = rows(customers.customer_versions(spark, data_dir))
+    by_key = defaultdict(list)
+    for r in got:
+        assert r["valid_to"] is None or r["valid_to"] > r["valid_from"]
+        by_key[r["customer_key"]].append(r)
+    for versions in by_key.values():
+        versions.sort(key=lambda r: r["valid_from"])
+        for a, b in zip(versions, versions[1:]):
+            assert a["valid_to"] is not None and a["valid_to"] <= b["valid_from"]
+    # At any moment the interval holding it names the customer as the as-of table does.
+    moments = sorted({r["valid_from"] for r in got})[:: max(1, len(got) // 25)]
+    for t in moments + [dt.datetime(2025, 3, 6, 12, tzinfo=dt.timezone.utc)]:
+        expect = {k: v[0] for k, v in bf.customer_as_of(data_dir, t).items()}
+        current = {
+            k: r["name"]
+            for k, vs in by_key.items()
+            for r in vs
+            if r["valid_from"] <= t and (r["valid_to"] is None or t < r["valid_to"])
+        }
+        assert current == expect, t

@@ -65,3 +65,13 @@ def test_point_in_time_join_salted(spark, sf_dir):
     )
     expect = bf.lookup_as_of(sf_dir)
     assert {r["seq"]: (r["customer_key"], r["name"]) for r in got.collect()} == expect
+
+
+def test_version_intervals_small_blocks(spark, sf_dir):
+    from feedworks.operators.lookups import customer_versions, version_intervals
+
+    versions = customer_versions(read_feed(spark, sf_dir, "customer_log"))
+    cols = ["customer_key", "name", "valid_from", "valid_to", "seq"]
+    small = {tuple(r) for r in version_intervals(versions, block_seconds=60).select(*cols).collect()}
+    large = {tuple(r) for r in version_intervals(versions, block_seconds=10**7).select(*cols).collect()}
+    assert small == large and small

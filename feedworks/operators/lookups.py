@@ -200,9 +200,11 @@ def enrich_as_of_versions(
     upto = Window.partitionBy("customer_key", "blk", "salt").orderBy("ts", "side", "seq").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    met = order_events.unionByName(customer_events).withColumn(
-        "met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry"))
-    )
+    # The explicit exchange on (key, block, salt) is what spreads a hot
+    # customer's block over tasks; without it Spark could keep a join's
+    # (key, block) partitioning, which also satisfies the window.
+    events = order_events.unionByName(customer_events).repartition("customer_key", "blk", "salt")
+    met = events.withColumn("met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry")))
     hits = met.filter((F.col("side") == 1) & F.col("met.live")).select(
         "seq", "customer_key", F.col("met.name").alias("name"), "value"
     )

@@ -66,3 +66,8 @@ def test_payload_is_parsed_once(spark, sf_dir):
         text = plan_text(plan(spark, sf_dir))
         assert text.count("from_json(") == 1, plan.__name__
         assert text.count("jsonObjectKeys(") == 1, plan.__name__
+
+
+def test_point_in_time_join_shuffles_by_salt(spark, sf_dir):
+    text = plan_text(orders.order_lookup_asof(spark, sf_dir))
+    assert re.search(r"hashpartitioning\(customer_key#\d+, blk#\d+L?, salt#\d+", text)

@@ -267,3 +267,62 @@ SELECT seq, label, count(*) OVER (PARTITION BY label ORDER BY seq ROWS UNBOUNDED
 
 BOT_STATISTICS = f"""WITH counts AS ({EDIT_COUNTS})
 SELECT label, count, json_object(label, count)::VARCHAR AS value FROM counts"""
+
+# ------------------------------------------------------------------ quarantines
+
+
+def _missing(f: str) -> str:
+    return f"json_type(doc, '$.{f}') IS NULL OR json_type(doc, '$.{f}') = 'NULL'"
+
+
+def _string_rule(f: str) -> str:
+    return (
+        f"WHEN {_missing(f)} THEN '{f} missing or null' "
+        f"WHEN json_type(doc, '$.{f}') <> 'VARCHAR' THEN '{f} not a string'"
+    )
+
+
+def _number_rule(f: str) -> str:
+    number = _NUMBER.replace("obj", "doc").format(f=f)
+    return (
+        f"WHEN {_missing(f)} THEN '{f} missing or null' "
+        f"WHEN ({number}) IS NULL THEN '{f} not numeric' "
+        f"WHEN NOT isfinite({number}) THEN '{f} not finite'"
+    )
+
+
+def _rejects(feed: str, rules: list[str], columns: str) -> str:
+    return f"""WITH normalised AS (
+    SELECT *, CASE WHEN value NOT LIKE '%"%' THEN replace(value, '''', '"') ELSE value END AS norm FROM {feed}
+),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(norm) AND json_type(norm) = 'OBJECT' THEN norm END AS doc FROM normalised
+),
+reasons AS (
+    SELECT *, CASE
+        WHEN value IS NULL THEN 'null value'
+        WHEN trim(value) = '' THEN 'empty value'
+        WHEN doc IS NULL THEN 'not a JSON object'
+        WHEN len(json_keys(doc)) <> len(list_distinct(json_keys(doc))) THEN 'repeated field name'
+        {' '.join(rules)}
+    END AS reason
+    FROM parsed
+)
+SELECT {columns}, reason FROM reasons WHERE reason IS NOT NULL"""
+
+
+TXN_REJECTS = _rejects(
+    "txn_feed",
+    [_string_rule("customerId"), _string_rule("channel"), _string_rule("city"), _number_rule("amount")],
+    "seq, topic_partition, ts, key, value",
+)
+
+ORDER_REJECTS = _rejects("order_feed", [_string_rule("city"), _number_rule("price")], "seq, ts, key, value")
+
+CUSTOMER_VERSIONS = f"""WITH records AS (SELECT * FROM customer_log WHERE key IS NOT NULL),
+{_OBJECTS.format(feed="records").strip()},
+ordered AS (
+    SELECT key, seq, ts, obj, lead(ts) OVER (PARTITION BY key ORDER BY ts, seq) AS valid_to FROM objects
+)
+SELECT key AS customer_key, {_CUSTOMER_NAME} AS name, ts AS valid_from, valid_to, seq
+FROM ordered WHERE obj IS NOT NULL AND (valid_to IS NULL OR valid_to > ts)"""

@@ -43,6 +43,9 @@ CASES = {
     "edit_counts": (edits.edit_counts, duckdb_sql.EDIT_COUNTS),
     "edit_count_history": (edits.edit_count_history, duckdb_sql.EDIT_COUNT_HISTORY),
     "bot_statistics": (runs.bot_statistics, duckdb_sql.BOT_STATISTICS),
+    "txn_rejects": (transactions.txn_rejects, duckdb_sql.TXN_REJECTS),
+    "order_rejects": (orders.order_rejects, duckdb_sql.ORDER_REJECTS),
+    "customer_versions": (customers.customer_versions, duckdb_sql.CUSTOMER_VERSIONS),
 }
 
 

@@ -37,6 +37,7 @@ BATCH_JOBS = {
         transactions.txn_tier_city_counts,
         transactions.txn_windows,
         transactions.txn_high_risk_windows,
+        transactions.txn_channel_windows,
         transactions.txn_windows_on_time,
         transactions.txn_late_rows,
         transactions.txn_city_history,
@@ -54,6 +55,7 @@ BATCH_JOBS = {
         orders.order_late_rows,
         orders.order_lookup_snapshot,
         orders.order_lookup_asof,
+        orders.order_enrichment_unmatched,
         customers.customer_latest,
         customers.customer_as_of,
         customers.customer_versions,

@@ -127,6 +127,7 @@ def enrich_as_of_versions(
     versions: DataFrame,
     block_seconds: int = AS_OF_BLOCK_SECONDS,
     task_rows: int = AS_OF_TASK_ROWS,
+    unmatched: bool = False,
 ) -> DataFrame:
     """Point-in-time join of keyed orders to customer versions.
 
@@ -150,6 +151,10 @@ def enrich_as_of_versions(
 
     No task holds more than about ``task_rows`` orders of one key, and no
     order is compared with more than its own block's customer versions.
+
+    With ``unmatched`` the result is instead the orders that found no live
+    customer (``seq, customer_key, reason, value``), the complement of the
+    enriched rows.
     """
     # 1. Time blocks.
     micros = F.lit(block_seconds * 1_000_000)
@@ -205,6 +210,14 @@ def enrich_as_of_versions(
     # (key, block) partitioning, which also satisfies the window.
     events = order_events.unionByName(customer_events).repartition("customer_key", "blk", "salt")
     met = events.withColumn("met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry")))
+    if unmatched:
+        missed = met.filter((F.col("side") == 1) & ~F.coalesce(F.col("met.live"), F.lit(False)))
+        return missed.select(
+            "seq",
+            "customer_key",
+            F.when(F.col("met").isNull(), "no customer record").otherwise("customer deleted").alias("reason"),
+            "value",
+        )
     hits = met.filter((F.col("side") == 1) & F.col("met.live")).select(
         "seq", "customer_key", F.col("met.name").alias("name"), "value"
     )

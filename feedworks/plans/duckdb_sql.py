@@ -326,3 +326,9 @@ ordered AS (
 )
 SELECT key AS customer_key, {_CUSTOMER_NAME} AS name, ts AS valid_from, valid_to, seq
 FROM ordered WHERE obj IS NOT NULL AND (valid_to IS NULL OR valid_to > ts)"""
+
+TXN_CHANNEL_WINDOWS = _on_valid(
+    f"""SELECT channel AS channel_key, {_window(300)} AS window_start, {_window(300)} + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS count
+FROM valid GROUP BY 1, 2"""
+)

@@ -15,7 +15,14 @@ from feedworks.operators import rules
 from feedworks.operators.aggregates import running, totals
 from feedworks.operators.decode import ORDER_COLUMNS, check_orders, object_rows, rejected_rows, valid_rows
 from feedworks.operators.encode import decode_city_stats, encode_city_stats
-from feedworks.operators.lookups import enrich_as_of, enrich_snapshot, latest_customers
+from feedworks.operators.lookups import (
+    customer_versions,
+    enrich_as_of,
+    enrich_as_of_versions,
+    enrich_snapshot,
+    keyed_orders,
+    latest_customers,
+)
 from feedworks.operators.windows import late_rows, mark_late, on_time_counts, tumbling_counts
 from feedworks.sources.feeds import read_feed
 
@@ -120,3 +127,14 @@ def order_lookup_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders enriched with the customer's name as of each order's time."""
     return enrich_as_of(read_feed(spark, data_dir, FEED), read_feed(spark, data_dir, CUSTOMERS))
+
+
+def order_enrichment_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders the point-in-time enrichment drops: no customer record before the
+    order, or the customer deleted at its time.  Together with
+    ``order_lookup_asof`` they cover every order object once."""
+    return enrich_as_of_versions(
+        keyed_orders(read_feed(spark, data_dir, FEED)),
+        customer_versions(read_feed(spark, data_dir, CUSTOMERS)),
+        unmatched=True,
+    )

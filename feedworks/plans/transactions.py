@@ -163,3 +163,9 @@ def keyed_outputs(txns: DataFrame) -> DataFrame:
 def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record the monitor writes to a keyed output, as (topic, seq, out_key)."""
     return keyed_outputs(decoded(spark, data_dir))
+
+
+def txn_channel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions per channel key (exactly as given) in five-minute windows."""
+    txns = decoded(spark, data_dir).withColumnRenamed("channel", "channel_key")
+    return tumbling_counts(txns, ["channel_key"], WINDOW)

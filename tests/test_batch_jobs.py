@@ -305,3 +305,17 @@ def test_customer_versions_cover_every_moment(spark, data_dir):
             if r["valid_from"] <= t and (r["valid_to"] is None or t < r["valid_to"])
         }
         assert current == expect, t
+
+
+def test_unmatched_orders_complete_the_point_in_time_join(spark, data_dir):
+    objs = bf.order_objects(data_dir)
+    matched = bf.lookup_as_of(data_dir)
+    got = {r["seq"]: r for r in rows(orders.order_enrichment_unmatched(spark, data_dir))}
+    assert set(got) == {o["seq"] for o in objs} - set(matched)
+    assert all(r["reason"] in ("no customer record", "customer deleted") for r in got.values())
+
+
+def test_channel_windows(spark, data_dir):
+    valid, _ = bf.decode_txns(data_dir)
+    got = {(r["channel_key"], r["window_start"]): r["count"] for r in rows(transactions.txn_channel_windows(spark, data_dir))}
+    assert got == bf.windows(valid, 300, key="channel")

@@ -24,6 +24,7 @@ CASES = {
     "txn_tier_city_counts": (transactions.txn_tier_city_counts, duckdb_sql.TXN_TIER_CITY_COUNTS),
     "txn_windows": (transactions.txn_windows, duckdb_sql.TXN_WINDOWS),
     "txn_high_risk_windows": (transactions.txn_high_risk_windows, duckdb_sql.TXN_HIGH_RISK_WINDOWS),
+    "txn_channel_windows": (transactions.txn_channel_windows, duckdb_sql.TXN_CHANNEL_WINDOWS),
     "txn_windows_on_time": (transactions.txn_windows_on_time, duckdb_sql.TXN_WINDOWS_ON_TIME),
     "txn_late_rows": (transactions.txn_late_rows, duckdb_sql.TXN_LATE_ROWS),
     "txn_city_history": (transactions.txn_city_history, duckdb_sql.TXN_CITY_HISTORY),

@@ -70,7 +70,8 @@ def running(
     ``aggregates`` maps an output name to ``(kind, column)`` with kind
     ``sum``, ``count`` or ``max``.  With ``inclusive`` the current row counts
     (the value after this record); without it, only earlier rows count (the
-    value this record meets; null before the first row).
+    value this record meets: sums and counts start at 0, a maximum is null
+    before the first row).
 
     Rows with a null key are skipped, as in :func:`totals`.
     ``order`` must be an integral column (``seq``); blocks are ranges of
@@ -105,8 +106,6 @@ def running(
     for name, (kind, col) in aggregates.items():
         if kind == "count":
             inner = F.count(F.lit(1)).over(within)
-            if not inclusive:
-                inner = F.sum(F.lit(1)).over(within)
         elif kind == "sum":
             inner = F.sum(col).over(within)
         else:

@@ -15,6 +15,9 @@ order column into fixed-size blocks:
 3. per (key, block): a window over at most ``block_rows`` input rows, plus
    the carried-in totals from step 2, joined back on (key, block).
 
+Step 2 is the same problem on a table ``block_rows`` times smaller, so it is
+solved the same way, one more level deep.
+
 Every task then holds at most one block of one key, however skewed the keys
 are, and the result is exact.
 """
@@ -40,9 +43,9 @@ def totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column
     return kept.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
 
 
-# Supported running aggregates: (kind, input column).  ``sum`` and ``count``
-# accumulate, ``max`` keeps the largest value seen.
-_COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max}
+# How block totals combine across blocks: counts and sums add up, maxima
+# keep the largest.
+_COMBINE = {"sum": F.sum, "max": F.max}
 
 
 def _block_agg(kind: str, col: str) -> Column:
@@ -64,6 +67,7 @@ def running(
     tiebreak: Sequence[str] = (),
     inclusive: bool = True,
     block_rows: int = BLOCK_ROWS,
+    levels: int = 1,
 ) -> DataFrame:
     """Add running aggregates per key in ascending ``order`` (then ``tiebreak``).
 
@@ -77,8 +81,13 @@ def running(
     ``order`` must be an integral column (``seq``); blocks are ranges of
     ``block_rows`` consecutive values of it.  Rows with equal ``order`` fall in
     the same block and are ordered by ``tiebreak``.
+
+    The totals carried across blocks are themselves a running aggregate over
+    the block table; ``levels`` more rounds of blocking are applied to it, so
+    the only window that sees a whole key (or, with no key, the whole table)
+    holds about ``rows / block_rows ** (levels + 1)`` rows.
     """
-    blk = "_blk"
+    blk = f"_blk{levels}"
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
     part = [*keys, blk]
@@ -87,18 +96,33 @@ def running(
     # reuses, so the input (often a JSON decode) is computed once.
     staged = rows.withColumn(blk, F.expr(f"{order} div {int(block_rows)}")).repartition(*part)
 
-    # Step 1 and 2: totals of earlier blocks for each (key, block).
+    # Totals of each block, then the totals of all earlier blocks of the key.
     per_block = staged.groupBy(*part).agg(
         *[_block_agg(kind, col).alias(f"_b_{name}") for name, (kind, col) in aggregates.items()]
     )
-    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    combine = {name: ("max" if kind == "max" else "sum", f"_b_{name}") for name, (kind, _c) in aggregates.items()}
+    if levels > 0:
+        carried = running(
+            per_block,
+            keys,
+            blk,
+            {f"_c_{name}": spec for name, spec in combine.items()},
+            inclusive=False,
+            block_rows=block_rows,
+            levels=levels - 1,
+        )
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_block.select(
+            *part,
+            *[_COMBINE[kind](col).over(earlier).alias(f"_c_{name}") for name, (kind, col) in combine.items()],
+        )
     join_cols = [f"_j{i}" for i in range(len(part))]
-    carried = per_block.select(
-        *[F.col(c).alias(j) for c, j in zip(part, join_cols)],
-        *[_COMBINE[kind](f"_b_{name}").over(earlier).alias(f"_c_{name}") for name, (kind, _c) in aggregates.items()],
+    carried = carried.select(
+        *[F.col(c).alias(j) for c, j in zip(part, join_cols)], *[f"_c_{name}" for name in aggregates]
     )
 
-    # Step 3: within each (key, block), running values plus the carry.
+    # Within each (key, block): running values plus the carry.
     upto = 0 if inclusive else -1
     within = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, upto)
     cond = [F.col(c) == F.col(j) for c, j in zip(part, join_cols)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
+
 import bruteforce as bf
 from feedworks.operators.aggregates import running
 from feedworks.operators.decode import decode_transactions
@@ -19,9 +21,10 @@ from feedworks.plans import transactions, words
 from feedworks.sources.feeds import read_feed
 
 
-def test_running_totals_small_blocks(spark, sf_dir):
+@pytest.mark.parametrize("levels", [0, 1, 2])
+def test_running_totals_small_blocks(spark, sf_dir, levels):
     txns = transactions.decoded(spark, sf_dir).select("seq", "city", "amount")
-    got = running(txns, ["city"], "seq", {"n": ("count", None), "s": ("sum", "amount")}, block_rows=97)
+    got = running(txns, ["city"], "seq", {"n": ("count", None), "s": ("sum", "amount")}, block_rows=23, levels=levels)
     valid, _ = bf.decode_txns(sf_dir)
     expect = bf.running_totals(valid, "city", "amount")
     rows = {r["seq"]: r for r in got.collect()}

@@ -59,6 +59,12 @@ def _out(out_root: str, name: str) -> str:
     return os.path.join(out_root, name)
 
 
+def _windows_root(out_root: str) -> str:
+    """Folder of a job's window counts: the update log and, for the shared
+    clock, its state."""
+    return _out(out_root, "windowed")
+
+
 # --------------------------------------------------------------------- landing
 
 LANDED = T.StructType([T.StructField("feed", T.StringType())] + list(ENVELOPE.fields))
@@ -278,6 +284,7 @@ def start_transaction_monitor(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     parts=MONITOR_PARTS,
+    exact_windows: bool = True,
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
@@ -288,10 +295,11 @@ def start_transaction_monitor(
       quarantine (:func:`write_monitor_batch`);
     * ``city_stats`` -- running count and amount per city, logged as upserts
       keyed by city with JSON ``{orderCount, totalAmount}``;
-    * ``windowed`` -- five-minute counts per city under a zero-second
-      watermark, logged as upserts keyed by city with text
-      ``WindowedCount: n``; window state is dropped once the watermark
-      passes the window's end.
+    * ``windowed`` -- five-minute counts per city with zero grace, logged as
+      upserts keyed by city with text ``WindowedCount: n``.  With
+      ``exact_windows`` lateness is judged on the shared arrival-order clock
+      (:func:`advance_on_time_windows`), otherwise by Spark's zero-second
+      watermark, which advances once per micro-batch.
     """
 
     def source():
@@ -317,7 +325,17 @@ def start_transaction_monitor(
                 trigger,
             )
         )
-    if "windowed" in parts:
+    if "windowed" in parts and exact_windows:
+        rows = source().filter(F.col("reason").isNull()).select("seq", "ts", "city")
+        queries.append(
+            rows.writeStream.option("checkpointLocation", _ckpt(out_root, "windowed"))
+            .foreachBatch(
+                lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "5 minutes", _windowed_count)
+            )
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    elif "windowed" in parts:
         valid = source().filter(F.col("reason").isNull())
         windowed_changes = (
             valid.withWatermark("ts", "0 seconds")
@@ -328,15 +346,19 @@ def start_transaction_monitor(
         queries.append(
             start_upserts(
                 windowed_changes,
-                _out(out_root, "windowed"),
+                _out(_windows_root(out_root), "windows"),
                 _ckpt(out_root, "windowed"),
-                lambda b: b.withColumns({"out_key": F.col("city"), "value": windowed_count_text("count")}),
+                _windowed_count,
                 trigger,
             )
         )
     return queries
 
 
+def _windowed_count(b: DataFrame) -> DataFrame:
+    return b.withColumns({"out_key": F.col("city"), "value": windowed_count_text("count")})
+
+
 def read_monitor_outputs(spark: SparkSession, out_root: str, with_values: bool = False) -> DataFrame:
     """Every keyed record the monitor wrote, as ``topic, seq, out_key`` (and ``value``)."""
     log = read_log(spark, _out(out_root, "keyed"), KEYED)
@@ -349,8 +371,8 @@ def read_monitor_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_windowed(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest count per city and window from a windowed upsert log."""
-    latest = latest_by_key(read_log(spark, _out(out_root, "windowed"), WINDOWED), ["city", "window_start"])
-    return latest.select("city", "window_start", "window_end", "count")
+    log = read_log(spark, _out(_windows_root(out_root), "windows"), WINDOWED)
+    return latest_by_key(log, ["city", "window_start"]).select("city", "window_start", "window_end", "count")
 
 
 # ------------------------------------------------------------------ order windows
@@ -381,7 +403,7 @@ def start_order_windows(
         )
         return b.withColumns({"out_key": F.col("city"), "value": F.to_json(payload)})
 
-    return [start_upserts(changes, _out(out_root, "windowed"), _ckpt(out_root, "windowed"), encode, trigger)]
+    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), encode, trigger)]
 
 
 # ------------------------------------------------------------ edits and words
@@ -692,7 +714,7 @@ def _state_version(spark: SparkSession, root: str, batch_id: int, schema: T.Stru
 
 
 def advance_on_time_windows(
-    spark: SparkSession, rows: DataFrame, out_root: str, batch_id: int, size: str, encode
+    spark: SparkSession, rows: DataFrame, state_root: str, batch_id: int, size: str, encode
 ) -> None:
     """Apply one micro-batch of ``seq, ts, city`` rows to zero-grace windows.
 
@@ -706,7 +728,7 @@ def advance_on_time_windows(
 
     Exact when micro-batches arrive in ``seq`` order, as arrivals do.
     """
-    clock_root, open_root = _out(out_root, "clock"), _out(out_root, "open_windows")
+    clock_root, open_root = _out(state_root, "clock"), _out(state_root, "open_windows")
     previous_open = _state_version(spark, open_root, batch_id, OPEN_WINDOWS)
     # The clock is a single value; it travels through the driver as epoch
     # microseconds, which no time zone can shift.
@@ -721,7 +743,7 @@ def advance_on_time_windows(
     )
     try:
         late = marked.filter("late").select("seq", "city", "ts", "window_start", "clock")
-        write_batch(late, _out(out_root, "late_rows"), batch_id)
+        write_batch(late, _out(state_root, "late_rows"), batch_id)
 
         kept = marked.filter(~F.col("late")).groupBy("city", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("added")
@@ -730,7 +752,7 @@ def advance_on_time_windows(
             "count", F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))
         )
         changed = merged.filter(F.col("added").isNotNull()).select(*OPEN_WINDOWS.fieldNames())
-        write_batch(encode(changed), _out(out_root, "windows"), batch_id)
+        write_batch(encode(changed), _out(state_root, "windows"), batch_id)
 
         latest = marked.agg(F.unix_micros(F.max("ts"))).first()[0]
         clock = max([t for t in (seed, latest) if t is not None], default=None)
@@ -766,7 +788,9 @@ def start_order_windows_on_time(
     rows = orders.filter(is_json_object("value")).select("seq", "ts", window_city(F.col("value")).alias("city"))
     query = (
         rows.writeStream.option("checkpointLocation", _ckpt(out_root, "on_time"))
-        .foreachBatch(lambda b, i: advance_on_time_windows(spark, b, out_root, i, "2 minutes", _window_payload))
+        .foreachBatch(
+            lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "2 minutes", _window_payload)
+        )
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -775,7 +799,8 @@ def start_order_windows_on_time(
 
 def read_on_time_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest count per city and window, with the bounds as UTC text."""
-    latest = latest_by_key(read_log(spark, _out(out_root, "windows"), WINDOW_UPDATES), ["city", "window_start"])
+    log = read_log(spark, _out(_windows_root(out_root), "windows"), WINDOW_UPDATES)
+    latest = latest_by_key(log, ["city", "window_start"])
     return latest.select(
         "city",
         "window_start",
@@ -786,4 +811,4 @@ def read_on_time_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_late_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_log(spark, _out(out_root, "late_rows"), LATE_ROWS).drop(BATCH)
+    return read_log(spark, _out(_windows_root(out_root), "late_rows"), LATE_ROWS).drop(BATCH)

@@ -56,7 +56,7 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts per city from the live monitor (zero-second watermark)."""
     out = run_folder(spark, "txn_windows_stream")
-    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("windowed",)))
+    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("windowed",), exact_windows=False))
     return jobs.read_windowed(spark, out)
 
 

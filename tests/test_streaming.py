@@ -89,9 +89,10 @@ def test_monitor_restart_and_replay(spark, sf_dir, scratch):
         transactions.txn_rejects(spark, sf_dir), ["seq", "reason"]
     )
     windows = {(r["city"], r["window_start"]): r["count"] for r in jobs.read_windowed(spark, out).collect()}
-    full = {(r["city"], r["window_start"]): r["count"] for r in transactions.txn_windows(spark, sf_dir).collect()}
-    assert set(windows) <= set(full)
-    assert all(windows[k] <= full[k] for k in windows)
+    on_time = {(r["city"], r["window_start"]): r["count"] for r in transactions.txn_windows_on_time(spark, sf_dir).collect()}
+    assert windows == on_time
+    late = {r["seq"] for r in jobs.read_late_rows(spark, out).collect()}
+    assert late == {r["seq"] for r in transactions.txn_late_rows(spark, sf_dir).collect()}
 
     values = {(r["topic"], r["seq"]): r["value"] for r in jobs.read_monitor_outputs(spark, out, with_values=True).collect()}
     batch_values = {
@@ -293,7 +294,7 @@ def test_on_time_windows_live_equal_replay(spark, sf_dir, scratch):
     late_cols = ["seq", "city", "ts", "window_start", "clock"]
     assert as_set(jobs.read_late_rows(spark, out), late_cols) == as_set(orders.order_late_rows(spark, sf_dir), late_cols)
     # Only windows still open after the last batch remain in the state.
-    last_open = spark.read.parquet(os.path.join(out, "open_windows"))
+    last_open = spark.read.parquet(os.path.join(out, "windowed", "open_windows"))
     last = last_open.agg({"batch_id": "max"}).first()[0]
     assert last_open.filter(f"batch_id = {last}").count() < orders.order_windows(spark, sf_dir).count()
 

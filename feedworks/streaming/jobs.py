@@ -253,21 +253,28 @@ def keyed_records(computed: DataFrame) -> DataFrame:
     )
 
 
-def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int) -> None:
+def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int, with_windows: bool = False) -> None:
     """Write the stateless outputs of one micro-batch of the monitor.
 
     The batch is decoded once and cached.  The five keyed outputs go to one
     table partitioned by topic, the masked log to a text log and the
     quarantine to its own table -- three writes, each under the batch id with
-    overwrite so a replayed batch replaces its own output.
+    overwrite so a replayed batch replaces its own output.  With
+    ``with_windows`` the same batch also advances the five-minute windows on
+    the shared clock (:func:`advance_on_time_windows`).
     """
     checked = checked.persist()
-    computed = monitor_values(checked.filter(F.col("reason").isNull())).persist()
+    valid = checked.filter(F.col("reason").isNull())
+    computed = monitor_values(valid).persist()
     try:
         write_batch(keyed_records(computed), _out(out_root, "keyed"), batch_id, partition_by=["topic"])
         write_batch(computed.select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
         rejects = checked.filter(F.col("reason").isNotNull()).select(*[f.name for f in TXN_REJECTS.fields])
         write_batch(rejects, _out(out_root, "rejects"), batch_id)
+        if with_windows:
+            advance_on_time_windows(
+                checked.sparkSession, valid, _windows_root(out_root), batch_id, "5 minutes", _windowed_count
+            )
     finally:
         computed.unpersist()
         checked.unpersist()
@@ -288,7 +295,7 @@ def start_transaction_monitor(
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
-    Three queries, one checkpoint each (``parts`` may start a subset):
+    Up to three queries, one checkpoint each (``parts`` may start a subset):
 
     * ``outputs`` -- per micro-batch: high and medium tiers, scrutiny,
       risk-banded enrichment, channel re-keying, the masked log and the
@@ -299,18 +306,27 @@ def start_transaction_monitor(
       upserts keyed by city with text ``WindowedCount: n``.  With
       ``exact_windows`` lateness is judged on the shared arrival-order clock
       (:func:`advance_on_time_windows`), otherwise by Spark's zero-second
-      watermark, which advances once per micro-batch.
+      watermark, which advances once per micro-batch.  Exact windows started
+      together with the outputs run inside the outputs query, on the same
+      decoded batch.
     """
 
     def source():
         return check_transactions(read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger))
 
     queries = []
+    # With exact windows, the stateless outputs and the window counts are both
+    # per-batch steps; one query runs them on the same decoded batch.
+    shared_batch = "outputs" in parts and "windowed" in parts and exact_windows
+
+    def outputs_batch(batch: DataFrame, batch_id: int) -> None:
+        write_monitor_batch(batch, out_root, batch_id, with_windows=shared_batch)
+
     if "outputs" in parts:
         queries.append(
             source()
             .writeStream.option("checkpointLocation", _ckpt(out_root, "outputs"))
-            .foreachBatch(lambda batch, batch_id: write_monitor_batch(batch, out_root, batch_id))
+            .foreachBatch(outputs_batch)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -325,7 +341,7 @@ def start_transaction_monitor(
                 trigger,
             )
         )
-    if "windowed" in parts and exact_windows:
+    if "windowed" in parts and exact_windows and not shared_batch:
         rows = source().filter(F.col("reason").isNull()).select("seq", "ts", "city")
         queries.append(
             rows.writeStream.option("checkpointLocation", _ckpt(out_root, "windowed"))
@@ -335,7 +351,7 @@ def start_transaction_monitor(
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-    elif "windowed" in parts:
+    if "windowed" in parts and not exact_windows:
         valid = source().filter(F.col("reason").isNull())
         windowed_changes = (
             valid.withWatermark("ts", "0 seconds")

@@ -314,3 +314,15 @@ def test_watermark_windows_never_exceed_full_counts(spark, sf_dir, scratch):
 
     single = {(r["city"], r["window_start"]): r["count"] for r in runs.order_windows_stream(spark, sf_dir).collect()}
     assert single == full
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_monitor_windows_alone(spark, sf_dir, scratch, exact):
+    out = os.path.join(scratch, "out")
+    queries = jobs.start_transaction_monitor(spark, sf_dir, out, AVAILABLE_NOW, parts=("windowed",), exact_windows=exact)
+    assert len(queries) == 1
+    finish(*queries)
+    got = {(r["city"], r["window_start"]): r["count"] for r in jobs.read_windowed(spark, out).collect()}
+    # One micro-batch: the watermark drops nothing, the shared clock drops the late rows.
+    expect = transactions.txn_windows_on_time(spark, sf_dir) if exact else transactions.txn_windows(spark, sf_dir)
+    assert got == {(r["city"], r["window_start"]): r["count"] for r in expect.collect()}

@@ -326,3 +326,18 @@ def test_monitor_windows_alone(spark, sf_dir, scratch, exact):
     # One micro-batch: the watermark drops nothing, the shared clock drops the late rows.
     expect = transactions.txn_windows_on_time(spark, sf_dir) if exact else transactions.txn_windows(spark, sf_dir)
     assert got == {(r["city"], r["window_start"]): r["count"] for r in expect.collect()}
+
+
+def test_folder_per_feed_layout(spark, sf_dir, scratch):
+    """An exporter appending part files of any name to ``<landing>/<feed>/``."""
+    from feedworks.sources.feeds import read_feed
+
+    landing = os.path.join(scratch, "landing", "{feed}")
+    lines = read_feed(spark, sf_dir, "line_feed", spread=False)
+    out = os.path.join(scratch, "out")
+    for lo, hi in ((0, 400), (400, 10**12)):
+        lines.filter((lines.seq >= lo) & (lines.seq < hi)).write.mode("append").parquet(landing.format(feed="line_feed"))
+        finish(*jobs.start_word_counts(spark, landing, out, AVAILABLE_NOW))
+    assert as_set(jobs.read_word_counts(spark, out), ["word", "count"]) == as_set(
+        words.word_counts(spark, sf_dir), ["word", "count"]
+    )

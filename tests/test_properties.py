@@ -6,6 +6,7 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from feedworks.functions.json import is_json_object
@@ -61,3 +62,25 @@ def test_object_check_matches_standard_parser(spark, values):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     for r in df.select("v", is_json_object("v").alias("ok")).collect():
         assert r["ok"] == (bf.parse_object(r["v"]) is not None), r["v"]
+
+
+PRICES = st.one_of(
+    st.integers(-10**12, 10**12).map(str),
+    st.decimals(min_value=-10**6, max_value=10**6, places=3, allow_nan=False, allow_infinity=False).map(str),
+    st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False).map(
+        lambda d: json.dumps(" " + str(d) + " ")
+    ),
+    st.sampled_from(['"x"', "true", "null", '"NaN"', '"1e3"', '""', '"-"', '"+.5"', '"5."']),
+)
+
+
+@SETTINGS
+@given(st.lists(PRICES, min_size=1, max_size=40))
+def test_order_price_rules_match_plain_python(spark, prices):
+    from feedworks.operators.rules import order_routes
+
+    rows = [(i, '{"price":%s}' % p) for i, p in enumerate(prices)]
+    df = spark.createDataFrame(rows, "seq long, value string").withColumn("key", F.lit(None).cast("string"))
+    got = {r["seq"]: r["route"] for r in order_routes(df).collect()}
+    for i, p in enumerate(prices):
+        assert got[i] == bf.order_route(json.loads('{"price":%s}' % p)), p

@@ -84,3 +84,24 @@ def test_order_price_rules_match_plain_python(spark, prices):
     got = {r["seq"]: r["route"] for r in order_routes(df).collect()}
     for i, p in enumerate(prices):
         assert got[i] == bf.order_route(json.loads('{"price":%s}' % p)), p
+
+
+@SETTINGS
+@given(st.lists(PRICES, min_size=1, max_size=40))
+def test_transaction_amount_rules_match_plain_python(spark, amounts):
+    import math
+
+    from feedworks.operators.decode import check_transactions
+
+    rows = [
+        (i, 0, None, None, '{"customerId":"C","channel":"ATM","city":"X","amount":%s}' % a) for i, a in enumerate(amounts)
+    ]
+    feed = spark.createDataFrame(rows, "seq long, topic_partition int, ts timestamp, key string, value string")
+    got = {r["seq"]: (r["reason"], r["amount"]) for r in check_transactions(feed).collect()}
+    for i, a in enumerate(amounts):
+        expect = bf.number_or_decimal_text(json.loads(a))
+        reason, amount = got[i]
+        if expect is None or not math.isfinite(expect):
+            assert reason is not None, a
+        else:
+            assert reason is None and math.isclose(amount, expect, rel_tol=1e-12), a

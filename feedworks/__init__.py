@@ -8,7 +8,8 @@ batch replays over Parquet and as Structured Streaming queries.
 
 Packages:
 
-* ``feedworks.sources``   -- the envelope schema and feed readers (batch and stream).
+* ``feedworks.sources``   -- the envelope schema, feed readers (batch and
+  stream), message-topic connectors and a synthetic transaction feed.
 * ``feedworks.functions`` -- column expressions: JSON checks, typed fields,
   payload rewrites, masking, tokenising, byte encodings, time formatting.
 * ``feedworks.operators`` -- DataFrame -> DataFrame building blocks: decoding,
@@ -16,7 +17,10 @@ Packages:
 * ``feedworks.plans``     -- whole batch jobs, each a function of
   ``(spark, data_dir)`` returning the job's result DataFrame.
 * ``feedworks.streaming`` -- the live jobs: landing, upsert outputs,
-  checkpointed totals, the customer table and order enrichment.
+  checkpointed totals, exact zero-grace windows, the customer table and
+  order enrichment.
+
+``python -m feedworks`` runs any batch job into a table or starts a live job.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -83,7 +83,8 @@ def drop_repeated_lines(
     one empty line.  Each row counts as a document, repeated rows too.
 
     The documents enter the runs in ``batches`` parts, dealt by id, as they
-    would on successive days.
+    would on successive days.  Texts meet their repeated lines in a merge join
+    at every size: those lines grow with the corpus, too large to broadcast.
     """
     keys = line_keys(docs, id_col, text_col)
     runs = LineRuns(min_docs)
@@ -102,7 +103,7 @@ def drop_repeated_lines(
     is_kept = lambda pair: pair["key"].isNull() | ~F.array_contains(F.col("_repeated"), pair["key"])
     kept = F.filter(F.arrays_zip(lines.alias("line"), _keys(F.col("text")).alias("key")), is_kept)["line"]
     return (
-        rows.join(found, F.col("id").eqNullSafe(F.col("_id")), "left")
+        rows.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("_id")), "left")
         .withColumn("kept", F.when(F.col("_repeated").isNotNull(), kept))
         .select(
             F.col("id").alias(id_col),

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 # A space ends a piece only if the next character is surely no white space;
 # texts in which another kind follows are encoded whole.
 UNSURE = re.compile(r" (?:[\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]|$)")
-MAX_PIECES = 1_000_000  # kept per task; then the cache starts anew
+MAX_PIECES = 250_000  # kept per Python worker: the first ones met, which are the frequent ones
 MAX_PIECE_CHARS = 200  # longer pieces hardly repeat
 
 
@@ -27,14 +27,12 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.clear()
-
-    def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.lengths = np.zeros(1024, np.int64)
         self.starts = np.zeros(1024, np.int64)
         self.ids = np.zeros(4096, np.uint32)
         self.used = 0
+        self.passing: list[str] = []  # pieces beyond MAX_PIECES, dropped after their texts
 
     def encode(self, texts: Iterable[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
@@ -55,6 +53,15 @@ class PieceEncoder:
             self.ids[self.used : self.used + len(ids)] = ids
             self.used += len(ids)
             self.places.update(zip(block, range(n, n + size)))
+            if n >= MAX_PIECES:
+                self.passing += block
+
+    def _drop_passing(self) -> None:
+        for piece in self.passing:
+            del self.places[piece]
+        if self.passing:
+            self.used = int(self.starts[len(self.places)])
+            self.passing = []
 
     def _pieces(self, text: str) -> list[str] | None:
         """``text`` cut before its spaces; None if it must be encoded whole."""
@@ -65,8 +72,7 @@ class PieceEncoder:
 
     def _located(self, texts: list[str]) -> list[np.ndarray | None]:
         """Places of each text's pieces in the cache."""
-        if len(self.places) > MAX_PIECES:
-            self.clear()
+        self._drop_passing()
         cut = [self._pieces(t) for t in texts]
         self._learn(list({p for pieces in cut if pieces for p in pieces} - self.places.keys()))
         find = self.places.__getitem__

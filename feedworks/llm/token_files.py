@@ -12,12 +12,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.pieces import encoder
+from feedworks.llm.pieces import encoder, runs
 
 END_ID = 1
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 ROUNDS = 6  # of pair replacement; a round's rules may use those of earlier rounds
 MIN_PAIRS = 24  # occurrences that make a rule worth its place
+SLOT_BITS = 20
 ENCODE_TEXTS = 500
 
 # One row per shard.  Byte columns hold little-endian unsigned 32-bit numbers,
@@ -39,11 +40,20 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The token ids that ``symbols`` stand for."""
+        spelled = self._expand_by_level(np.arange(self.first, self.first + len(self.left)))
+        rule, lengths = symbols >= self.first, self.lengths(symbols)
+        starts = np.arange(len(spelled), len(spelled) + len(symbols))
+        starts[rule] = (np.cumsum(self.expansion) - self.expansion)[symbols[rule] - self.first]
+        return runs(np.concatenate([spelled, symbols]), starts, lengths)
+
+    def _expand_by_level(self, symbols: np.ndarray) -> np.ndarray:
+        """Put the two sides of its rule for each symbol, until only tokens are left."""
         while len(symbols) and symbols.max() >= self.first:
             rule = symbols >= self.first
             at = np.cumsum(1 + rule) - 1 - rule
             out = np.empty(len(symbols) + int(rule.sum()), np.int64)
-            out[at] = np.where(rule, self.left[np.where(rule, symbols - self.first, 0)], symbols)
+            out[at] = symbols
+            out[at[rule]] = self.left[symbols[rule] - self.first]
             out[at[rule] + 1] = self.right[symbols[rule] - self.first]
             symbols = out
         return symbols
@@ -71,27 +81,30 @@ def compress(tokens: np.ndarray, docs: np.ndarray) -> tuple[Grammar, np.ndarray,
     for _ in range(ROUNDS):
         if len(symbols) < MIN_PAIRS:
             break
-        inside = docs[:-1] == docs[1:]
         pairs = symbols[:-1] * next_rule + symbols[1:]
-        # Count hashed pairs first: only those in a full slot can be frequent.
-        slot = (pairs * 0x9E3779B1) & 0x3FFFFF
-        likely = np.flatnonzero(inside & (np.bincount(slot, minlength=1 << 22)[slot] >= MIN_PAIRS))
-        found, which, count = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        frequent = count >= MIN_PAIRS
-        if not frequent.any():
+        pairs[docs[:-1] != docs[1:]] = -1
+        # Count in hashed slots: a slot serves the last pair put there; another
+        # pair that falls into it waits for the next round, when hashes differ.
+        slot = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        served = np.full(1 << SLOT_BITS, -1)
+        served[slot] = pairs
+        own = np.flatnonzero((served[slot] == pairs) & (pairs >= 0))
+        slot = slot[own]
+        frequent = np.bincount(slot, minlength=len(served)) >= MIN_PAIRS
+        at, slot = own[frequent[slot]], slot[frequent[slot]]
+        if not len(at):
             break
-        at = likely[frequent[which]]
         # In a run of overlapping pairs, take every other one.
         opens = np.concatenate([[True], np.diff(at) > 1])
         order = np.arange(len(at))
         taken = (order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0
         at = at[taken]
         number = np.cumsum(frequent) - 1
-        left, right = np.divmod(found[frequent], next_rule)
+        left, right = np.divmod(served[frequent], next_rule)
         expansions.append(grammar.lengths(left) + grammar.lengths(right))
         lefts.append(left)
         rights.append(right)
-        symbols[at] = next_rule + number[which[frequent[which]][taken]]
+        symbols[at] = next_rule + number[slot[taken]]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, docs = symbols[keep], docs[keep]

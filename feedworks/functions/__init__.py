@@ -1,47 +1 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from feedworks.functions.json import (
-    DECIMAL_TEXT,
-    as_map,
-    finite,
-    has_repeated_field,
-    is_json_object,
-    json_type,
-    numeric_value,
-    object_keys,
-    parse_fields,
-    set_fields,
-    variant_integer,
-    variant_string,
-    variant_type,
-    whole_part,
-)
-from feedworks.functions.text import (
-    bytes_to_long,
-    format_utc,
-    long_to_bytes,
-    mask_ascii_digits,
-    space_tokens,
-)
-
-__all__ = [
-    "DECIMAL_TEXT",
-    "as_map",
-    "bytes_to_long",
-    "finite",
-    "format_utc",
-    "has_repeated_field",
-    "is_json_object",
-    "json_type",
-    "long_to_bytes",
-    "mask_ascii_digits",
-    "numeric_value",
-    "object_keys",
-    "parse_fields",
-    "set_fields",
-    "space_tokens",
-    "variant_integer",
-    "variant_string",
-    "variant_type",
-    "whole_part",
-]

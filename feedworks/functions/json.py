@@ -4,7 +4,7 @@ Rules implemented here:
 
 * A value is a *JSON object* when it parses as exactly one object, with
   white space around it allowed, strings in double or single quotes, and no
-  field name given twice.  Null, empty text, unquoted names, arrays, scalars,
+  field name given twice, nested objects included.  Null, empty text, unquoted names, arrays, scalars,
   truncated text and non-JSON text are not objects.
 * Typed field access keeps the JSON type: ``"1500"`` (a string) and ``1500``
   (a number) are told apart, which a plain ``from_json`` into a numeric
@@ -25,9 +25,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# White space JSON allows around a value.
-_JSON_SPACE = " \t\n\r"
-
 # A decimal number in text, optionally signed, with optional surrounding white
 # space.  Group 1 is the number itself.
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
@@ -54,16 +51,25 @@ def is_json_object(value: str | Column, keys: Column | None = None) -> Column:
     # runs once per row even where Catalyst inlines this test into a filter
     # (filters get no common-subexpression elimination).
     distinct = F.transform(F.array(k), lambda ks: F.size(ks) == F.size(F.array_distinct(ks)))[0]
-    return F.coalesce(distinct & ends_object(v), F.lit(False))
+    return F.coalesce(distinct & stands_alone(v) & parses_fully(v), F.lit(False))
+
+
+def stands_alone(value: str | Column) -> Column:
+    """True when the text is one JSON value, with nothing before or after it.
+
+    The key scan stops at the end of the first object; this rejects text that
+    was cut off or goes on, such as a second object or a stray brace.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(value), F.lit("]"))) == 1, F.lit(False))
 
 
-def ends_object(value: str | Column) -> Column:
-    """True when the text's last non-space character closes an object.
+def parses_fully(value: str | Column) -> Column:
+    """True when every field can be read, as the rewrites of a payload need.
 
-    The key scan stops at the end of the first object, so this rejects text
-    that was cut off or carries more after it, such as a wrapping ``]``.
+    Rejects raw control characters in strings and names repeated in nested
+    objects, which the key scan does not look at.
     """
-    return F.endswith(F.rtrim(_col(value), F.lit(_JSON_SPACE)), F.lit("}"))
+    return as_map(value).isNotNull()
 
 
 def has_repeated_field(keys: Column) -> Column:

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import (
-    ends_object,
+    as_map,
     finite,
     has_repeated_field,
     is_json_object,
     numeric_value,
     object_keys,
-    parse_fields,
+    stands_alone,
     variant_integer,
     variant_string,
     variant_type,
@@ -31,13 +31,14 @@ from feedworks.functions.json import (
 REASON = "reason"
 
 
-def _object_reason(value: Column, keys: Column) -> Column:
+def _object_reason(value: Column, keys: Column, parsed: Column) -> Column:
     """Reason why a payload is not a usable JSON object, else null."""
     return (
         F.when(value.isNull(), "null value")
         .when(F.trim(value) == "", "empty value")
-        .when(keys.isNull() | ~ends_object(value), "not a JSON object")
+        .when(keys.isNull() | ~stands_alone(value), "not a JSON object")
         .when(has_repeated_field(keys), "repeated field name")
+        .when(parsed.isNull(), "not a JSON object")
     )
 
 
@@ -53,7 +54,7 @@ def _required_number(field: Column, t: Column, number: Column, name: str) -> Col
     )
 
 
-def _evaluated_once(df: DataFrame, computed: list[str]) -> DataFrame:
+def evaluated_once(df: DataFrame, computed: list[str]) -> DataFrame:
     """Pin the ``computed`` columns so later filters read them instead of re-deriving them.
 
     Catalyst pushes a filter such as ``reason IS NULL`` below the projection
@@ -77,7 +78,7 @@ def _typed(feed: DataFrame, variant_fields: list[str]) -> DataFrame:
     per row, not once per rule that reads them.
     """
     staged = feed.withColumns(
-        {"_keys": object_keys("value"), "_p": parse_fields("value", variant_fields=variant_fields)}
+        {"_keys": object_keys("value"), "_p": as_map("value")}
     )
     return staged.withColumns({f"_t_{n}": variant_type(F.col("_p")[n]) for n in variant_fields})
 
@@ -96,13 +97,13 @@ def check_transactions(feed: DataFrame) -> DataFrame:
     t = {n: F.col(f"_t_{n}") for n in fields}
     staged = staged.withColumn("_amount", numeric_value(p["amount"], t["amount"]))
     reason = F.coalesce(
-        _object_reason(F.col("value"), F.col("_keys")),
+        _object_reason(F.col("value"), F.col("_keys"), p),
         _required_string(p["customerId"], t["customerId"], "customerId"),
         _required_string(p["channel"], t["channel"], "channel"),
         _required_string(p["city"], t["city"], "city"),
         _required_number(p["amount"], t["amount"], F.col("_amount"), "amount"),
     )
-    return _evaluated_once(staged.select(
+    return evaluated_once(staged.select(
         "seq",
         "topic_partition",
         "ts",
@@ -174,7 +175,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
     t = {n: F.col(f"_t_{n}") for n in fields}
     staged = staged.withColumn("_price", numeric_value(p["price"], t["price"]))
     reason = F.coalesce(
-        _object_reason(F.col("value"), F.col("_keys")),
+        _object_reason(F.col("value"), F.col("_keys"), p),
         _required_string(p["city"], t["city"], "city"),
         _required_number(p["price"], t["price"], F.col("_price"), "price"),
     )
@@ -183,7 +184,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
         variant_integer(p["customerId"], t["customerId"]),
         F.when(cust_text.rlike(r"^[0-9]+$"), cust_text.try_cast("bigint")),
     )
-    return _evaluated_once(staged.select(
+    return evaluated_once(staged.select(
         "seq",
         "topic_partition",
         "ts",
@@ -218,4 +219,4 @@ def object_rows(feed: DataFrame) -> DataFrame:
 def non_object_rows(feed: DataFrame) -> DataFrame:
     """Feed rows whose value is not a JSON object, with a reason."""
     keys = object_keys("value")
-    return feed.withColumn(REASON, _object_reason(F.col("value"), keys)).filter(F.col(REASON).isNotNull())
+    return feed.withColumn(REASON, _object_reason(F.col("value"), keys, as_map("value"))).filter(F.col(REASON).isNotNull())

@@ -9,7 +9,7 @@ batch replays over Parquet and as Structured Streaming queries.
 Packages:
 
 * ``feedworks.sources``   -- the envelope schema, feed readers (batch and
-  stream), message-topic connectors and a synthetic transaction feed.
+  stream) and message-topic connectors.
 * ``feedworks.functions`` -- column expressions: JSON checks, typed fields,
   payload rewrites, masking, tokenising, byte encodings, time formatting.
 * ``feedworks.operators`` -- DataFrame -> DataFrame building blocks: decoding,

@@ -29,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.operators.decode import evaluated_once
+
 # Rows of the order column per block: small enough that one block of one key
 # sorts quickly in a task, large enough that the block table (keys x blocks)
 # stays a small fraction of the input.
@@ -92,9 +94,11 @@ def running(
         rows = rows.filter(F.col(k).isNotNull())
     part = [*keys, blk]
     # One shuffle by (key, block) feeds both the block totals and the
-    # in-block window: both branches read the same exchange, which Spark
-    # reuses, so the input (often a JSON decode) is computed once.
+    # in-block window.  Pinning its columns keeps Spark from pruning each
+    # branch in its own way, so both reuse the same exchange and the input
+    # (often a JSON decode) is read and computed once.
     staged = rows.withColumn(blk, F.expr(f"{order} div {int(block_rows)}")).repartition(*part)
+    staged = evaluated_once(staged, staged.columns)
 
     # Totals of each block, then the totals of all earlier blocks of the key.
     per_block = staged.groupBy(*part).agg(

@@ -148,7 +148,7 @@ def classify_edits(edits: DataFrame) -> DataFrame:
     Copies are identical, so each row is labelled where it is read and only
     ``(seq, label)`` -- not the payload -- is shuffled to drop the copies.
     """
-    return edits.select("seq", edit_label(F.col("value")).alias("label")).dropDuplicates(["seq"])
+    return edits.select("seq", edit_label(F.col("value")).alias("label")).distinct()
 
 
 # ----------------------------------------------------------------------- lines

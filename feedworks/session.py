@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
 
 # Keyed streaming state (running totals, word counts, de-duplication) never
 # expires, so it lives in RocksDB on local disk instead of executor heap.
+STATE_PARTITIONS = 16
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -74,14 +75,14 @@ def streaming_conf(spark: SparkSession, state_partitions: int | None = None) ->
     state partitions in the checkpoint, so these settings shape the query for
     its whole life without changing the caller's session:
 
-    * state partitions default to the cluster's cores (not the session's
-      batch shuffle setting, which may be far larger or smaller), since every
-      micro-batch opens one state store per partition;
+    * state partitions are :data:`STATE_PARTITIONS` unless given: every
+      micro-batch opens one state store per partition, and the checkpoint keeps
+      the number for good, so a large deployment sets its own;
     * keyed state (running totals, counts, de-duplication) never expires, so
       it lives in RocksDB on local disk rather than on the executor heap,
       unless the session already chose a provider.
     """
-    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or STATE_PARTITIONS)}
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     previous = {k: spark.conf.get(k, None) for k in wanted}

@@ -28,6 +28,9 @@ ENVELOPE = T.StructType(
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# Files that one micro-batch takes at most (a single larger file is taken whole).
+BATCH_BYTES = 4 * 2**30
+
 # The five raw feeds a deployment lands.
 FEEDS = ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")
 
@@ -37,28 +40,16 @@ def feed_path(data_dir: str, feed: str) -> str:
     return os.path.join(data_dir, f"{feed}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, feed: str, partitions: int | None = None) -> DataFrame:
     """Batch read of one feed with the envelope schema enforced.
 
     Only the envelope columns are selected, so Catalyst prunes anything else
     in the files and pushes filters on ``seq``/``ts`` into the Parquet scan.
-
-    Parsing payloads is CPU-bound, and a Parquet row group cannot be split
-    between tasks.  With ``spread``, an export that yields fewer scan
-    partitions than the cluster has cores (a small file written as one row
-    group) is redistributed round-robin so every core parses; a large export
-    already has enough partitions and is left as it is.
+    The scan's splits set the parallelism; ``partitions`` redistributes the
+    records first, for an export of few row groups with costly payloads.
     """
     df = spark.read.schema(ENVELOPE).parquet(feed_path(data_dir, feed)).select(*ENVELOPE_COLUMNS)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            parts = df.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect)
-            return df
-        if parts < cores:
-            df = df.repartition(cores)
-    return df
+    return df if partitions is None else df.repartition(partitions)
 
 
 def read_feed_stream(
@@ -66,7 +57,7 @@ def read_feed_stream(
     source_dir: str,
     feed: str | None = None,
     max_files_per_trigger: int | None = None,
-    spread: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of a feed from its earliest record.
 
@@ -80,13 +71,9 @@ def read_feed_stream(
 
     The file source remembers which files each micro-batch consumed in the
     query's checkpoint; a restart resumes after the last committed file and
-    never re-reads it.  ``max_files_per_trigger`` bounds the size of each
-    micro-batch.
-
-    With ``spread``, each micro-batch is redistributed round-robin over the
-    cluster's cores before any payload is parsed: a micro-batch has only as
-    many partitions as files (or topic partitions), usually far fewer than
-    there are cores, and parsing JSON is the expensive step.
+    never re-reads it.  A micro-batch takes files up to :data:`BATCH_BYTES`, or
+    ``max_files_per_trigger`` files where that is given; the rest follows in
+    the next ones.  ``partitions`` redistributes each micro-batch's records.
     """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if feed is not None and "{feed}" in source_dir:
@@ -95,7 +82,7 @@ def read_feed_stream(
         reader = reader.option("pathGlobFilter", f"{feed}{{.parquet,-*.parquet}}")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     stream = reader.load(source_dir).select(*ENVELOPE_COLUMNS)
-    if spread:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return stream if partitions is None else stream.repartition(partitions)

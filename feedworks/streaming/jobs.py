@@ -83,7 +83,7 @@ def start_landing(
     queries = []
     for feed in feeds:
         # A pure copy: no payload is parsed, so the micro-batch is not spread.
-        stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger, spread=False)
+        stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger)
         queries.append(start_appends(stream, _out(out_root, feed), _ckpt(out_root, feed), trigger))
     return queries
 
@@ -594,6 +594,16 @@ ENRICHED = T.StructType(
 _BEFORE_ALL = "0001-01-01 00:00:00"
 
 
+def newer_versions(customers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out versions that arrive later than a newer one already stored.
+
+    The state ignores them, so the orders of their micro-batch must as well.
+    """
+    held = stored.select("customer_key", F.struct("ts", "seq").alias("_held"))
+    newer = F.col("_held").isNull() | (F.struct("ts", "seq") > F.col("_held"))
+    return customers.join(held, "customer_key", "left").filter(newer).drop("_held")
+
+
 def enrich_batch(spark: SparkSession, batch: DataFrame, state_root: str, out_root: str, batch_id: int) -> None:
     """One micro-batch of the order enrichment job.
 
@@ -606,7 +616,7 @@ def enrich_batch(spark: SparkSession, batch: DataFrame, state_root: str, out_roo
     try:
         previous = _previous_state(spark, state_root, batch_id)
         carried = previous.withColumn("ts", F.lit(_BEFORE_ALL).cast("timestamp"))
-        customers = customer_versions(batch.filter(F.col("feed") == "customer_log"))
+        customers = newer_versions(customer_versions(batch.filter(F.col("feed") == "customer_log")), previous)
         orders = keyed_orders(batch.filter(F.col("feed") == "order_feed"))
         enriched = enrich_as_of_versions(orders, carried.unionByName(customers))
         write_batch(enriched, _out(out_root, "enriched"), batch_id)

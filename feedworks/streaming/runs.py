@@ -54,17 +54,15 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute counts per city from the live monitor (zero-second watermark)."""
+    """Five-minute counts per city from the live monitor, late records dropped."""
     out = run_folder(spark, "txn_windows_stream")
-    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("windowed",), exact_windows=False))
+    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("windowed",)))
     return jobs.read_windowed(spark, out)
 
 
 def order_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-minute counts per city on the live order stream (zero-second watermark)."""
-    out = run_folder(spark, "order_windows_stream")
-    finish(*jobs.start_order_windows(spark, data_dir, out))
-    return jobs.read_windowed(spark, out)
+    """Two-minute counts per city on the live order stream, late records dropped."""
+    return order_windows_on_time(spark, data_dir).select("city", "window_start", "count")
 
 
 def order_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,7 +246,7 @@ def test_decode_can_fail_on_bad_rows(spark, txn_dir):
     from feedworks.operators.decode import decode_transactions
     from feedworks.sources.feeds import read_feed
 
-    feed = read_feed(spark, txn_dir, "txn_feed", spread=False)
+    feed = read_feed(spark, txn_dir, "txn_feed")
     assert decode_transactions(feed).count() == 11
     with pytest.raises(PySparkException) as err:
         decode_transactions(feed, on_error="fail").count()

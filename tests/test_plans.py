@@ -71,3 +71,23 @@ def test_payload_is_parsed_once(spark, sf_dir):
 def test_point_in_time_join_shuffles_by_salt(spark, sf_dir):
     text = plan_text(orders.order_lookup_asof(spark, sf_dir))
     assert re.search(r"hashpartitioning\(customer_key#\d+, blk#\d+L?, salt#\d+", text)
+
+
+def final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    return plan_text(df)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [transactions.txn_city_history, transactions.txn_windows_on_time, transactions.txn_late_rows, orders.order_city_history],
+    ids=lambda f: f.__name__,
+)
+def test_running_aggregates_read_the_feed_once(spark, sf_dir, plan):
+    final = final_plan(plan(spark, sf_dir)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet", final)) == 1
+
+
+def test_readers_do_not_shuffle_before_parsing(spark, sf_dir):
+    assert "Exchange" not in plan_text(transactions.txn_decode(spark, sf_dir))

@@ -1,38 +1,11 @@
-"""Feed sources: the synthetic transaction feed and the topic envelope."""
+"""Feed sources: the topic envelope."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from feedworks.operators.decode import check_transactions
 from feedworks.sources.feeds import ENVELOPE_COLUMNS
 from feedworks.sources.kafka import to_envelope, to_records
-from feedworks.sources.synthetic import CHANNELS, CITIES, synthetic_transactions
-
-
-def test_synthetic_transactions_decode_cleanly(spark):
-    feed = synthetic_transactions(spark, 5000, seed=7)
-    assert feed.columns == ENVELOPE_COLUMNS
-    checked = check_transactions(feed)
-    stats = checked.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("reason").alias("rejected"),
-        F.min("amount").alias("lo"),
-        F.max("amount").alias("hi"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.collect_set("channel").alias("channels"),
-        F.collect_set("city").alias("cities"),
-    ).first()
-    assert stats["n"] == 5000 and stats["rejected"] == 0
-    assert 100 <= stats["lo"] and stats["hi"] <= 9999
-    assert stats["customers"] <= 500
-    assert set(stats["channels"]) <= set(CHANNELS) and set(stats["cities"]) <= set(CITIES)
-    keys = checked.filter(F.col("key") != F.col("customer_id")).count()
-    assert keys == 0
-    again = synthetic_transactions(spark, 5000, seed=7)
-    assert again.exceptAll(feed).count() == 0
 
 
 def test_topic_records_map_to_envelope(spark):

@@ -14,6 +14,7 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from feedworks.plans import customers, edits, orders, transactions, words
 from feedworks.streaming import jobs
@@ -111,7 +112,7 @@ def test_monitor_restart_and_replay(spark, sf_dir, scratch):
     from feedworks.sources.feeds import read_feed
 
     before = jobs.read_monitor_outputs(spark, out).count()
-    replay = check_transactions(read_feed(spark, staged, "txn_feed-000", spread=False))
+    replay = check_transactions(read_feed(spark, staged, "txn_feed-000"))
     jobs.write_monitor_batch(replay, out, 0)
     jobs.write_monitor_batch(replay, out, 0)
     assert jobs.read_monitor_outputs(spark, out).count() == before
@@ -182,7 +183,7 @@ def test_customer_table_merge_restart(spark, sf_dir, scratch):
     from feedworks.sources.feeds import read_feed
 
     last = spark.read.parquet(os.path.join(out, "customers")).agg({"batch_id": "max"}).first()[0]
-    replay = read_feed(spark, staged, "customer_log-003", spread=False)
+    replay = read_feed(spark, staged, "customer_log-003")
     jobs.merge_customer_batch(spark, replay, out, last)
     assert as_set(jobs.read_customer_table(spark, out), cols) == expect
 
@@ -309,11 +310,35 @@ def test_watermark_windows_never_exceed_full_counts(spark, sf_dir, scratch):
     got = {(r["city"], r["window_start"]): r["count"] for r in jobs.read_windowed(spark, out).collect()}
     full = {(r["city"], r["window_start"]): r["count"] for r in orders.order_windows(spark, sf_dir).collect()}
     assert got and set(got) <= set(full) and all(got[k] <= full[k] for k in got)
-    # Every record is either counted or was behind the watermark; in one batch none is.
+
+
+def test_live_windows_drop_late_records(spark, sf_dir):
     from feedworks.streaming import runs
 
-    single = {(r["city"], r["window_start"]): r["count"] for r in runs.order_windows_stream(spark, sf_dir).collect()}
-    assert single == full
+    counts = lambda df: {(r["city"], r["window_start"]): r["count"] for r in df.collect()}
+    assert counts(runs.order_windows_stream(spark, sf_dir)) == counts(orders.order_windows_on_time(spark, sf_dir))
+    live = counts(runs.txn_windows_stream(spark, sf_dir))
+    assert live == counts(transactions.txn_windows_on_time(spark, sf_dir))
+    assert sum(live.values()) < sum(counts(transactions.txn_windows(spark, sf_dir)).values())
+
+
+def test_late_customer_record_never_wins(spark, scratch):
+    """A record older than the stored one changes neither this batch's orders nor the next one's."""
+    from datetime import datetime
+
+    from feedworks.sources.feeds import ENVELOPE
+
+    at = lambda minute: datetime(2025, 3, 4, 12, minute)
+    order = lambda seq, minute: (seq, 0, at(minute), None, '{"orderId": "o", "customerId": 7}', "order_feed")
+    batches = [
+        [(1, 0, at(10), "7", '{"name": "B"}', "customer_log")],
+        [(2, 0, at(5), "7", '{"name": "A"}', "customer_log"), order(3, 20)],
+        [order(4, 30)],
+    ]
+    schema = T.StructType([*ENVELOPE.fields, T.StructField("feed", T.StringType())])
+    for n, rows in enumerate(batches):
+        jobs.enrich_batch(spark, spark.createDataFrame(rows, schema), f"{scratch}/state", f"{scratch}/out", n)
+    assert {(r.seq, r.name) for r in jobs.read_enriched(spark, f"{scratch}/out").collect()} == {(3, "B"), (4, "B")}
 
 
 @pytest.mark.parametrize("exact", [True, False])
@@ -333,7 +358,7 @@ def test_folder_per_feed_layout(spark, sf_dir, scratch):
     from feedworks.sources.feeds import read_feed
 
     landing = os.path.join(scratch, "landing", "{feed}")
-    lines = read_feed(spark, sf_dir, "line_feed", spread=False)
+    lines = read_feed(spark, sf_dir, "line_feed")
     out = os.path.join(scratch, "out")
     for lo, hi in ((0, 400), (400, 10**12)):
         lines.filter((lines.seq >= lo) & (lines.seq < hi)).write.mode("append").parquet(landing.format(feed="line_feed"))

@@ -20,6 +20,7 @@ ROUNDS = 6  # of pair replacement; a round's rules may use those of earlier roun
 MIN_PAIRS = 24  # occurrences that make a rule worth its place
 SLOT_BITS = 20
 ENCODE_TEXTS = 500
+BATCH_BYTES = 4 * 2**20  # of texts sent to a Python worker at once
 
 # One row per shard.  Byte columns hold little-endian unsigned 32-bit numbers,
 # ``symbols`` as four planes (all lowest bytes first), which compress better.
@@ -176,7 +177,13 @@ def write_token_files(
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    conf, limit = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = conf.get(limit)
+    conf.set(limit, BATCH_BYTES)  # a worker holds a batch beside its shard and cache
+    try:
+        ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(limit, usual)
 
 
 def document_tokens(shard: dict, nth: int) -> np.ndarray:

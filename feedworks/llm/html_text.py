@@ -99,8 +99,8 @@ def main_text(html: str | None) -> str:
     Text length and punctuation are summed per root-to-leaf tag path and put in
     proportion to the path's nodes; both ratios are smoothed with those of the
     path's container, multiplied, and paths below a share of the page's best
-    are dropped.  Where a page marks its article, only blocks inside count and
-    all of them share its score, so short paragraphs and headings stay.
+    are dropped.  Where a page marks its article, the ratios are not used: all
+    blocks inside are taken, so short paragraphs and headings stay.
     """
     parser = _Blocks()
     parser.feed(html or "")

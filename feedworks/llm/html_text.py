@@ -24,6 +24,7 @@ SKIPPED_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
+WHOLE_PAGE = re.compile(r"(?:/html[^/]*)?(?:/body[^/]*)?")
 # Words in a class, id or role that mark menus, notices, adverts and comments.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
@@ -35,12 +36,16 @@ KEPT_SHARE = 0.25  # of the page's best path score
 
 
 class _Blocks(HTMLParser):
-    """Text blocks in page order, each with its tag path and container path."""
+    """Text blocks in page order, each with its tag path and region.
+
+    A block's region is the path of the innermost ``article`` or ``main`` around
+    it, or else of the element that contains it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, skipped, inside the article
-        self.blocks: list[tuple[str, str, bool, str]] = []
+        self.open: list[tuple[str, str, bool, str]] = []  # tag, path, skipped, path of the article around it
+        self.blocks: list[tuple[str, str, str]] = []
         self.parts: list[str] = []
 
     def end_block(self) -> None:
@@ -48,8 +53,8 @@ class _Blocks(HTMLParser):
         self.parts = []
         if text:
             at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCK_TAGS), -1)
-            _, path, _, inside = self.open[at] if at >= 0 else ("", "", False, False)
-            self.blocks.append((path, path.rpartition("/")[0], inside, text))
+            _, path, _, article = self.open[at] if at >= 0 else ("", "", False, "")
+            self.blocks.append((path, article or path.rpartition("/")[0], text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -59,15 +64,17 @@ class _Blocks(HTMLParser):
             self.close_implied(tag)
         if tag in VOID_TAGS:
             return
-        _, path, skipped, inside = self.open[-1] if self.open else ("", "", False, False)
+        _, path, skipped, article = self.open[-1] if self.open else ("", "", False, "")
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        page_header = tag == "header" and not inside
-        if not skipped and (tag in SKIPPED_TAGS or page_header or (names and SKIPPED_NAMES.search(names))):
+        page_header = tag == "header" and not article
+        # An article inside another one is a reader's comment on it.
+        comment = tag == "article" and any(opened[0] == "article" for opened in self.open)
+        if not skipped and (tag in SKIPPED_TAGS or page_header or comment or (names and SKIPPED_NAMES.search(names))):
             self.end_block()
             skipped = tag not in ("html", "body")
         if tag in BLOCK_TAGS:
-            path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        self.open.append((tag, path, skipped, inside or tag in CONTENT_TAGS))
+            path = f"{path}/{tag}.{names.replace('/', '_')}" if names else f"{path}/{tag}"
+        self.open.append((tag, path, skipped, path if tag in CONTENT_TAGS else article))
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; list items, rows and cells end their like."""
@@ -97,34 +104,35 @@ def main_text(html: str | None) -> str:
     """The article text of one page, blocks joined by two newlines.
 
     Text length and punctuation are summed per root-to-leaf tag path and put in
-    proportion to the path's nodes; both ratios are smoothed with those of the
-    path's container, multiplied, and paths below a share of the page's best
-    are dropped.  Where a page marks its article, the ratios are not used: all
-    blocks inside are taken, so short paragraphs and headings stay.
+    proportion to the path's nodes.  Both ratios are smoothed with those of the
+    path's region and multiplied; paths that reach a share of the page's best
+    mark their regions as content.  All blocks of these regions are taken, so
+    headings and short paragraphs beside the long ones stay.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    if any(inside for _, _, inside, _ in blocks):
-        return "\n\n".join(text for _, _, inside, text in blocks if inside)
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, container, _, text in blocks:
-        marks = len(PUNCTUATION.findall(text))
-        for key in (path, f"{container}/*"):
-            total = sums[key]
+    by_path: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+    by_region: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for path, region, text in blocks:
+        for total in (by_path[path, region], by_region[region]):
             total[0] += len(text)
-            total[1] += marks
+            total[1] += len(PUNCTUATION.findall(text))
             total[2] += 1
 
-    def score(path: str, container: str) -> float:
-        (a, b, n), (c, d, m) = sums[path], sums[f"{container}/*"]
-        return math.log1p((a / n + c / m) / 2) * math.log1p((b / n + d / m) / 2 + 0.1)
+    def score(path: str, region: str) -> float:
+        (length, marks, nodes), (near_length, near_marks, near) = by_path[path, region], by_region[region]
+        smoothed_marks = (marks / nodes + near_marks / near) / 2
+        return math.log1p((length / nodes + near_length / near) / 2) * math.log1p(smoothed_marks + 0.1)
 
-    scores = {path: score(path, container) for path, container, _, _ in blocks}
+    scores = {key: score(*key) for key in by_path}
     least = KEPT_SHARE * max(scores.values(), default=0)
-    return "\n\n".join(text for path, _, _, text in blocks if scores[path] >= least)
+    content = {region for (_, region), reached in scores.items() if reached >= least}
+    # What lies deeper in a content region belongs to it, unless that is the whole page.
+    around = tuple(f"{region}/" for region in content if not WHOLE_PAGE.fullmatch(region))
+    return "\n\n".join(text for _, region, text in blocks if region in content or region.startswith(around))
 
 
 def page_texts(pages: DataFrame, html: Column | str = "html", text_col: str = "text") -> DataFrame:

@@ -53,6 +53,13 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_monitor_outputs(spark, out)
 
 
+def txn_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the live transaction monitor."""
+    out = run_folder(spark, "txn_rejects_stream")
+    finish(*jobs.start_transaction_monitor(spark, data_dir, out, parts=("outputs",)))
+    return jobs.read_monitor_rejects(spark, out)
+
+
 def txn_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts per city from the live monitor, late records dropped."""
     out = run_folder(spark, "txn_windows_stream")

@@ -216,7 +216,11 @@ def object_rows(feed: DataFrame) -> DataFrame:
     return feed.filter(is_json_object("value"))
 
 
+def check_objects(feed: DataFrame) -> DataFrame:
+    """Feed rows with a ``reason`` where the value is not a JSON object, else null."""
+    return feed.withColumn(REASON, _object_reason(F.col("value"), object_keys("value"), as_map("value")))
+
+
 def non_object_rows(feed: DataFrame) -> DataFrame:
     """Feed rows whose value is not a JSON object, with a reason."""
-    keys = object_keys("value")
-    return feed.withColumn(REASON, _object_reason(F.col("value"), keys, as_map("value"))).filter(F.col(REASON).isNotNull())
+    return check_objects(feed).filter(F.col(REASON).isNotNull())

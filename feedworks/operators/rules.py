@@ -122,15 +122,20 @@ def rekey_by_channel(txns: DataFrame) -> DataFrame:
 ORDER_HIGH_PRICE = 1000
 
 
-def order_routes(orders: DataFrame, threshold: int = ORDER_HIGH_PRICE) -> DataFrame:
-    """Route each order object by its price truncated toward zero.
+def order_route(value: Column, threshold: int = ORDER_HIGH_PRICE) -> Column:
+    """The route of an order object, by its price truncated toward zero.
 
     The routing price is the ``price`` field when a number or a decimal
     string, truncated to a 64-bit whole number; absent, null, boolean and
     non-numeric prices count as 0.  'high' when it exceeds ``threshold``.
     """
-    price = F.coalesce(whole_part(parse_fields("value", variant_fields=["price"])["price"]), F.lit(0).cast("bigint"))
-    return orders.select("seq", F.when(price > threshold, "high").otherwise("low").alias("route"), "key", "value")
+    price = F.coalesce(whole_part(parse_fields(value, variant_fields=["price"])["price"]), F.lit(0).cast("bigint"))
+    return F.when(price > threshold, "high").otherwise("low")
+
+
+def order_routes(orders: DataFrame, threshold: int = ORDER_HIGH_PRICE) -> DataFrame:
+    """Every order object with its :func:`order_route`; key and value pass through."""
+    return orders.select("seq", order_route(F.col("value"), threshold).alias("route"), "key", "value")
 
 
 # ----------------------------------------------------------------------- edits
@@ -143,12 +148,12 @@ def edit_label(value: Column) -> Column:
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:
-    """One label per distinct ``seq``; rows repeated under one seq are copies.
+    """One label per distinct record; rows repeated under one seq of a partition are copies.
 
     Copies are identical, so each row is labelled where it is read and only
-    ``(seq, label)`` -- not the payload -- is shuffled to drop the copies.
+    its identity and label -- not the payload -- is shuffled to drop the copies.
     """
-    return edits.select("seq", edit_label(F.col("value")).alias("label")).distinct()
+    return edits.select("topic_partition", "seq", edit_label(F.col("value")).alias("label")).distinct()
 
 
 # ----------------------------------------------------------------------- lines

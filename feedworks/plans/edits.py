@@ -14,7 +14,7 @@ FEED = "edit_feed"
 
 def edit_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label (bot, not bot, error) per distinct seq."""
-    return rules.classify_edits(read_feed(spark, data_dir, FEED))
+    return rules.classify_edits(read_feed(spark, data_dir, FEED)).select("seq", "label")
 
 
 def edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ drifting schema fails loudly instead of silently changing types.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,14 +55,16 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str, partitions: int | N
 
 def read_feed_stream(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | Mapping[str, DataFrame],
     feed: str | None = None,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of a feed from its earliest record.
 
-    Two layouts are understood:
+    ``source_dir`` may be a mapping of feed names to streams with the envelope
+    columns, such as topics (:mod:`feedworks.sources.kafka`); their own settings
+    then bound the micro-batches.  Two layouts of folders are understood:
 
     * ``source_dir`` containing ``{feed}`` (e.g. ``/landing/{feed}``): one
       folder per feed, into which an exporter appends Parquet files of any
@@ -75,6 +78,9 @@ def read_feed_stream(
     ``max_files_per_trigger`` files where that is given; the rest follows in
     the next ones.  ``partitions`` redistributes each micro-batch's records.
     """
+    if isinstance(source_dir, Mapping):
+        stream = source_dir[feed].select(*ENVELOPE_COLUMNS)
+        return stream if partitions is None else stream.repartition(partitions)
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if feed is not None and "{feed}" in source_dir:
         source_dir = source_dir.format(feed=feed)

@@ -2,17 +2,26 @@
 
 These use Spark's Kafka source and sink (the ``spark-sql-kafka`` package must
 be on the classpath).  A topic read becomes the same envelope the Parquet
-exports carry, so every job runs on it unchanged.
+exports carry; the live jobs take such streams in place of a folder, as
+``{"order_feed": to_envelope(read_topic_stream(...))}``.
+
+Offsets repeat across partitions: a record is known by (``topic_partition``,
+``seq``).  Jobs that order a whole feed by ``seq``, such as windows on a shared
+clock, need a topic of one partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.sources.feeds import ENVELOPE_COLUMNS
 
+# The columns of a topic's records that jobs use.
+RECORD = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
 
 def read_topic_stream(
     spark: SparkSession,
@@ -21,8 +30,7 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A topic as a feed stream: offset as ``seq``, partition, record timestamp,
-    key and value as text."""
+    """The records of a topic as Kafka delivers them; :func:`to_envelope` makes them a feed."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -31,11 +39,11 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return to_envelope(reader.load())
+    return reader.load()
 
 
 def to_envelope(records: DataFrame) -> DataFrame:
-    """Kafka records (key and value as bytes) in the feed envelope."""
+    """Topic records (:data:`RECORD`) in the feed envelope."""
     return records.select(
         F.col("offset").alias("seq"),
         F.col("partition").alias("topic_partition"),
@@ -45,31 +53,29 @@ def to_envelope(records: DataFrame) -> DataFrame:
     ).select(*ENVELOPE_COLUMNS)
 
 
-def to_records(rows: DataFrame, key: str = "out_key", value: str = "value") -> DataFrame:
-    """Keyed output rows as Kafka records (``key`` may be null)."""
-    return rows.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"))
+def delivered_once(records: DataFrame) -> DataFrame:
+    """A stream in the envelope without records delivered again.
 
+    The identities of all records seen stay in the query's checkpointed state.
+    """
+    return records.dropDuplicates(["topic_partition", "seq"])
 
-def write_records(rows: DataFrame, bootstrap_servers: str, topic: str, key: str = "out_key", value: str = "value") -> None:
-    """Write one batch of keyed rows to a topic (e.g. from ``foreachBatch``)."""
-    (
-        to_records(rows, key, value)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
 
+def to_records(rows: DataFrame, *passed: str, key: str = "out_key", value: str = "value") -> DataFrame:
+    """Keyed output rows as records in bytes (``key`` may be null), after the ``passed`` columns."""
+    return rows.select(*passed, F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"))
 
-def start_topic_sink(
-    rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, key: str = "out_key", value: str = "value"
-) -> StreamingQuery:
-    """Append a stream of keyed rows to a topic."""
-    return (
-        to_records(rows, key, value)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+
+def topic_publisher(bootstrap_servers: str) -> Callable[[DataFrame, int], None]:
+    """Publish micro-batches of records, each to the topic that its ``topic`` column names.
+
+    For the ``publish`` argument of :mod:`feedworks.streaming.topics`.  A topic
+    can't take records back, so a batch that is repeated after a failure
+    publishes its records again.
+    """
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        sent = records.select("topic", "key", "value").write.format("kafka")
+        sent.option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+    return publish

@@ -1,7 +1,8 @@
 """The live jobs, as Structured Streaming queries over the raw feeds.
 
 Each ``start_*`` function wires one job: it reads its feed(s) from a folder
-of Parquet exports as a stream from the earliest record, runs the same
+of Parquet exports, or from given streams such as topics (see
+:func:`feedworks.sources.feeds.read_feed_stream`), from the earliest record, runs the same
 operators as the batch plans, writes replay-safe outputs under ``out_root``
 and keeps one checkpoint per query under ``out_root/_checkpoints``.  It
 returns the started queries; :func:`feedworks.streaming.sinks.finish` waits
@@ -16,6 +17,7 @@ folders, overwriting its partial output.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,11 +215,12 @@ def monitor_values(valid: DataFrame) -> DataFrame:
     """
     tier = rules.amount_tier(F.col("amount"))
     flagged = rules.is_high_risk(F.col("amount"), F.col("channel"))
-    staged = valid.select("seq", "key", "channel", "amount", "customer_id", "value", as_map("value").alias("_m"))
+    staged = valid.select("seq", "topic_partition", "key", "channel", "amount", "customer_id", "value", as_map("value").alias("_m"))
     band = rules.risk_level(F.col("amount"))
     masked = mask_ascii_digits("customer_id")
     computed = staged.select(
         "seq",
+        "topic_partition",
         "key",
         "channel",
         "value",
@@ -233,8 +236,8 @@ def monitor_values(valid: DataFrame) -> DataFrame:
     return computed
 
 
-def keyed_records(computed: DataFrame) -> DataFrame:
-    """The five keyed outputs of :func:`monitor_values` as ``topic, seq, out_key, value``."""
+def keyed_records(computed: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFrame:
+    """The five keyed outputs of :func:`monitor_values` as ``topic``, ``identity``, ``out_key, value``."""
 
     def target(topic: str, hit, out_key: str, value: str):
         return F.struct(
@@ -248,8 +251,8 @@ def keyed_records(computed: DataFrame) -> DataFrame:
         target(TOPIC_ENRICHED, F.lit(True), "key", "enriched"),
         target(TOPIC_BY_CHANNEL, F.lit(True), "channel", "value"),
     )
-    return computed.select("seq", F.explode(F.filter(targets, lambda t: t["hit"])).alias("t")).select(
-        "t.topic", "seq", "t.out_key", "t.value"
+    return computed.select(*identity, F.explode(F.filter(targets, lambda t: t["hit"])).alias("t")).select(
+        "t.topic", *identity, "t.out_key", "t.value"
     )
 
 

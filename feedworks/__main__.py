@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedworks.plans import customers, edits, orders, quality, transactions, words
+from feedworks.plans import customers, edits, feeds, orders, quality, transactions, words
 from feedworks.session import build_session
 from feedworks.streaming import jobs
 from feedworks.streaming.sinks import finish
@@ -59,6 +59,7 @@ BATCH_JOBS = {
         customers.customer_latest,
         customers.customer_as_of,
         customers.customer_versions,
+        customers.customer_order_report,
         edits.edit_classes,
         edits.edit_counts,
         edits.edit_count_history,
@@ -66,6 +67,9 @@ BATCH_JOBS = {
         words.word_counts,
         words.word_count_history,
         quality.feed_reject_summary,
+        feeds.feed_deduplicated,
+        feeds.feed_lateness,
+        feeds.payload_fields,
     )
 }
 

@@ -145,9 +145,13 @@ def enrich_as_of_versions(
        aggregated, and a window over those few rows per key carries the
        state in force at each block's start;
     3. inside a block the orders of one key are spread over
-       ``ceil(orders / task_rows)`` salts, the key's customer versions of that
-       block are copied to each salt, and a window over (key, block, salt)
-       finds the last version before each order.
+       ``ceil(orders / task_rows)`` salts, the carried state and the key's
+       customer versions of that block are copied to each salt, and a window
+       over (key, block, salt) finds the last version before each order.
+
+    Order payloads are shuffled once, with their salt.  The list of blocks that
+    need several salts is broadcast: it has at most one row for every
+    ``task_rows`` orders.
 
     No task holds more than about ``task_rows`` orders of one key, and no
     order is compared with more than its own block's customer versions.
@@ -173,43 +177,43 @@ def enrich_as_of_versions(
         "customer_key", "blk", F.lit(1).alias("side"), "state", F.lit(None).cast("bigint").alias("n")
     ).unionByName(o_blocks.select("customer_key", "blk", F.lit(0).alias("side"), no_state.alias("state"), "n"))
     before = Window.partitionBy("customer_key").orderBy("blk", "side").rowsBetween(Window.unboundedPreceding, 0)
-    salts = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(task_rows))).cast("int")
+    salts = F.ceil(F.col("n") / F.lit(task_rows)).cast("int").alias("salts")
     info = (
         marks.withColumn("carry", F.last("state", ignorenulls=True).over(before))
         .filter(F.col("side") == 0)
-        .select("customer_key", "blk", "carry", salts.alias("salts"))
+        .select("customer_key", "blk", "carry", salts)
     )
 
     # 3. Orders spread over salts; the block's customer versions copied to
-    # every salt; the last version before each order, else the carry.
-    o_salted = o.join(info, ["customer_key", "blk"]).withColumn(
-        "salt", F.pmod(F.xxhash64("seq"), F.col("salts")).cast("int")
-    )
-    c_salted = c.join(info.select("customer_key", "blk", "salts"), ["customer_key", "blk"]).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    # every salt, after the carried state, whose null time sorts first.
+    hot = o_blocks.filter(F.col("n") > task_rows).select("customer_key", "blk", salts)
+    salt = F.pmod(F.xxhash64("seq"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
+    order_events = o.join(F.broadcast(hot), ["customer_key", "blk"], "left").select(
+        "customer_key", "blk", salt.alias("salt"), "ts", F.lit(1).alias("side"), "seq", "value", no_state.alias("state")
     )
-    order_events = o_salted.select(
-        "customer_key", "blk", "salt", "ts", F.lit(1).alias("side"), "seq", "value", "carry", no_state.alias("state")
+    no_time, no_seq = F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("bigint").alias("seq")
+    carried = info.filter(F.col("carry").isNotNull()).select(
+        "customer_key", "blk", "salts", no_time, no_seq, F.col("carry").alias("state")
     )
-    customer_events = c_salted.select(
+    known = c.join(info.select("customer_key", "blk", "salts"), ["customer_key", "blk"]).unionByName(carried)
+    customer_events = known.select(
         "customer_key",
         "blk",
-        "salt",
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         "ts",
         F.lit(0).alias("side"),
         "seq",
         F.lit(None).cast("string").alias("value"),
-        no_state.alias("carry"),
         "state",
     )
     upto = Window.partitionBy("customer_key", "blk", "salt").orderBy("ts", "side", "seq").rowsBetween(
         Window.unboundedPreceding, 0
     )
     # The explicit exchange on (key, block, salt) is what spreads a hot
-    # customer's block over tasks; without it Spark could keep a join's
-    # (key, block) partitioning, which also satisfies the window.
+    # customer's block over tasks; a (key, block) partitioning would also
+    # satisfy the window.
     events = order_events.unionByName(customer_events).repartition("customer_key", "blk", "salt")
-    met = events.withColumn("met", F.coalesce(F.last("state", ignorenulls=True).over(upto), F.col("carry")))
+    met = events.withColumn("met", F.last("state", ignorenulls=True).over(upto))
     if unmatched:
         missed = met.filter((F.col("side") == 1) & ~F.coalesce(F.col("met.live"), F.lit(False)))
         return missed.select(

@@ -44,6 +44,7 @@ from feedworks.sources.feeds import ENVELOPE, FEEDS, read_feed_stream
 from feedworks.streaming.sinks import (
     BATCH,
     batch_folder,
+    file_names,
     latest_by_key,
     read_log,
     read_table,
@@ -412,17 +413,7 @@ def start_order_windows(
         .agg(F.count(F.lit(1)).alias("count"))
         .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
-
-    def encode(b: DataFrame) -> DataFrame:
-        payload = F.struct(
-            F.col("city"),
-            F.col("count"),
-            format_utc("window_start").alias("startTime"),
-            format_utc("window_end").alias("endTime"),
-        )
-        return b.withColumns({"out_key": F.col("city"), "value": F.to_json(payload)})
-
-    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), encode, trigger)]
+    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), _window_payload, trigger)]
 
 
 # ------------------------------------------------------------ edits and words
@@ -521,11 +512,17 @@ STATE = T.StructType(
 )
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The keyed state written by the previous batch (empty before the first)."""
+def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType = STATE) -> DataFrame:
+    """The state written by the previous batch (empty before the first)."""
     if batch_id == 0:
-        return spark.createDataFrame([], STATE)
-    return spark.read.schema(STATE).parquet(batch_folder(root, batch_id - 1))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
+
+
+def _last_commit(spark: SparkSession, checkpoint: str) -> int | None:
+    """The newest micro-batch that a query finished, from the names in its commit log."""
+    commits = file_names(spark, os.path.join(checkpoint, "commits"))
+    return commits.agg(F.max(F.regexp_extract("path", r"/([0-9]+)$", 1).try_cast("bigint"))).first()[0]
 
 
 def merge_versions(previous: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
@@ -568,16 +565,12 @@ def start_customer_table(
 
 
 def read_customer_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The live customers of the newest table version.
+    """The live customers of the newest finished table version.
 
-    Only the newest version's folder is read: the version number comes from
-    the partition column alone, which needs no data pages.
+    A version that a micro-batch is still writing, or left half-written, is not read.
     """
-    root = _out(out_root, "customers")
-    versions = read_log(spark, root, STATE).agg(F.max(BATCH)).first()[0]
-    if versions is None:
-        return spark.createDataFrame([], STATE).select("customer_key", F.col("state.name").alias("name"), "seq", "ts")
-    current = spark.read.schema(STATE).parquet(batch_folder(root, versions))
+    version = _last_commit(spark, _ckpt(out_root, "customers"))
+    current = _previous_state(spark, _out(out_root, "customers"), 0 if version is None else version + 1)
     return current.filter(F.col("state.live")).select(
         "customer_key", F.col("state.name").alias("name"), "seq", "ts"
     )
@@ -736,12 +729,6 @@ LATE_ROWS = T.StructType(
 WINDOW_UPDATES = T.StructType(list(OPEN_WINDOWS.fields) + [T.StructField("out_key", T.StringType()), T.StructField("value", T.StringType())])
 
 
-def _state_version(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
-
-
 def advance_on_time_windows(
     spark: SparkSession, rows: DataFrame, state_root: str, batch_id: int, size: str, encode
 ) -> None:
@@ -758,10 +745,10 @@ def advance_on_time_windows(
     Exact when micro-batches arrive in ``seq`` order, as arrivals do.
     """
     clock_root, open_root = _out(state_root, "clock"), _out(state_root, "open_windows")
-    previous_open = _state_version(spark, open_root, batch_id, OPEN_WINDOWS)
+    previous_open = _previous_state(spark, open_root, batch_id, OPEN_WINDOWS)
     # The clock is a single value; it travels through the driver as epoch
     # microseconds, which no time zone can shift.
-    seed = _state_version(spark, clock_root, batch_id, CLOCK).agg(F.unix_micros(F.max("clock"))).first()[0]
+    seed = _previous_state(spark, clock_root, batch_id, CLOCK).agg(F.unix_micros(F.max("clock"))).first()[0]
     seed_col = F.timestamp_micros(F.lit(seed).cast("bigint"))
 
     marked = (

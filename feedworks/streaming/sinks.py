@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 
+# Columns of Spark's source of whole files.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 # Run every available record, then stop: backfills, tests and scheduled runs.
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -38,25 +49,29 @@ def write_batch(
     writer.save(batch_folder(root, batch_id))
 
 
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches of one output, with their ``batch_id``; empty before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def _read(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The files of a folder; empty before the first one is written."""
     try:
-        return spark.read.schema(full).parquet(root)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        return spark.read.schema(schema).format(fmt).load(root)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All batches of one output, with their ``batch_id``; empty before the first batch."""
+    return _read(spark, root, T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())]))
 
 
 def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """A Parquet table written by a streaming file sink; empty before its first batch."""
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    return _read(spark, root, schema)
+
+
+def file_names(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of the files in a folder, as column ``path``; their contents are not read."""
+    return _read(spark, root, BINARY_FILE, "binaryFile").select("path")
 
 
 def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

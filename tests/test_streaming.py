@@ -186,6 +186,9 @@ def test_customer_table_merge_restart(spark, sf_dir, scratch):
     replay = read_feed(spark, staged, "customer_log-003")
     jobs.merge_customer_batch(spark, replay, out, last)
     assert as_set(jobs.read_customer_table(spark, out), cols) == expect
+    # A version whose micro-batch has not finished is not read.
+    jobs.write_batch(spark.createDataFrame([], jobs.STATE), os.path.join(out, "customers"), last + 1)
+    assert as_set(jobs.read_customer_table(spark, out), cols) == expect
 
 
 def test_order_enrichment_matches_point_in_time_join(spark, sf_dir, scratch):

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A space ends a piece only if the next character is surely no white space;
-# texts in which another kind follows are encoded whole.
-UNSURE = re.compile(r" (?:[\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]|$)")
+# A space starts a piece only if the next character is surely no white space;
+# texts in which another kind follows, or that hold the mark of a cut, are
+# encoded whole.  So are texts with the beginning of a special token or with the
+# one letter (a dotted capital I) whose lower case ends in a mark.
+UNSURE = (
+    r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]|\z)"
+    r"|\x00|<\||\x{130}"
+)
+CUT = "\0"
 MAX_PIECES = 250_000  # kept per Python worker: the first ones met, which are the frequent ones
-MAX_PIECE_CHARS = 200  # longer pieces hardly repeat
+MAX_PIECE_BYTES = 200  # longer pieces hardly repeat and are not kept
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer whose words never reach across a space.
 
-    Its pre-tokenizer must split before every single space or drop white space.
+    Its pre-tokenizer must split before every single space or drop white space,
+    and between a letter and the punctuation mark or line end that follows.
     Results equal ``encode(text, add_special_tokens=False)`` of the whole text.
     """
 
@@ -28,68 +37,73 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.places: dict[str, int] = {}
-        self.lengths = np.zeros(1024, np.int64)
-        self.starts = np.zeros(1024, np.int64)
-        self.ids = np.zeros(4096, np.uint32)
-        self.used = 0
-        self.passing: list[str] = []  # pieces beyond MAX_PIECES, dropped after their texts
-
-    def encode(self, texts: Iterable[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 10_000):
-            block = pieces[at : at + 10_000]
-            found = self.encode(block)
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.concatenate([np.asarray(x, np.uint32) for x in found])
-            n, size = len(self.places), len(block)
-            while n + size > len(self.lengths):
-                self.lengths, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.lengths, self.starts))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.lengths[n : n + size] = lengths
-            self.starts[n : n + size] = self.used + np.cumsum(lengths) - lengths
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.places.update(zip(block, range(n, n + size)))
-            if n >= MAX_PIECES:
-                self.passing += block
-
-    def _drop_passing(self) -> None:
-        for piece in self.passing:
-            del self.places[piece]
-        if self.passing:
-            self.used = int(self.starts[len(self.places)])
-            self.passing = []
-
-    def _pieces(self, text: str) -> list[str] | None:
-        """``text`` cut before its spaces; None if it must be encoded whole."""
-        if UNSURE.search(text):
-            return None
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        return None if max(map(len, pieces)) > MAX_PIECE_CHARS else pieces
-
-    def _located(self, texts: list[str]) -> list[np.ndarray | None]:
-        """Places of each text's pieces in the cache."""
-        self._drop_passing()
-        cut = [self._pieces(t) for t in texts]
-        self._learn(list({p for pieces in cut if pieces for p in pieces} - self.places.keys()))
-        find = self.places.__getitem__
-        return [None if p is None else np.fromiter(map(find, p), np.int64, len(p)) for p in cut]
-
-    def counts(self, texts: list[str]) -> list[int]:
-        """Number of tokens of each text."""
-        located = self._located(texts)
-        return [len(self.encode([t])[0]) if at is None else int(self.lengths[at].sum()) for t, at in zip(texts, located)]
-
-    def token_ids(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text (uint32)."""
-        located = self._located(texts)
-        return [
-            np.asarray(self.encode([t])[0], np.uint32) if at is None else runs(self.ids, self.starts[at], self.lengths[at])
-            for t, at in zip(texts, located)
-        ]
+        self.starts = np.zeros(MAX_PIECES, np.int64)
+        self.lengths = np.zeros(MAX_PIECES, np.int64)
+        self.ids = np.zeros(0, np.uint32)  # of all kept pieces, one after the other
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _spelled(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it the ids of each distinct piece start and how many they are."""
+        names = pieces.to_pylist()
+        at = np.fromiter((self.places.get(p, -1) for p in names), np.int64, len(names))
+        starts, lengths = self.starts[at], self.lengths[at]
+        new = np.flatnonzero(at < 0)
+        # Short ones first: they are kept while there is room, the others serve these texts only.
+        long = pc.binary_length(pieces).to_numpy(zero_copy_only=False)[new] > MAX_PIECE_BYTES
+        new = new[np.argsort(long, kind="stable")]
+        ids, lengths[new] = self.encode(names[i] for i in new)
+        ends = np.cumsum(lengths[new])
+        starts[new] = len(self.ids) + ends - lengths[new]
+        spelled = np.concatenate([self.ids, ids])
+
+        n = len(self.places)
+        kept = new[: min(len(new) - int(long.sum()), MAX_PIECES - n)]
+        if len(kept):
+            self.places.update(zip((names[i] for i in kept), range(n, n + len(kept))))
+            self.starts[n : n + len(kept)], self.lengths[n : n + len(kept)] = starts[kept], lengths[kept]
+            self.ids = spelled[: len(self.ids) + ends[len(kept) - 1]]
+        return spelled, starts, lengths
+
+    def _encoded(self, texts: pa.Array, with_ids: bool) -> tuple[np.ndarray | None, np.ndarray]:
+        """The ids of all texts in one array (if asked for), and how many each text has."""
+        marked = pc.replace_substring(texts, " ", CUT + " ")
+        marked = pc.replace_substring_regex(marked, r"(\pL)([.,;:!?\n])", rf"\1{CUT}\2")
+        cut = pc.split_pattern(marked, CUT)
+        words = cut.flatten().dictionary_encode()
+        spelled, starts, lengths = self._spelled(words.dictionary)
+        which = words.indices.to_numpy()
+        sizes = np.add.reduceat(lengths[which], cut.offsets.to_numpy()[:-1])
+        return runs(spelled, starts[which], lengths[which]) if with_ids else None, sizes
+
+    def _blocks(self, texts: pa.Array, with_ids: bool) -> tuple[np.ndarray | None, np.ndarray]:
+        whole = pc.match_substring_regex(texts, UNSURE).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encoded(texts, with_ids)
+        sizes = np.zeros(len(texts), np.int64)
+        ids, sizes[whole] = self.encode(texts.filter(pa.array(whole)).to_pylist())
+        if not whole.all():
+            others, sizes[~whole] = self._encoded(texts.filter(pa.array(~whole)), with_ids)
+            if with_ids:
+                ids = np.concatenate([ids, others])
+        if not with_ids:
+            return None, sizes
+        order = np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)])
+        starts = np.empty(len(texts), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return runs(ids, starts, sizes), sizes
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """Number of tokens of each text (no nulls)."""
+        return self._blocks(texts, with_ids=False)[1] if len(texts) else np.zeros(0, np.int64)
+
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts (uint32, no nulls) in one array, and how many each text has."""
+        return self._blocks(texts, with_ids=True) if len(texts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
 
 @cache

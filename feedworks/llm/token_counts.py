@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +46,10 @@ def count_tokens(
         .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
     )
 
-    @F.pandas_udf("bigint")
-    def n_tokens(texts: pd.Series) -> pd.Series:
-        counts = encoder(tokenizer_path)
-        blocks = (texts.iloc[i : i + BATCH_TEXTS].tolist() for i in range(0, len(texts), BATCH_TEXTS))
-        return pd.Series([n for block in blocks for n in counts.counts(block)], dtype="int64")
+    @F.arrow_udf("bigint")
+    def n_tokens(texts: pa.Array) -> pa.Array:
+        blocks = [texts.slice(at, BATCH_TEXTS) for at in range(0, len(texts), BATCH_TEXTS)]
+        return pa.concat_arrays([pa.array(encoder(tokenizer_path).counts(b)) for b in blocks] or [pa.array([], pa.int64())])
 
     misses = keyed.join(known(), "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
     counted = misses.select("digest", n_tokens("text").alias("n_tokens"), F.lit(version).alias("tokenizer"))

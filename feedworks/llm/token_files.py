@@ -144,18 +144,18 @@ def write_token_files(
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, count = TaskContext.get().partitionId(), 0
-        ids: list[int | None] = []
-        held: list[np.ndarray] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []  # ids, tokens and lengths of blocks of documents
         size = 0
 
         def shard() -> pa.RecordBatch:
-            lengths = np.fromiter(map(len, held), np.int64, len(held))
-            grammar, symbols, of = compress(np.concatenate(held), np.repeat(np.arange(len(held)), lengths))
+            doc_ids = pa.concat_arrays([block[0] for block in held])
+            tokens, lengths = (np.concatenate([block[i] for block in held]) for i in (1, 2))
+            grammar, symbols, of = compress(tokens, np.repeat(np.arange(len(lengths)), lengths))
             row = {
                 "part": part, "shard": count, "n_tokens": size, "first_rule": grammar.first,
                 "left": _bytes(grammar.left), "right": _bytes(grammar.right), "expansion": _bytes(grammar.expansion),
-                "symbols": _planes(symbols), "doc_ids": ids,
-                "doc_symbols": np.bincount(of, minlength=len(held)).astype(np.int32), "doc_tokens": lengths.astype(np.int32),
+                "symbols": _planes(symbols), "doc_ids": doc_ids.to_pylist(),
+                "doc_symbols": np.bincount(of, minlength=len(lengths)).astype(np.int32), "doc_tokens": lengths.astype(np.int32),
             }
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
             types += [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
@@ -164,14 +164,13 @@ def write_token_files(
         for batch in batches:
             for at in range(0, batch.num_rows, ENCODE_TEXTS):
                 block = batch.slice(at, ENCODE_TEXTS)
-                texts = [t or "" for t in block.column(1).to_pylist()]
-                for doc_id, tokens in zip(block.column(0).to_pylist(), encoder(tokenizer_path).token_ids(texts)):
-                    ids.append(doc_id)
-                    held.append(np.append(tokens, np.uint32(end_id)))
-                    size += len(held[-1])
-                    if size >= SHARD_TOKENS:
-                        yield shard()
-                        ids, held, size, count = [], [], 0, count + 1
+                tokens, lengths = encoder(tokenizer_path).token_ids(block.column(1).fill_null(""))
+                tokens = np.insert(tokens, np.cumsum(lengths), end_id)
+                held.append((block.column(0), tokens, lengths + 1))
+                size += len(tokens)
+                if size >= SHARD_TOKENS:
+                    yield shard()
+                    held, size, count = [], 0, count + 1
         if held:
             yield shard()
 

@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A space starts a piece only if the next character is surely no white space;
-# texts in which another kind follows, or that hold the mark of a cut, are
-# encoded whole.  So are texts with the beginning of a special token or with the
-# one letter (a dotted capital I) whose lower case ends in a mark.
-UNSURE = (
-    r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]|\z)"
-    r"|\x00|<\||\x{130}"
-)
-CUT = "\0"
-MAX_PIECES = 250_000  # kept per Python worker: the first ones met, which are the frequent ones
+CUT, MARK = "\0", "\1"
+# Texts with these are encoded whole: the marks above, the beginning of a special
+# token, and a dotted capital I, the one letter whose lower case ends in a mark.
+SPECIAL = r"[\x00\x01\x{130}]|<\|"
+# Where spaces count, one starts a piece only if the next character is surely no
+# white space; texts in which another kind follows are encoded whole, too.
+UNSURE = r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]|\z)"
+WORD_END = r"(\pL)([!-&(-@\[-`{-~\n])"  # a letter before a digit, a line end or a mark that is no apostrophe
+MAX_PIECES = 500_000  # kept per Python worker: the first ones met, which are the frequent ones
 MAX_PIECE_BYTES = 200  # longer pieces hardly repeat and are not kept
+JOINED = 1000  # pieces encoded as one text where that is possible
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer whose words never reach across a space.
 
     Its pre-tokenizer must split before every single space or drop white space,
-    and between a letter and the punctuation mark or line end that follows.
+    and between a letter and the digit, line end or ASCII mark other than an
+    apostrophe that follows.  If it ignores case and white space, so do the pieces.
     Results equal ``encode(text, add_special_tokens=False)`` of the whole text.
     """
 
@@ -36,6 +37,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        plain, spaced, mark = (self.encode([t])[0].tolist() for t in ("a", " A\n", MARK))
+        self.mark = mark[0] if plain == spaced and len(mark) == 1 else None  # None: case or white space counts
         self.places: dict[str, int] = {}
         self.starts = np.zeros(MAX_PIECES, np.int64)
         self.lengths = np.zeros(MAX_PIECES, np.int64)
@@ -47,16 +50,25 @@ class PieceEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`; pieces that white space can part are joined, which is faster."""
+        if self.mark is None or not pieces:
+            return self.encode(pieces)
+        parts = [pieces[i : i + JOINED] for i in range(0, len(pieces), JOINED)]
+        ids, _ = self.encode(f" {MARK} ".join([*part, ""]) for part in parts)
+        ends = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _spelled(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where in it the ids of each distinct piece start and how many they are."""
         names = pieces.to_pylist()
-        at = np.fromiter((self.places.get(p, -1) for p in names), np.int64, len(names))
+        at = np.fromiter(map(self.places.get, names, repeat(-1)), np.int64, len(names))
         starts, lengths = self.starts[at], self.lengths[at]
         new = np.flatnonzero(at < 0)
         # Short ones first: they are kept while there is room, the others serve these texts only.
         long = pc.binary_length(pieces).to_numpy(zero_copy_only=False)[new] > MAX_PIECE_BYTES
         new = new[np.argsort(long, kind="stable")]
-        ids, lengths[new] = self.encode(names[i] for i in new)
+        ids, lengths[new] = self._encode_pieces([names[i] for i in new])
         ends = np.cumsum(lengths[new])
         starts[new] = len(self.ids) + ends - lengths[new]
         spelled = np.concatenate([self.ids, ids])
@@ -71,9 +83,11 @@ class PieceEncoder:
 
     def _encoded(self, texts: pa.Array, with_ids: bool) -> tuple[np.ndarray | None, np.ndarray]:
         """The ids of all texts in one array (if asked for), and how many each text has."""
-        marked = pc.replace_substring(texts, " ", CUT + " ")
-        marked = pc.replace_substring_regex(marked, r"(\pL)([.,;:!?\n])", rf"\1{CUT}\2")
-        cut = pc.split_pattern(marked, CUT)
+        if self.mark is None:
+            marked = pc.replace_substring(texts, " ", CUT + " ")
+        else:
+            marked = pc.replace_substring(pc.replace_substring(pc.ascii_lower(texts), " ", CUT), "\n", CUT)
+        cut = pc.split_pattern(pc.replace_substring_regex(marked, WORD_END, rf"\1{CUT}\2"), CUT)
         words = cut.flatten().dictionary_encode()
         spelled, starts, lengths = self._spelled(words.dictionary)
         which = words.indices.to_numpy()
@@ -81,7 +95,7 @@ class PieceEncoder:
         return runs(spelled, starts[which], lengths[which]) if with_ids else None, sizes
 
     def _blocks(self, texts: pa.Array, with_ids: bool) -> tuple[np.ndarray | None, np.ndarray]:
-        whole = pc.match_substring_regex(texts, UNSURE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, SPECIAL if self.mark is not None else f"{SPECIAL}|{UNSURE}").to_numpy(zero_copy_only=False)
         if not whole.any():
             return self._encoded(texts, with_ids)
         sizes = np.zeros(len(texts), np.int64)

@@ -18,8 +18,8 @@ END_ID = 1
 SHARD_TOKENS = 1_000_000
 ROUNDS = 6  # of pair replacement; a round's rules may use those of earlier rounds
 MIN_PAIRS = 24  # occurrences that make a rule worth its place
-SLOT_BITS = 20
-ENCODE_TEXTS = 500
+SLOT_BITS = 18  # of the table that counts pairs: small enough for a processor's cache
+ENCODE_TEXTS = 2000
 BATCH_BYTES = 4 * 2**20  # of texts sent to a Python worker at once
 
 # One row per shard.  Byte columns hold little-endian unsigned 32-bit numbers,

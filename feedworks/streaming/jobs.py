@@ -257,15 +257,43 @@ def keyed_records(computed: DataFrame, identity: Sequence[str] = ("seq",)) -> Da
     )
 
 
-def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int, with_windows: bool = False) -> None:
-    """Write the stateless outputs of one micro-batch of the monitor.
+CITY_STATE = T.StructType(CITY_TOTALS.fields[:3])
+
+
+def advance_city_totals(valid: DataFrame, out_root: str, batch_id: int) -> None:
+    """Add one micro-batch of transactions to the running totals per city.
+
+    The totals after each batch are a version of their own, so a replayed batch
+    starts from the same totals; the cities it changed are logged as upserts.
+    """
+    state_root = _out(out_root, "city_state")
+    stored = _previous_state(valid.sparkSession, state_root, batch_id, CITY_STATE).withColumn("changed", F.lit(False))
+    both = stored.unionByName(_city_changes(valid, "amount").withColumn("changed", F.lit(True)))
+    totals = both.groupBy("city").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_amount").alias("total_amount"),
+        F.bool_or("changed").alias("changed"),
+    ).persist()
+    try:
+        changes = totals.filter("changed").drop("changed")
+        write_batch(_city_stats(with_city=False)(changes), _out(out_root, "city_stats"), batch_id)
+        write_batch(totals.drop("changed"), state_root, batch_id)
+    finally:
+        totals.unpersist()
+
+
+def write_monitor_batch(
+    checked: DataFrame, out_root: str, batch_id: int, with_windows: bool = False, with_totals: bool = False
+) -> None:
+    """Write the outputs of one micro-batch of the monitor.
 
     The batch is decoded once and cached.  The five keyed outputs go to one
     table partitioned by topic, the masked log to a text log and the
     quarantine to its own table -- three writes, each under the batch id with
     overwrite so a replayed batch replaces its own output.  With
     ``with_windows`` the same batch also advances the five-minute windows on
-    the shared clock (:func:`advance_on_time_windows`).
+    the shared clock (:func:`advance_on_time_windows`), ``with_totals`` the
+    totals per city (:func:`advance_city_totals`).
     """
     checked = checked.persist()
     valid = checked.filter(F.col("reason").isNull())
@@ -275,6 +303,8 @@ def write_monitor_batch(checked: DataFrame, out_root: str, batch_id: int, with_w
         write_batch(computed.select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
         rejects = checked.filter(F.col("reason").isNotNull()).select(*[f.name for f in TXN_REJECTS.fields])
         write_batch(rejects, _out(out_root, "rejects"), batch_id)
+        if with_totals:
+            advance_city_totals(valid, out_root, batch_id)
         if with_windows:
             advance_on_time_windows(
                 checked.sparkSession, valid, _windows_root(out_root), batch_id, "5 minutes", _windowed_count
@@ -299,7 +329,9 @@ def start_transaction_monitor(
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
-    Up to three queries, one checkpoint each (``parts`` may start a subset):
+    All parts are steps of one query, which decodes every record once.  ``parts``
+    may start a subset; a part without ``outputs`` is a query of its own, with its
+    own checkpoint.  Restart a folder with the parts it was started with:
 
     * ``outputs`` -- per micro-batch: high and medium tiers, scrutiny,
       risk-banded enrichment, channel re-keying, the masked log and the
@@ -310,21 +342,18 @@ def start_transaction_monitor(
       upserts keyed by city with text ``WindowedCount: n``.  With
       ``exact_windows`` lateness is judged on the shared arrival-order clock
       (:func:`advance_on_time_windows`), otherwise by Spark's zero-second
-      watermark, which advances once per micro-batch.  Exact windows started
-      together with the outputs run inside the outputs query, on the same
-      decoded batch.
+      watermark, which advances once per micro-batch, in a query of its own.
     """
 
     def source():
         return check_transactions(read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger))
 
     queries = []
-    # With exact windows, the stateless outputs and the window counts are both
-    # per-batch steps; one query runs them on the same decoded batch.
-    shared_batch = "outputs" in parts and "windowed" in parts and exact_windows
+    shared_windows = "outputs" in parts and "windowed" in parts and exact_windows
+    shared_totals = "outputs" in parts and "city_stats" in parts
 
     def outputs_batch(batch: DataFrame, batch_id: int) -> None:
-        write_monitor_batch(batch, out_root, batch_id, with_windows=shared_batch)
+        write_monitor_batch(batch, out_root, batch_id, shared_windows, shared_totals)
 
     if "outputs" in parts:
         queries.append(
@@ -334,7 +363,7 @@ def start_transaction_monitor(
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-    if "city_stats" in parts:
+    if "city_stats" in parts and not shared_totals:
         valid = source().filter(F.col("reason").isNull())
         queries.append(
             start_upserts(
@@ -345,7 +374,7 @@ def start_transaction_monitor(
                 trigger,
             )
         )
-    if "windowed" in parts and exact_windows and not shared_batch:
+    if "windowed" in parts and exact_windows and not shared_windows:
         rows = source().filter(F.col("reason").isNull()).select("seq", "ts", "city")
         queries.append(
             rows.writeStream.option("checkpointLocation", _ckpt(out_root, "windowed"))

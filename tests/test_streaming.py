@@ -14,6 +14,7 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from feedworks.plans import customers, edits, orders, transactions, words
@@ -118,6 +119,41 @@ def test_monitor_restart_and_replay(spark, sf_dir, scratch):
     assert jobs.read_monitor_outputs(spark, out).count() == before
 
 
+def test_monitor_resumes_after_broken_writes(spark, sf_dir, scratch, monkeypatch):
+    """Writes that break off part-way leave neither gaps nor repeats after a restart."""
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    publish(split_by_seq(sf_dir, "txn_feed", 3, staged), source)
+    write, broken = jobs.write_batch, {("keyed", 0), ("city_state", 1), ("open_windows", 1), ("clock", 2)}
+
+    def write_or_break(df, root, batch_id, *args, **kwargs):
+        place = (os.path.basename(root), batch_id)
+        if place in broken:
+            broken.remove(place)
+            write(df.limit(df.count() // 2), root, batch_id, *args, **kwargs)
+            raise OSError("disk lost")
+        write(df, root, batch_id, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "write_batch", write_or_break)
+    run = lambda: finish(*jobs.start_transaction_monitor(spark, source, out, AVAILABLE_NOW, max_files_per_trigger=1))
+    for _ in range(len(broken)):
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    assert not broken
+    got, expect = jobs.read_monitor_outputs(spark, out), transactions.transaction_monitor(spark, sf_dir)
+    assert got.count() == expect.count()
+    assert as_set(got, ["topic", "seq", "out_key"]) == as_set(expect, ["topic", "seq", "out_key"])
+    assert approx_totals(jobs.read_city_totals(spark, out), "city", "order_count", "total_amount") == approx_totals(
+        transactions.txn_city_totals(spark, sf_dir), "city", "order_count", "total_amount"
+    )
+    rejects = jobs.read_monitor_rejects(spark, out)
+    assert sorted(r["seq"] for r in rejects.collect()) == sorted(r["seq"] for r in transactions.txn_rejects(spark, sf_dir).collect())
+    cols = ["city", "window_start", "count"]
+    assert as_set(jobs.read_windowed(spark, out), cols) == as_set(transactions.txn_windows_on_time(spark, sf_dir), cols)
+
+
 def test_order_totals_restart(spark, sf_dir, scratch):
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,22 +20,52 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose text is never part of the article.
 SKIPPED_TAGS = frozenset(
-    "applet aside audio button canvas datalist dialog embed footer form head iframe input menu nav noframes noscript "
+    "applet aside audio button canvas datalist dialog embed footer head iframe input menu nav noframes noscript "
     "object option script select style svg template textarea title video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 WHOLE_PAGE = re.compile(r"(?:/html[^/]*)?(?:/body[^/]*)?")
-# Words in a class, id or role that mark menus, notices, adverts and comments.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
+# Words in a class, id or role that speak for menus, notices, adverts and comments.
+MARKED_NAMES = re.compile(
+    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|respond|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+# Names that tell how an element is laid out or set up, such as has-sidebar and comments-open.
+SETTINGS = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|on|off|enabled|disabled)(?!\S)")
+COMMENT_WORDS = ("comment", "disqus", "repl", "respond")
+MOST = 0.5  # of the page's text: what holds more is no menu or advert, whatever its name
+NEARLY_ALL = 0.8  # the same for comments, as readers may write more than the author, and beside an article
+ARTICLE_SHARE = 0.1  # of the page's text that its longest article has at least; shorter ones are teasers
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 KEPT_SHARE = 0.25  # of the page's best path score
 
 
+class _Open(NamedTuple):
+    tag: str
+    path: str
+    skipped: bool
+    article: str  # path of the article around it
+    around: tuple[int, ...]  # numbers of the noted elements around it, itself included
+    ends_block: bool
+
+
+class _Noted(NamedTuple):
+    """An element whose name or tag is a mark against it, or an ``article`` or ``main``."""
+
+    tag: str
+    mark: str
+    around: tuple[int, ...]
+
+
+class _Block(NamedTuple):
+    path: str
+    region: str
+    text: str
+    around: tuple[int, ...]
+
+
 class _Blocks(HTMLParser):
     """Text blocks in page order, each with its tag path and region.
 
@@ -44,17 +75,19 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, str]] = []  # tag, path, skipped, path of the article around it
-        self.blocks: list[tuple[str, str, str]] = []
+        self.open: list[_Open] = []
+        self.noted: list[_Noted] = []
+        self.blocks: list[_Block] = []
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCK_TAGS), -1)
-            _, path, _, article = self.open[at] if at >= 0 else ("", "", False, "")
-            self.blocks.append((path, article or path.rpartition("/")[0], text))
+            inner = next((e for e in reversed(self.open) if e.tag in BLOCK_TAGS), None)
+            path, article = (inner.path, inner.article) if inner else ("", "")
+            around = self.open[-1].around if self.open else ()
+            self.blocks.append(_Block(path, article or path.rpartition("/")[0], text, around))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -64,45 +97,92 @@ class _Blocks(HTMLParser):
             self.close_implied(tag)
         if tag in VOID_TAGS:
             return
-        _, path, skipped, article = self.open[-1] if self.open else ("", "", False, "")
+        _, path, skipped, article, around, _ = self.open[-1] if self.open else _Open("", "", False, "", (), False)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        page_header = tag == "header" and not article
-        # An article inside another one is a reader's comment on it.
-        comment = tag == "article" and any(opened[0] == "article" for opened in self.open)
-        if not skipped and (tag in SKIPPED_TAGS or page_header or comment or (names and SKIPPED_NAMES.search(names))):
+        if not skipped and (tag in SKIPPED_TAGS or (tag == "header" and not article)):
             self.end_block()
-            skipped = tag not in ("html", "body")
+            skipped = True
+        mark = "" if skipped or tag in ("html", "body") else self.mark(tag, names)
+        if mark:
+            self.end_block()
+        if not skipped and (mark or tag in CONTENT_TAGS):
+            around = (*around, len(self.noted))
+            self.noted.append(_Noted(tag, mark, around))
         if tag in BLOCK_TAGS:
             path = f"{path}/{tag}.{names.replace('/', '_')}" if names else f"{path}/{tag}"
-        self.open.append((tag, path, skipped, path if tag in CONTENT_TAGS else article))
+        ends_block = tag in BLOCK_TAGS or skipped or bool(mark)
+        self.open.append(_Open(tag, path, skipped, path if tag in CONTENT_TAGS else article, around, ends_block))
+
+    def mark(self, tag: str, names: str) -> str:
+        """The word that speaks against an element, or an empty text."""
+        if tag == "form":
+            return tag
+        # An article inside another one is a reader's comment on it.
+        if tag == "article" and any(e.tag == "article" for e in self.open):
+            return "comment"
+        found = names and MARKED_NAMES.search(SETTINGS.sub(" ", names))
+        return found[1] if found else ""
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; list items, rows and cells end their like."""
         ends = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
         closed = ("p", *ends.get(tag, ()))
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in closed:
+            if self.open[i].tag in closed:
                 del self.open[i:]
                 return
-            if self.open[i][0] in BLOCK_TAGS and self.open[i][0] not in ("tbody", "thead", "tfoot"):
+            if self.open[i].tag in BLOCK_TAGS and self.open[i].tag not in ("tbody", "thead", "tfoot"):
                 return
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if tag in BLOCK_TAGS or self.open[i][2]:
+            if self.open[i].tag == tag:
+                if self.open[i].ends_block:
                     self.end_block()
                 del self.open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1].skipped):
             self.parts.append(data)
 
 
+def unmarked(blocks: list[_Block], noted: list[_Noted]) -> list[_Block]:
+    """The blocks outside menus, notices, adverts, forms and comments.
+
+    A mark does not count for an element around the page's longest article or
+    ``main``, nor for one that holds most of the page's text (beside an article
+    nearly all of it), nor where the elements with the same mark do so together.
+    """
+    total = sum(len(b.text) for b in blocks)
+    held: Counter[int] = Counter()
+    for b in blocks:
+        held.update(dict.fromkeys(b.around, len(b.text)))
+    plain: set[int] = set()
+    articles: set[int] = set()
+    for tag in CONTENT_TAGS:
+        # A marked article in a marked element is one of its comments or teasers.
+        own = [n for n, e in enumerate(noted) if e.tag == tag and not (e.mark and any(noted[a].mark for a in e.around[:-1]))]
+        longest = max(own, key=held.__getitem__, default=None)
+        if longest is not None and held[longest] >= ARTICLE_SHARE * total:
+            plain.update(noted[longest].around)
+            articles.add(longest)
+
+    def most(n: int) -> float:
+        beside = articles and articles.isdisjoint(noted[n].around)
+        return total * (NEARLY_ALL if beside or noted[n].mark.startswith(COMMENT_WORDS) else MOST)
+
+    marks = {n: e.mark for n, e in enumerate(noted) if e.mark and n not in plain and held[n] <= most(n)}
+    by_mark: Counter[str] = Counter()
+    for b in blocks:
+        by_mark.update(dict.fromkeys({marks[n] for n in b.around if n in marks}, len(b.text)))
+    return [b for b in blocks if not any(n in marks and by_mark[marks[n]] <= most(n) for n in b.around)]
+
+
 def main_text(html: str | None) -> str:
     """The article text of one page, blocks joined by two newlines.
 
+    Blocks in menus, adverts and the like are left out first (:func:`unmarked`).
     Text length and punctuation are summed per root-to-leaf tag path and put in
     proportion to the path's nodes.  Both ratios are smoothed with those of the
     path's region and multiplied; paths that reach a share of the page's best
@@ -113,10 +193,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = unmarked(parser.blocks, parser.noted)
     by_path: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
     by_region: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, region, text in blocks:
+    for path, region, text, _ in blocks:
         for total in (by_path[path, region], by_region[region]):
             total[0] += len(text)
             total[1] += len(PUNCTUATION.findall(text))
@@ -132,7 +212,7 @@ def main_text(html: str | None) -> str:
     content = {region for (_, region), reached in scores.items() if reached >= least}
     # What lies deeper in a content region belongs to it, unless that is the whole page.
     around = tuple(f"{region}/" for region in content if not WHOLE_PAGE.fullmatch(region))
-    return "\n\n".join(text for _, region, text in blocks if region in content or region.startswith(around))
+    return "\n\n".join(text for _, region, text, _ in blocks if region in content or region.startswith(around))
 
 
 def page_texts(pages: DataFrame, html: Column | str = "html", text_col: str = "text") -> DataFrame:

@@ -26,6 +26,7 @@ SKIPPED_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 WHOLE_PAGE = re.compile(r"(?:/html[^/]*)?(?:/body[^/]*)?")
+HEADING = re.compile(r"/(?:h[1-6]|hgroup)(?:\.[^/]*)?(?:/|$)")
 # Words in a class, id or role that speak for menus, notices, adverts and comments.
 MARKED_NAMES = re.compile(
     r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
@@ -40,6 +41,8 @@ NEARLY_ALL = 0.8  # the same for comments, as readers may write more than the au
 ARTICLE_SHARE = 0.1  # of the page's text that its longest article has at least; shorter ones are teasers
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 KEPT_SHARE = 0.25  # of the page's best path score
+NEIGHBOUR_SHARE = 0.2  # of a neighbouring region's punctuation that counts for a region with less
+HEADING_REACH = 3  # blocks before the content in which its heading is looked for
 
 
 class _Open(NamedTuple):
@@ -185,9 +188,11 @@ def main_text(html: str | None) -> str:
     Blocks in menus, adverts and the like are left out first (:func:`unmarked`).
     Text length and punctuation are summed per root-to-leaf tag path and put in
     proportion to the path's nodes.  Both ratios are smoothed with those of the
-    path's region and multiplied; paths that reach a share of the page's best
-    mark their regions as content.  All blocks of these regions are taken, so
-    headings and short paragraphs beside the long ones stay.
+    path's region, punctuation also with the neighbouring regions, so that long
+    lists and tables beside sentences count.  The ratios are multiplied; paths
+    that reach a share of the page's best mark their regions as content.  All
+    blocks from the first to the last one of these regions are taken, and those
+    from the heading right before them.
     """
     parser = _Blocks()
     parser.feed(html or "")
@@ -196,15 +201,23 @@ def main_text(html: str | None) -> str:
     blocks = unmarked(parser.blocks, parser.noted)
     by_path: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
     by_region: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    beside: dict[str, set[str]] = defaultdict(set)
+    last = None
     for path, region, text, _ in blocks:
         for total in (by_path[path, region], by_region[region]):
             total[0] += len(text)
             total[1] += len(PUNCTUATION.findall(text))
             total[2] += 1
+        if last is not None and last != region:
+            beside[region].add(last)
+            beside[last].add(region)
+        last = region
 
     def score(path: str, region: str) -> float:
         (length, marks, nodes), (near_length, near_marks, near) = by_path[path, region], by_region[region]
         smoothed_marks = (marks / nodes + near_marks / near) / 2
+        around = [by_region[r][1] / by_region[r][2] for r in beside[region]]
+        smoothed_marks = max(smoothed_marks, NEIGHBOUR_SHARE * max(around, default=0))
         return math.log1p((length / nodes + near_length / near) / 2) * math.log1p(smoothed_marks + 0.1)
 
     scores = {key: score(*key) for key in by_path}
@@ -212,7 +225,17 @@ def main_text(html: str | None) -> str:
     content = {region for (_, region), reached in scores.items() if reached >= least}
     # What lies deeper in a content region belongs to it, unless that is the whole page.
     around = tuple(f"{region}/" for region in content if not WHOLE_PAGE.fullmatch(region))
-    return "\n\n".join(text for _, region, text, _ in blocks if region in content or region.startswith(around))
+    taken = [i for i, b in enumerate(blocks) if b.region in content or b.region.startswith(around)]
+    if not taken:
+        return ""
+    first = taken[0]
+    if not HEADING.search(blocks[first].path):
+        # A byline or date may stand between the heading and the text.
+        headings = [i for i in range(max(0, first - HEADING_REACH), first) if HEADING.search(blocks[i].path)]
+        first = headings[-1] if headings else first
+    while first and HEADING.search(blocks[first - 1].path):
+        first -= 1
+    return "\n\n".join(b.text for b in blocks[first : taken[-1] + 1])
 
 
 def page_texts(pages: DataFrame, html: Column | str = "html", text_col: str = "text") -> DataFrame:

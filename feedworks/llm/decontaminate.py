@@ -9,7 +9,8 @@ from feedworks.llm.common import ascii_lower, stored
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-RAREST = 2  # terms of a window whose postings must line up before the others are looked at
+LINED_UP = 2  # rare terms of a window that must line up before the others are looked at
+SHIFT = 2  # words that may be inserted or missing between the parts of a near match
 
 
 def words(text: Column) -> Column:
@@ -49,7 +50,7 @@ def benchmark_matches(
     ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items``
     (sorted ids, as strings, of the items with occurring windows) and
     ``near_items`` (ids of items of which at least ``near_words`` words of some
-    window stand at their places, its rarest ones among them).
+    window stand at most :data:`SHIFT` words from their places).
 
     Null and empty texts have no words and match nothing.  Items with equal
     words are searched once and all reported; a null item id is left out of the
@@ -66,7 +67,10 @@ def benchmark_matches(
     terms = stored(terms.withColumn("term", F.monotonically_increasing_id()), "benchmark-terms")
     postings = training_postings(docs, terms, id_col, text_col)
 
-    # The rarest terms of every window of every item.
+    # The rarest terms of every window of every item: so many that LINED_UP of them
+    # are left in any near match, whichever words it lacks.
+    lacking = max(window - near_words, 0)
+    rarest = lacking + LINED_UP
     seen = postings.groupBy("term").count()
     item_words = item_words.join(terms, "text").select("item", "n", "at", "term")
     item_words = stored(item_words.join(seen, "term", "left").fillna(0, ["count"]), "benchmark-words")
@@ -81,35 +85,40 @@ def benchmark_matches(
         lambda p: F.struct(p["count"].alias("count"), p["at"].alias("at"), p["term"].alias("term")),
     )
     anchors = (
-        windows.select("item", "n", F.explode(F.slice(F.array_sort(by_rarity), 1, RAREST)).alias("p"))
+        windows.select("item", "n", F.explode(F.slice(F.array_sort(by_rarity), 1, rarest)).alias("p"))
         .select("item", "n", F.col("p.at").alias("at"), F.col("p.term").alias("term"))
         .distinct()
     )
 
     # An alignment is a document, an item and the offset between their positions.
+    # Rare terms at offsets that differ by a few words count together.
+    length = F.least(F.lit(window), F.col("n"))
+    shifts = F.explode(F.sequence(F.lit(-SHIFT), F.lit(SHIFT)))
     aligned = (
         postings.select("doc", "pos", "term")
         .join(anchors, "term")
-        .groupBy("doc", "item", (F.col("pos") - F.col("at")).alias("offset"))
-        .agg(F.count(F.lit(1)).alias("rare"), F.first("n").alias("n"))
-        .filter(F.col("rare") >= F.least(F.lit(RAREST), F.col("n")))
+        .select("doc", "item", "n", "at", (F.col("pos") - F.col("at")).alias("found"), shifts.alias("shift"))
+        .groupBy("doc", "item", "n", (F.col("found") + F.col("shift")).alias("offset"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.col("shift") == 0).alias("own"))
+        .filter(F.col("own") & ((F.col("first") < F.col("last")) | (F.least(F.lit(near_words), length) <= 1)))
         .select("doc", "item", "offset")
     )
     aligned = stored(aligned, "alignments")
-    expected = aligned.join(item_words, "item").select(
-        "doc", "item", "offset", "n", "at", "term", (F.col("offset") + F.col("at")).alias("pos")
-    )
+    expected = aligned.join(item_words, "item").select("doc", "item", "offset", "n", "at", "term", shifts.alias("shift"))
+    expected = expected.withColumn("pos", F.col("offset") + F.col("at") + F.col("shift"))
     touched = postings.select("doc", "pos", "term").join(aligned.select("doc").distinct(), "doc", "left_semi")
     matched = expected.join(touched, ["doc", "pos", "term"])
 
     # A window occurs where all its places match; its length is that of a short item.
+    # For a near match, a word of the text stands for one place only.
     line = Window.partitionBy("doc", "item", "offset").orderBy("at")
-    length = F.least(F.lit(window), F.col("n"))
+    ahead = line.rangeBetween(0, window - 1)
+    in_place = F.col("shift") == 0
+    near = F.least(F.size(F.collect_set("at").over(ahead)), F.size(F.collect_set("pos").over(ahead)))
     hits = (
-        matched.withColumn("filled", F.count(F.lit(1)).over(line.rangeBetween(0, window - 1)))
-        .withColumn("starts", F.col("filled") == length)
-        .withColumn("hit", F.max("starts").over(line.rangeBetween(1 - window, 0)))
-        .withColumn("near", F.col("filled") >= F.least(F.lit(near_words), length))
+        matched.withColumn("starts", F.count(F.when(in_place, 1)).over(ahead) == length)
+        .withColumn("hit", in_place & F.max("starts").over(line.rangeBetween(1 - window, 0)))
+        .withColumn("near", near >= F.least(F.lit(near_words), length))
         .filter("hit or near")
     )
     hits = stored(hits.select("doc", "item", "pos", "hit", "near"), "benchmark-hits")

@@ -15,9 +15,12 @@ from feedworks.llm import token_files
 from feedworks.llm.credentials import STRONG, credential_spans
 from feedworks.llm.decontaminate import benchmark_matches
 from feedworks.llm.html_text import page_texts
+from feedworks.llm.lexical_search import rank_documents
 from feedworks.llm.line_dedup import drop_repeated_lines
 from feedworks.llm.mixing import mix_sources
+from feedworks.llm.product_search import top_products
 from feedworks.llm.simhash import simhash_groups
+from feedworks.llm.token_alignment import align_tokens
 from feedworks.llm.token_counts import count_tokens, default_tokenizer
 from feedworks.llm.toxicity import held_out, toxicity_scores
 from feedworks.llm.vector_dedup import similar_vectors
@@ -103,3 +106,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate vectors of equal label, by cosines of 0.93 or more."""
     return similar_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up on each document."""
+    docs = _table(spark, data_dir, "documents")
+    return align_tokens(docs, default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
+
+
+def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner products."""
+    return top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, top=10)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share the most words with each benchmark item."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=20)

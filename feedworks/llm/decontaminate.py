@@ -9,7 +9,6 @@ from feedworks.llm.common import ascii_lower, stored
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LINED_UP = 2  # rare terms of a window that must line up before the others are looked at
 SHIFT = 2  # words that may be inserted or missing between the parts of a near match
 
 
@@ -18,17 +17,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
-def training_postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Write the positions of ``terms`` (term, text) in the training texts.
+def training_postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Write the positions of ``terms`` (term, text) in ``texts`` (doc, id, words).
 
-    Columns: ``doc`` (a number of the row), ``pos``, ``term``.  The end of each
-    document is posted under the empty text, with the id; its position is the
-    document's number of words.
+    Columns: ``doc``, ``pos``, ``term``.  The end of each document is posted
+    under the empty text, with the id; its position is the document's number of
+    words.
     """
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
-    )
-    spread = numbered.select("doc", "id", F.posexplode(F.array_append(words(F.col("text")), "")).alias("pos", "text"))
+    spread = texts.select("doc", "id", F.posexplode(F.array_append("words", "")).alias("pos", "text"))
     found = spread.join(terms, "text").select("doc", "pos", "term", F.when(F.col("text") == "", F.col("id")).alias("id"))
     return stored(found, "postings")
 
@@ -65,12 +61,15 @@ def benchmark_matches(
     end = spark.range(1).select(F.lit("").alias("text"))
     terms = item_words.select("text").distinct().union(end)
     terms = stored(terms.withColumn("term", F.monotonically_increasing_id()), "benchmark-terms")
-    postings = training_postings(docs, terms, id_col, text_col)
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")
+    )
+    texts = stored(texts, "training-words")
+    postings = training_postings(texts, terms)
 
-    # The rarest terms of every window of every item: so many that LINED_UP of them
-    # are left in any near match, whichever words it lacks.
-    lacking = max(window - near_words, 0)
-    rarest = lacking + LINED_UP
+    # The rarest terms of every window of every item: so many that one of them is
+    # left in any near match, whichever words it lacks.
+    rarest = max(window - near_words, 0) + 1
     seen = postings.groupBy("term").count()
     item_words = item_words.join(terms, "text").select("item", "n", "at", "term")
     item_words = stored(item_words.join(seen, "term", "left").fillna(0, ["count"]), "benchmark-words")
@@ -88,22 +87,34 @@ def benchmark_matches(
         windows.select("item", "n", F.explode(F.slice(F.array_sort(by_rarity), 1, rarest)).alias("p"))
         .select("item", "n", F.col("p.at").alias("at"), F.col("p.term").alias("term"))
         .distinct()
+        .withColumn("anchor", F.monotonically_increasing_id())
     )
+    anchors = stored(anchors, "benchmark-anchors")
 
-    # An alignment is a document, an item and the offset between their positions.
-    # Rare terms at offsets that differ by a few words count together.
+    # An alignment is a document, an item and the offset between their positions.  A
+    # rare term gives one wherever it occurs; most are dropped at once, as too few of
+    # the item's words around the term occur around it in the document.
     length = F.least(F.lit(window), F.col("n"))
-    shifts = F.explode(F.sequence(F.lit(-SHIFT), F.lit(SHIFT)))
+    first = F.greatest(F.col("at") - (window - 1), F.lit(0))
+    places = F.slice("words", first + 1, F.col("at") + window - first)
+    repeats = F.size(places) - F.size(F.array_distinct(places))
+    around_anchor = anchors.join(items.select("item", "words"), "item").select(
+        "anchor", "item", "at", F.array_distinct(places).alias("expected"),
+        F.greatest(F.least(F.lit(near_words), length) - repeats, F.lit(1)).alias("least"),
+    )
+    reach = window - 1 + SHIFT
+    first = F.greatest(F.col("pos") - reach, F.lit(0))
+    around = F.slice("words", first + 1, F.col("pos") + reach + 1 - first)
     aligned = (
-        postings.select("doc", "pos", "term")
-        .join(anchors, "term")
-        .select("doc", "item", "n", "at", (F.col("pos") - F.col("at")).alias("found"), shifts.alias("shift"))
-        .groupBy("doc", "item", "n", (F.col("found") + F.col("shift")).alias("offset"))
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.col("shift") == 0).alias("own"))
-        .filter(F.col("own") & ((F.col("first") < F.col("last")) | (F.least(F.lit(near_words), length) <= 1)))
-        .select("doc", "item", "offset")
+        postings.select("doc", "pos", "term").join(anchors.select("term", "anchor"), "term").select("doc", "pos", "anchor")
+        .join(texts.select("doc", "words"), "doc").select("doc", "pos", "anchor", around.alias("around"))
+        .join(around_anchor, "anchor")
+        .filter(F.size(F.array_intersect("around", "expected")) >= F.col("least"))
+        .select("doc", "item", (F.col("pos") - F.col("at")).alias("offset"))
+        .distinct()
     )
     aligned = stored(aligned, "alignments")
+    shifts = F.explode(F.sequence(F.lit(-SHIFT), F.lit(SHIFT)))
     expected = aligned.join(item_words, "item").select("doc", "item", "offset", "n", "at", "term", shifts.alias("shift"))
     expected = expected.withColumn("pos", F.col("offset") + F.col("at") + F.col("shift"))
     touched = postings.select("doc", "pos", "term").join(aligned.select("doc").distinct(), "doc", "left_semi")

@@ -87,29 +87,44 @@ def benchmark_matches(
         windows.select("item", "n", F.explode(F.slice(F.array_sort(by_rarity), 1, rarest)).alias("p"))
         .select("item", "n", F.col("p.at").alias("at"), F.col("p.term").alias("term"))
         .distinct()
-        .withColumn("anchor", F.monotonically_increasing_id())
     )
-    anchors = stored(anchors, "benchmark-anchors")
 
     # An alignment is a document, an item and the offset between their positions.  A
-    # rare term gives one wherever it occurs; most are dropped at once, as too few of
-    # the item's words around the term occur around it in the document.
+    # rare term gives one wherever it occurs.  Most are dropped at once, as too few of
+    # the item's words around the term occur around it in the document, or not near
+    # their places.  Words are told apart by hash here: a clash lets an alignment
+    # pass, and is found out below.
     length = F.least(F.lit(window), F.col("n"))
-    first = F.greatest(F.col("at") - (window - 1), F.lit(0))
-    places = F.slice("words", first + 1, F.col("at") + window - first)
-    repeats = F.size(places) - F.size(F.array_distinct(places))
-    around_anchor = anchors.join(items.select("item", "words"), "item").select(
-        "anchor", "item", "at", F.array_distinct(places).alias("expected"),
-        F.greatest(F.least(F.lit(near_words), length) - repeats, F.lit(1)).alias("least"),
+    ahead = F.least(F.col("at"), F.lit(window - 1))
+    places = F.transform(F.slice("words", F.col("at") - ahead + 1, ahead + window), lambda w: F.hash(w))
+    anchors = anchors.join(items.select("item", "words"), "item").select(
+        F.monotonically_increasing_id().alias("anchor"), "item", "at", "term", ahead.alias("ahead"), places.alias("places"),
+        length.alias("length"), F.least(F.lit(near_words), length).alias("least"),
     )
+    anchors = stored(anchors, "benchmark-anchors")
     reach = window - 1 + SHIFT
-    first = F.greatest(F.col("pos") - reach, F.lit(0))
-    around = F.slice("words", first + 1, F.col("pos") + reach + 1 - first)
+    before = F.least(F.col("pos"), F.lit(reach))
+    around = F.slice("hashes", F.col("pos") - before + 1, before + reach + 1)
+
+    def near_place(word: Column, at: Column) -> Column:
+        expected = at - F.col("ahead") + F.col("before")
+        start = F.greatest(expected - SHIFT, F.lit(0))
+        return F.array_contains(F.slice("around", start + 1, F.greatest(expected + SHIFT + 1 - start, F.lit(0))), word)
+
+    def near_window(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - F.col("length"), F.lit(0)) + 1)
+        return F.exists(starts, lambda s: F.size(F.filter(F.slice(found, s, F.col("length")), lambda f: f)) >= F.col("least"))
+
+    repeats = F.size("places") - F.size(F.array_distinct("places"))
     aligned = (
         postings.select("doc", "pos", "term").join(anchors.select("term", "anchor"), "term").select("doc", "pos", "anchor")
-        .join(texts.select("doc", "words"), "doc").select("doc", "pos", "anchor", around.alias("around"))
-        .join(around_anchor, "anchor")
-        .filter(F.size(F.array_intersect("around", "expected")) >= F.col("least"))
+        .join(texts.select("doc", F.transform("words", lambda w: F.hash(w)).alias("hashes")), "doc")
+        .select("doc", "pos", "anchor", before.alias("before"), around.alias("around"))
+        .join(anchors.drop("term"), "anchor")
+        .filter(
+            (F.size(F.array_intersect("around", "places")) >= F.col("least") - repeats)
+            & F.exists(F.array(F.transform("places", near_place)), near_window)
+        )
         .select("doc", "item", (F.col("pos") - F.col("at")).alias("offset"))
         .distinct()
     )

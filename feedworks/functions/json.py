@@ -34,47 +34,32 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def object_keys(value: str | Column) -> Column:
-    """Top-level field names of a JSON object, repeats kept; null if not an object."""
-    return F.json_object_keys(_col(value))
-
-
-def is_json_object(value: str | Column, keys: Column | None = None) -> Column:
-    """True when ``value`` is one JSON object with no repeated field name.
+def as_map(value: str | Column) -> Column:
+    """A JSON object as ``map<string, variant>``, every field kept; null for any other text.
 
-    Never null: a null or empty value gives false.  ``keys`` may be passed
-    when the caller already computed :func:`object_keys` for the same value.
+    One parse decides and reads: the text is read as the only element of a list,
+    so anything before or after the object shows.  Names given twice stay in
+    the map twice (see :func:`has_repeated_field`); raw control characters and
+    names repeated in nested objects make the text unreadable.
     """
-    v = _col(value)
-    k = object_keys(v) if keys is None else keys
-    # The key list is bound once as a lambda variable, so the parse behind it
-    # runs once per row even where Catalyst inlines this test into a filter
-    # (filters get no common-subexpression elimination).
-    distinct = F.transform(F.array(k), lambda ks: F.size(ks) == F.size(F.array_distinct(ks)))[0]
-    return F.coalesce(distinct & stands_alone(v) & parses_fully(v), F.lit(False))
-
+    listed = F.concat(F.lit("["), _col(value), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), T.VariantType())), {"allowNonNumericNumbers": "false"})
+    # Bound once as a lambda variable, so that the parse isn't repeated for the test.
+    return F.get(F.get(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1), F.lit(0)), F.lit(0))
 
-def stands_alone(value: str | Column) -> Column:
-    """True when the text is one JSON value, with nothing before or after it.
 
-    The key scan stops at the end of the first object; this rejects text that
-    was cut off or goes on, such as a second object or a stray brace.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(value), F.lit("]"))) == 1, F.lit(False))
+def has_repeated_field(parsed: Column) -> Column:
+    """True when an object read with :func:`as_map` names some field more than once."""
+    keys = F.map_keys(parsed)
+    return F.size(keys) != F.size(F.array_distinct(keys))
 
 
-def parses_fully(value: str | Column) -> Column:
-    """True when every field can be read, as the rewrites of a payload need.
+def is_json_object(value: str | Column) -> Column:
+    """True when ``value`` is one JSON object with no repeated field name.
 
-    Rejects raw control characters in strings and names repeated in nested
-    objects, which the key scan does not look at.
+    Never null: a null or empty value gives false.
     """
-    return as_map(value).isNotNull()
-
-
-def has_repeated_field(keys: Column) -> Column:
-    """True when an object's key list names some field more than once."""
-    return F.size(keys) != F.size(F.array_distinct(keys))
+    return F.coalesce(F.get(F.transform(F.array(as_map(value)), lambda parsed: ~has_repeated_field(parsed)), F.lit(0)), F.lit(False))
 
 
 def parse_fields(value: str | Column, variant_fields: Iterable[str] = (), text_fields: Iterable[str] = ()) -> Column:
@@ -173,9 +158,46 @@ def whole_part(v: Column, t: Column | None = None) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), from_decimal).when(is_num, from_double)
 
 
-def as_map(value: str | Column) -> Column:
-    """A JSON object as ``map<string, variant>``, every field kept."""
-    return F.from_json(_col(value), T.MapType(T.StringType(), T.VariantType()))
+# One string, and a list or object with what it holds, down to NESTED levels.
+NESTED = 8
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_PLAIN = r"""[^\[\]{}"']++"""
+
+
+def _nested(levels: int) -> str:
+    inner = f"|{_nested(levels - 1)}" if levels > 1 else ""
+    return rf"[\[{{](?:{_PLAIN}|{_STRING}{inner})*+[\]}}]"
+
+
+def written_field(value: str | Column, name: str) -> Column:
+    """The text of a top-level field as it stands in a JSON object; '' if it is not found.
+
+    Strings and nested values are skipped whole, so the name is not looked for
+    inside them.  Not found are names with escapes, and values nested deeper
+    than :data:`NESTED`.
+    """
+    skipped = rf"(?:[^\[\]{{}}\"']|{_STRING}|{_nested(NESTED)})*?"
+    key = rf"""["']{name}["']"""
+    found = rf"(?s)\A\s*\{{{skipped}{key}\s*:\s*({_nested(NESTED)}|[^\s,}}\[{{\"']++)"
+    return F.regexp_extract(_col(value), found, 1)
+
+
+def optional_text(value: str | Column, parsed: Column, name: str, default: str = "") -> Column:
+    """A field of any type as text: strings as given, other values as they are written.
+
+    ``parsed`` is ``value`` read with :func:`as_map`.  Absent fields and JSON null
+    give ``default``.  Parsers drop the zeros of ``1.10`` and the spaces of
+    ``[1, 2]``, so such values, and only they, are cut from ``value``.
+    """
+    field = parsed[name]
+    t = variant_type(field)
+    same = (t == "STRING") | (t == "BOOLEAN") | ((t == "BIGINT") & (F.variant_get(field, "$", "string") != "0"))
+    written = written_field(value, name)
+    return (
+        F.when(field.isNull() | (t == "VOID"), F.lit(default))
+        .when(same, F.variant_get(field, "$", "string"))
+        .otherwise(F.coalesce(F.nullif(written, F.lit("")), F.to_json(field)))
+    )
 
 
 def set_fields(value: str | Column, fields: Mapping[str, Column]) -> Column:

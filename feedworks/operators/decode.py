@@ -12,6 +12,8 @@ The functions work on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ from feedworks.functions.json import (
     has_repeated_field,
     is_json_object,
     numeric_value,
-    object_keys,
-    stands_alone,
     variant_integer,
     variant_string,
     variant_type,
@@ -31,14 +31,13 @@ from feedworks.functions.json import (
 REASON = "reason"
 
 
-def _object_reason(value: Column, keys: Column, parsed: Column) -> Column:
+def _object_reason(value: Column, parsed: Column) -> Column:
     """Reason why a payload is not a usable JSON object, else null."""
     return (
         F.when(value.isNull(), "null value")
         .when(F.trim(value) == "", "empty value")
-        .when(keys.isNull() | ~stands_alone(value), "not a JSON object")
-        .when(has_repeated_field(keys), "repeated field name")
         .when(parsed.isNull(), "not a JSON object")
+        .when(has_repeated_field(parsed), "repeated field name")
     )
 
 
@@ -72,20 +71,21 @@ def evaluated_once(df: DataFrame, computed: list[str]) -> DataFrame:
 
 
 def _typed(feed: DataFrame, variant_fields: list[str]) -> DataFrame:
-    """Stage the key list, the parsed fields and each field's runtime type.
+    """Stage the parsed fields and each field's runtime type.
 
     Each is its own projection so the parse and the type inspection run once
     per row, not once per rule that reads them.
     """
-    staged = feed.withColumns(
-        {"_keys": object_keys("value"), "_p": as_map("value")}
-    )
+    staged = feed.withColumn("_p", as_map("value"))
     return staged.withColumns({f"_t_{n}": variant_type(F.col("_p")[n]) for n in variant_fields})
 
 
-def check_transactions(feed: DataFrame) -> DataFrame:
+def check_transactions(feed: DataFrame, more: Callable[[Column], Mapping[str, Column]] | None = None) -> DataFrame:
     """Envelope plus typed transaction columns and ``reason`` (null when valid).
 
+    ``more`` may add columns computed from the parsed payload (a map, see
+    :func:`feedworks.functions.json.as_map`), which spares them a parse of their own.
+
     A row is valid when its value is a JSON object whose ``customerId``,
     ``channel`` and ``city`` are strings and whose ``amount`` is a finite
     number or a string holding a finite decimal number.  Strings are kept
@@ -97,13 +97,13 @@ def check_transactions(feed: DataFrame) -> DataFrame:
     t = {n: F.col(f"_t_{n}") for n in fields}
     staged = staged.withColumn("_amount", numeric_value(p["amount"], t["amount"]))
     reason = F.coalesce(
-        _object_reason(F.col("value"), F.col("_keys"), p),
+        _object_reason(F.col("value"), p),
         _required_string(p["customerId"], t["customerId"], "customerId"),
         _required_string(p["channel"], t["channel"], "channel"),
         _required_string(p["city"], t["city"], "city"),
         _required_number(p["amount"], t["amount"], F.col("_amount"), "amount"),
     )
-    return evaluated_once(staged.select(
+    typed = staged.select(
         "seq",
         "topic_partition",
         "ts",
@@ -115,7 +115,11 @@ def check_transactions(feed: DataFrame) -> DataFrame:
         variant_string(p["channel"], t["channel"]).alias("channel"),
         variant_string(p["city"], t["city"]).alias("city"),
         reason.alias(REASON),
-    ), ["transaction_id", "customer_id", "amount", "channel", "city", REASON])
+        "_p",
+    )
+    added = more(F.col("_p")) if more else {}
+    typed = typed.select(*[c for c in typed.columns if c != "_p"], *[c.alias(n) for n, c in added.items()])
+    return evaluated_once(typed, ["transaction_id", "customer_id", "amount", "channel", "city", REASON, *added])
 
 
 TXN_COLUMNS = [
@@ -175,7 +179,7 @@ def check_orders(feed: DataFrame) -> DataFrame:
     t = {n: F.col(f"_t_{n}") for n in fields}
     staged = staged.withColumn("_price", numeric_value(p["price"], t["price"]))
     reason = F.coalesce(
-        _object_reason(F.col("value"), F.col("_keys"), p),
+        _object_reason(F.col("value"), p),
         _required_string(p["city"], t["city"], "city"),
         _required_number(p["price"], t["price"], F.col("_price"), "price"),
     )
@@ -218,7 +222,9 @@ def object_rows(feed: DataFrame) -> DataFrame:
 
 def check_objects(feed: DataFrame) -> DataFrame:
     """Feed rows with a ``reason`` where the value is not a JSON object, else null."""
-    return feed.withColumn(REASON, _object_reason(F.col("value"), object_keys("value"), as_map("value")))
+    staged = feed.withColumn("_p", as_map("value"))
+    checked = staged.select(*feed.columns, _object_reason(F.col("value"), F.col("_p")).alias(REASON))
+    return evaluated_once(checked, [REASON])
 
 
 def non_object_rows(feed: DataFrame) -> DataFrame:

@@ -20,24 +20,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import is_json_object, parse_fields, set_fields
+from feedworks.functions.json import as_map, has_repeated_field, optional_text, set_fields
+from feedworks.operators.decode import evaluated_once
 
 CUSTOMER_COLUMNS = ["customer_key", "name", "seq", "ts"]
 
 
-def customer_name(value: Column) -> Column:
-    """The ``name`` field as text: a string as given (spaces kept), '' when
-    absent or null, any other JSON value as its JSON text."""
-    return F.coalesce(parse_fields(value, text_fields=["name"])["name"], F.lit(""))
+def object_field(rows: DataFrame, name: str, alias: str) -> DataFrame:
+    """Add ``live`` (the value is a JSON object) and its field ``name`` as text, from one parse."""
+    parsed = F.col("_p")
+    live = F.coalesce(~has_repeated_field(parsed), F.lit(False))
+    staged = rows.withColumn("_p", as_map("value")).withColumn("live", live)
+    staged = staged.withColumn(alias, F.when(F.col("live"), optional_text("value", parsed, name))).drop("_p")
+    return evaluated_once(staged, ["live", alias])
 
 
 def customer_versions(log: DataFrame) -> DataFrame:
-    """Changelog records with a key, each as ``customer_key, seq, ts, state``."""
-    live = is_json_object("value")
-    state = F.struct(live.alias("live"), F.when(live, customer_name(F.col("value"))).alias("name"))
-    return log.filter(F.col("key").isNotNull()).select(
-        F.col("key").alias("customer_key"), "seq", "ts", state.alias("state")
-    )
+    """Changelog records with a key, each as ``customer_key, seq, ts, state``.
+
+    The name is a string as given (spaces kept), '' when absent or null, and any
+    other JSON value as it is written.
+    """
+    rows = object_field(log.filter(F.col("key").isNotNull()).select("key", "seq", "ts", "value"), "name", "name")
+    return rows.select(F.col("key").alias("customer_key"), "seq", "ts", F.struct("live", "name").alias("state"))
 
 
 def _live_table(reduced: DataFrame) -> DataFrame:
@@ -76,16 +81,14 @@ def customers_as_of(log: DataFrame, as_of) -> DataFrame:
     return _live_table(customer_versions(latest))
 
 
-def order_customer_key(value: Column) -> Column:
-    """An order's customer key: ``customerId`` as text ('' when absent or null)."""
-    return F.coalesce(parse_fields(value, text_fields=["customerId"])["customerId"], F.lit(""))
-
-
 def keyed_orders(orders: DataFrame) -> DataFrame:
-    """Order objects with their customer key (non-objects are dropped)."""
-    return orders.filter(is_json_object("value")).select(
-        "seq", "ts", order_customer_key(F.col("value")).alias("customer_key"), "value"
-    )
+    """Order objects with their customer key (non-objects are dropped).
+
+    The key is ``customerId`` as text: '' when absent or null, and a number as it
+    is written, so that ``7.0`` is not taken for customer ``7``.
+    """
+    rows = object_field(orders.select("seq", "ts", "value"), "customerId", "customer_key")
+    return rows.filter("live").select("seq", "ts", "customer_key", "value")
 
 
 def _enriched(rows: DataFrame) -> DataFrame:

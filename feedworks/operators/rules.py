@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import is_json_object, parse_fields, set_fields, whole_part
+from feedworks.functions.json import as_map, has_repeated_field, parse_fields, set_fields, whole_part
 from feedworks.functions.text import mask_ascii_digits, space_tokens
 
 
@@ -143,8 +143,12 @@ def order_routes(orders: DataFrame, threshold: int = ORDER_HIGH_PRICE) -> DataFr
 def edit_label(value: Column) -> Column:
     """'error' for a null or non-object value; 'bot' when field ``bot`` is
     JSON true or a string equal to 'true' ignoring case; otherwise 'not bot'."""
-    bot = parse_fields(value, text_fields=["bot"])["bot"]
-    return F.when(~is_json_object(value), "error").when(F.lower(bot) == "true", "bot").otherwise("not bot")
+
+    def label(parsed: Column) -> Column:
+        bot = F.lower(F.try_variant_get(parsed["bot"], "$", "string"))
+        return F.when(parsed.isNull() | has_repeated_field(parsed), "error").when(bot == "true", "bot").otherwise("not bot")
+
+    return F.get(F.transform(F.array(as_map(value)), label), F.lit(0))
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.decode import decode_orders
 from feedworks.operators.lookups import customer_versions as changelog_versions
-from feedworks.operators.lookups import customers_as_of, latest_customers, order_customer_key, version_intervals
+from feedworks.operators.lookups import customers_as_of, latest_customers, object_field, version_intervals
 from feedworks.plans.feeds import distinct_records
 from feedworks.sources.feeds import read_feed
 
@@ -47,7 +47,7 @@ def customer_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     many orders costs one row per task.
     """
     orders = decode_orders(distinct_records(read_feed(spark, data_dir, ORDERS)))
-    spent = orders.groupBy(order_customer_key(F.col("value")).alias("customer_key")).agg(
+    spent = object_field(orders.select("ts", "price", "value"), "customerId", "customer_key").groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("price").alias("total_amount"), F.max("ts").alias("last_order_ts")
     )
     customers = customer_latest(spark, data_dir).select("customer_key", "name")

@@ -17,19 +17,19 @@ folders, overwriting its partial output.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.functions.json import as_map, is_json_object, set_map_fields
+from feedworks.functions.json import is_json_object, set_fields, set_map_fields
 from feedworks.functions.text import format_utc, long_to_bytes, mask_ascii_digits
 from feedworks.operators import rules
-from feedworks.operators.decode import check_orders, check_transactions, non_object_rows
+from feedworks.operators.decode import REASON, check_orders, check_transactions, non_object_rows
 from feedworks.operators.encode import city_stats_payload, encode_label_count, windowed_count_text
-from feedworks.operators.lookups import customer_versions, enrich_as_of_versions, keyed_orders
+from feedworks.operators.lookups import customer_versions, keyed_orders
 from feedworks.operators.windows import mark_late
 from feedworks.plans.orders import window_city
 from feedworks.plans.transactions import (
@@ -41,16 +41,19 @@ from feedworks.plans.transactions import (
 )
 from feedworks.session import starts_streams
 from feedworks.sources.feeds import ENVELOPE, FEEDS, read_feed_stream
+from feedworks.streaming.lookup import with_customer_names
 from feedworks.streaming.sinks import (
+    AVAILABLE_NOW,
     BATCH,
     batch_folder,
-    file_names,
-    latest_by_key,
+    finish,
+    read_latest,
     read_log,
     read_table,
     start_appends,
     start_upserts,
     write_batch,
+    write_upserts,
 )
 
 
@@ -159,6 +162,7 @@ def start_order_city_totals(
             _city_changes(valid, "price"),
             _out(out_root, "city_stats"),
             _ckpt(out_root, "city_stats"),
+            ["city"],
             _city_stats(with_city=True),
             trigger,
         ),
@@ -167,7 +171,7 @@ def start_order_city_totals(
 
 def read_city_totals(spark: SparkSession, out_root: str, name: str = "city_stats") -> DataFrame:
     """Latest totals per city from an upsert log."""
-    latest = latest_by_key(read_log(spark, _out(out_root, name), CITY_TOTALS), ["city"])
+    latest = read_latest(spark, _out(out_root, name), CITY_TOTALS, ["city"])
     return latest.select("city", "order_count", "total_amount")
 
 
@@ -208,33 +212,23 @@ WINDOWED = T.StructType(
 )
 
 
-def monitor_values(valid: DataFrame) -> DataFrame:
-    """Per decoded row: tier, flag and the three rewritten payloads.
+def monitor_values(parsed: Column) -> dict[str, Column]:
+    """Tier, flag and the three rewritten payloads of a transaction, for :func:`check_transactions`.
 
-    Each payload is parsed into a map once; the risk band, the scrutiny flag
-    and the masked customer id are written into copies of that one parse.
+    ``parsed`` is the payload as the check reads it; the risk band, the scrutiny
+    flag and the masked customer id are written into copies of it.
     """
-    tier = rules.amount_tier(F.col("amount"))
     flagged = rules.is_high_risk(F.col("amount"), F.col("channel"))
-    staged = valid.select("seq", "topic_partition", "key", "channel", "amount", "customer_id", "value", as_map("value").alias("_m"))
-    band = rules.risk_level(F.col("amount"))
-    masked = mask_ascii_digits("customer_id")
-    computed = staged.select(
-        "seq",
-        "topic_partition",
-        "key",
-        "channel",
-        "value",
-        tier.alias("tier"),
-        flagged.alias("flagged"),
-        set_map_fields(F.col("_m"), {"riskLevel": band}).alias("enriched"),
-        F.when(
-            flagged,
-            set_map_fields(F.col("_m"), {"HIGH_RISK": F.lit(True), "reason": F.lit(rules.SCRUTINY_REASON)}),
-        ).alias("scrutiny"),
-        F.concat(F.lit(rules.LOG_PREFIX), set_map_fields(F.col("_m"), {"customerId": masked})).alias("line"),
-    )
-    return computed
+    reason = {"HIGH_RISK": F.lit(True), "reason": F.lit(rules.SCRUTINY_REASON)}
+    masked = set_map_fields(parsed, {"customerId": mask_ascii_digits("customer_id")})
+    values = {
+        "tier": rules.amount_tier(F.col("amount")),
+        "flagged": flagged,
+        "enriched": set_map_fields(parsed, {"riskLevel": rules.risk_level(F.col("amount"))}),
+        "scrutiny": F.when(flagged, set_map_fields(parsed, reason)),
+        "line": F.concat(F.lit(rules.LOG_PREFIX), masked),
+    }
+    return {name: F.when(F.col(REASON).isNull(), value) for name, value in values.items()}
 
 
 def keyed_records(computed: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFrame:
@@ -257,61 +251,30 @@ def keyed_records(computed: DataFrame, identity: Sequence[str] = ("seq",)) -> Da
     )
 
 
-CITY_STATE = T.StructType(CITY_TOTALS.fields[:3])
+DECODED = T.StructType(
+    [
+        *ENVELOPE.fields,
+        *[T.StructField(n, T.StringType()) for n in ("transaction_id", "customer_id")],
+        T.StructField("amount", T.DoubleType()),
+        *[T.StructField(n, T.StringType()) for n in ("channel", "city", REASON, "tier")],
+        T.StructField("flagged", T.BooleanType()),
+        *[T.StructField(n, T.StringType()) for n in ("enriched", "scrutiny", "line")],
+    ]
+)
 
 
-def advance_city_totals(valid: DataFrame, out_root: str, batch_id: int) -> None:
-    """Add one micro-batch of transactions to the running totals per city.
+def write_monitor_batch(decoded: DataFrame, out_root: str, batch_id: int) -> None:
+    """Write the stateless outputs of one micro-batch of decoded transactions.
 
-    The totals after each batch are a version of their own, so a replayed batch
-    starts from the same totals; the cities it changed are logged as upserts.
+    The five keyed outputs go to one table partitioned by topic, the masked log
+    to a text log and the quarantine to its own table -- three writes, each under
+    the batch id with overwrite so a replayed batch replaces its own output.
     """
-    state_root = _out(out_root, "city_state")
-    stored = _previous_state(valid.sparkSession, state_root, batch_id, CITY_STATE).withColumn("changed", F.lit(False))
-    both = stored.unionByName(_city_changes(valid, "amount").withColumn("changed", F.lit(True)))
-    totals = both.groupBy("city").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("total_amount").alias("total_amount"),
-        F.bool_or("changed").alias("changed"),
-    ).persist()
-    try:
-        changes = totals.filter("changed").drop("changed")
-        write_batch(_city_stats(with_city=False)(changes), _out(out_root, "city_stats"), batch_id)
-        write_batch(totals.drop("changed"), state_root, batch_id)
-    finally:
-        totals.unpersist()
-
-
-def write_monitor_batch(
-    checked: DataFrame, out_root: str, batch_id: int, with_windows: bool = False, with_totals: bool = False
-) -> None:
-    """Write the outputs of one micro-batch of the monitor.
-
-    The batch is decoded once and cached.  The five keyed outputs go to one
-    table partitioned by topic, the masked log to a text log and the
-    quarantine to its own table -- three writes, each under the batch id with
-    overwrite so a replayed batch replaces its own output.  With
-    ``with_windows`` the same batch also advances the five-minute windows on
-    the shared clock (:func:`advance_on_time_windows`), ``with_totals`` the
-    totals per city (:func:`advance_city_totals`).
-    """
-    checked = checked.persist()
-    valid = checked.filter(F.col("reason").isNull())
-    computed = monitor_values(valid).persist()
-    try:
-        write_batch(keyed_records(computed), _out(out_root, "keyed"), batch_id, partition_by=["topic"])
-        write_batch(computed.select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
-        rejects = checked.filter(F.col("reason").isNotNull()).select(*[f.name for f in TXN_REJECTS.fields])
-        write_batch(rejects, _out(out_root, "rejects"), batch_id)
-        if with_totals:
-            advance_city_totals(valid, out_root, batch_id)
-        if with_windows:
-            advance_on_time_windows(
-                checked.sparkSession, valid, _windows_root(out_root), batch_id, "5 minutes", _windowed_count
-            )
-    finally:
-        computed.unpersist()
-        checked.unpersist()
+    valid = decoded.filter(F.col(REASON).isNull())
+    write_batch(keyed_records(valid), _out(out_root, "keyed"), batch_id, partition_by=["topic"])
+    write_batch(valid.select("line"), _out(out_root, "masked_log"), batch_id, fmt="text")
+    rejects = decoded.filter(F.col(REASON).isNotNull()).select(*[f.name for f in TXN_REJECTS.fields])
+    write_batch(rejects, _out(out_root, "rejects"), batch_id)
 
 
 MONITOR_PARTS = ("outputs", "city_stats", "windowed")
@@ -329,77 +292,71 @@ def start_transaction_monitor(
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
-    All parts are steps of one query, which decodes every record once.  ``parts``
-    may start a subset; a part without ``outputs`` is a query of its own, with its
-    own checkpoint.  Restart a folder with the parts it was started with:
+    One query decodes every record and appends it, with its rewritten payloads,
+    to a table that takes each micro-batch exactly once.  The parts are queries
+    over that table; none parses a payload, and each reads only its columns:
 
     * ``outputs`` -- per micro-batch: high and medium tiers, scrutiny,
       risk-banded enrichment, channel re-keying, the masked log and the
       quarantine (:func:`write_monitor_batch`);
-    * ``city_stats`` -- running count and amount per city, logged as upserts
-      keyed by city with JSON ``{orderCount, totalAmount}``;
+    * ``city_stats`` -- running count and amount per city in Spark's state,
+      logged as upserts keyed by city with JSON ``{orderCount, totalAmount}``;
     * ``windowed`` -- five-minute counts per city with zero grace, logged as
       upserts keyed by city with text ``WindowedCount: n``.  With
       ``exact_windows`` lateness is judged on the shared arrival-order clock
       (:func:`advance_on_time_windows`), otherwise by Spark's zero-second
-      watermark, which advances once per micro-batch, in a query of its own.
-    """
-
-    def source():
-        return check_transactions(read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger))
+      watermark, which advances once per micro-batch.
 
+    A single part reads the feed itself.  Restart a folder with the parts it was
+    started with.  With an available-now trigger the function returns when all
+    available records are decoded.
+    """
+    trigger = trigger or AVAILABLE_NOW
+    feed = read_feed_stream(spark, source_dir, "txn_feed", max_files_per_trigger)
     queries = []
-    shared_windows = "outputs" in parts and "windowed" in parts and exact_windows
-    shared_totals = "outputs" in parts and "city_stats" in parts
-
-    def outputs_batch(batch: DataFrame, batch_id: int) -> None:
-        write_monitor_batch(batch, out_root, batch_id, shared_windows, shared_totals)
+    if len(parts) > 1:
+        table = _out(out_root, "decoded")
+        decode = start_appends(check_transactions(feed, monitor_values), table, _ckpt(out_root, "decoded"), trigger)
+        if "availableNow" in trigger:
+            finish(decode)
+        queries.append(decode)
+        decoded = spark.readStream.schema(DECODED).parquet(table)
+    else:
+        decoded = check_transactions(feed, monitor_values if "outputs" in parts else None)
+    valid = decoded.filter(F.col(REASON).isNull())
+
+    def start_batches(rows: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> None:
+        stream = rows.writeStream.option("checkpointLocation", _ckpt(out_root, name))
+        queries.append(stream.foreachBatch(write).trigger(**trigger).start())
+
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
+        if len(parts) == 1:  # decoded here, and written three times
+            batch = batch.persist()
+        write_monitor_batch(batch, out_root, batch_id)
+        batch.unpersist()
 
     if "outputs" in parts:
-        queries.append(
-            source()
-            .writeStream.option("checkpointLocation", _ckpt(out_root, "outputs"))
-            .foreachBatch(outputs_batch)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
+        start_batches(decoded, "outputs", write_outputs)
+    if "city_stats" in parts:
+        totals = _city_changes(valid, "amount")
+        encode = _city_stats(with_city=False)
+        queries.append(start_upserts(totals, _out(out_root, "city_stats"), _ckpt(out_root, "city_stats"), ["city"], encode, trigger))
+    if "windowed" in parts and exact_windows:
+        start_batches(
+            valid.select("seq", "ts", "city"),
+            "windowed",
+            lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "5 minutes", _windowed_count),
         )
-    if "city_stats" in parts and not shared_totals:
-        valid = source().filter(F.col("reason").isNull())
-        queries.append(
-            start_upserts(
-                _city_changes(valid, "amount"),
-                _out(out_root, "city_stats"),
-                _ckpt(out_root, "city_stats"),
-                _city_stats(with_city=False),
-                trigger,
-            )
-        )
-    if "windowed" in parts and exact_windows and not shared_windows:
-        rows = source().filter(F.col("reason").isNull()).select("seq", "ts", "city")
-        queries.append(
-            rows.writeStream.option("checkpointLocation", _ckpt(out_root, "windowed"))
-            .foreachBatch(
-                lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "5 minutes", _windowed_count)
-            )
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    if "windowed" in parts and not exact_windows:
-        valid = source().filter(F.col("reason").isNull())
+    elif "windowed" in parts:
         windowed_changes = (
             valid.withWatermark("ts", "0 seconds")
             .groupBy(F.window("ts", "5 minutes").alias("w"), "city")
             .agg(F.count(F.lit(1)).alias("count"))
             .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
         )
+        windows = _out(_windows_root(out_root), "windows")
         queries.append(
-            start_upserts(
-                windowed_changes,
-                _out(_windows_root(out_root), "windows"),
-                _ckpt(out_root, "windowed"),
-                _windowed_count,
-                trigger,
-            )
+            start_upserts(windowed_changes, windows, _ckpt(out_root, "windowed"), ["city", "window_start"], _windowed_count, trigger)
         )
     return queries
 
@@ -420,8 +377,8 @@ def read_monitor_rejects(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_windowed(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest count per city and window from a windowed upsert log."""
-    log = read_log(spark, _out(_windows_root(out_root), "windows"), WINDOWED)
-    return latest_by_key(log, ["city", "window_start"]).select("city", "window_start", "window_end", "count")
+    latest = read_latest(spark, _out(_windows_root(out_root), "windows"), WINDOWED, ["city", "window_start"])
+    return latest.select("city", "window_start", "window_end", "count")
 
 
 # ------------------------------------------------------------------ order windows
@@ -442,7 +399,7 @@ def start_order_windows(
         .agg(F.count(F.lit(1)).alias("count"))
         .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
-    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), _window_payload, trigger)]
+    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), ["city", "window_start"], _window_payload, trigger)]
 
 
 # ------------------------------------------------------------ edits and words
@@ -483,7 +440,7 @@ def start_edit_counts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = encode_label_count(batch).persist()
         try:
-            write_batch(batch, _out(out_root, "statistics"), batch_id)
+            write_upserts(batch, _out(out_root, "statistics"), batch_id, ["label"])
             lines = batch.select(F.concat(F.col("label"), F.lit(": "), F.col("count").cast("string")).alias("line"))
             write_batch(lines, log_root, batch_id, fmt="text")
         finally:
@@ -493,14 +450,14 @@ def start_edit_counts(
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", _ckpt(out_root, "statistics"))
         .foreachBatch(sink)
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return [query]
 
 
 def read_edit_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_by_key(read_log(spark, _out(out_root, "statistics"), LABEL_COUNTS), ["label"])
+    return read_latest(spark, _out(out_root, "statistics"), LABEL_COUNTS, ["label"]).drop(BATCH)
 
 
 @starts_streams
@@ -516,6 +473,7 @@ def start_word_counts(
             changes,
             _out(out_root, "word_counts"),
             _ckpt(out_root, "word_counts"),
+            ["word"],
             lambda b: b.withColumn("count_bytes", long_to_bytes("count")),
             trigger,
         )
@@ -523,12 +481,12 @@ def start_word_counts(
 
 
 def read_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_by_key(read_log(spark, _out(out_root, "word_counts"), WORD_COUNTS), ["word"])
+    return read_latest(spark, _out(out_root, "word_counts"), WORD_COUNTS, ["word"]).drop(BATCH)
 
 
 # ------------------------------------------------------ customer table and joins
 
-STATE = T.StructType(
+CUSTOMERS = T.StructType(
     [
         T.StructField("customer_key", T.StringType()),
         T.StructField("seq", T.LongType()),
@@ -541,68 +499,26 @@ STATE = T.StructType(
 )
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType = STATE) -> DataFrame:
-    """The state written by the previous batch (empty before the first)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
-
-
-def _last_commit(spark: SparkSession, checkpoint: str) -> int | None:
-    """The newest micro-batch that a query finished, from the names in its commit log."""
-    commits = file_names(spark, os.path.join(checkpoint, "commits"))
-    return commits.agg(F.max(F.regexp_extract("path", r"/([0-9]+)$", 1).try_cast("bigint"))).first()[0]
-
-
-def merge_versions(previous: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Per key, the version that is last by ``order`` among stored and new ones.
-
-    Tombstones are kept in the state (``live = false``) so that a record older
-    than a stored delete is still recognised as older and ignored.
-    """
-    both = previous.unionByName(batch.select(*STATE.fieldNames()))
-    newest = both.groupBy("customer_key").agg(F.max_by(F.struct("seq", "ts", "state"), F.struct(*order)).alias("r"))
-    return newest.select("customer_key", "r.seq", "r.ts", "r.state")
-
-
-def merge_customer_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int) -> None:
-    """Merge one changelog micro-batch into the customer table: version
-    ``batch_id`` is version ``batch_id - 1`` with this batch's records applied."""
-    root = _out(out_root, "customers")
-    merged = merge_versions(_previous_state(spark, root, batch_id), customer_versions(batch), ["seq"])
-    write_batch(merged, root, batch_id)
-
-
 @starts_streams
 def start_customer_table(
     spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
-    """Keep the customer table current by merging each changelog batch into it.
+    """Keep the customer table current from the changelog: per key the record with the largest seq.
 
-    Batch ``n`` reads the table version written by batch ``n - 1``, applies
-    its records (largest seq wins, tombstones delete) and writes version
-    ``n``; a replayed batch recomputes the same version from the same input.
+    The newest record of every key is Spark's state; a micro-batch writes the
+    customers it changed and no others.  Deletes stay, as rows that are not live, so that
+    an older record arriving late is still recognised as older.
     """
     log = read_feed_stream(spark, source_dir, "customer_log", max_files_per_trigger)
-    query = (
-        log.writeStream.option("checkpointLocation", _ckpt(out_root, "customers"))
-        .foreachBatch(lambda batch, batch_id: merge_customer_batch(spark, batch, out_root, batch_id))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    return [query]
+    newest = customer_versions(log).groupBy("customer_key").agg(F.max_by(F.struct("seq", "ts", "state"), "seq").alias("r"))
+    changes = newest.select("customer_key", "r.seq", "r.ts", "r.state")
+    return [start_upserts(changes, _out(out_root, "customers"), _ckpt(out_root, "customers"), ["customer_key"], trigger=trigger)]
 
 
 def read_customer_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The live customers of the newest finished table version.
-
-    A version that a micro-batch is still writing, or left half-written, is not read.
-    """
-    version = _last_commit(spark, _ckpt(out_root, "customers"))
-    current = _previous_state(spark, _out(out_root, "customers"), 0 if version is None else version + 1)
-    return current.filter(F.col("state.live")).select(
-        "customer_key", F.col("state.name").alias("name"), "seq", "ts"
-    )
+    """The live customers."""
+    current = read_latest(spark, _out(out_root, "customers"), CUSTOMERS, ["customer_key"])
+    return current.filter(F.col("state.live")).select("customer_key", F.col("state.name").alias("name"), "seq", "ts")
 
 
 ENRICHED = T.StructType(
@@ -614,41 +530,6 @@ ENRICHED = T.StructType(
     ]
 )
 
-# Versions carried over from earlier batches sort before every record of the
-# current batch.
-_BEFORE_ALL = "0001-01-01 00:00:00"
-
-
-def newer_versions(customers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave out versions that arrive later than a newer one already stored.
-
-    The state ignores them, so the orders of their micro-batch must as well.
-    """
-    held = stored.select("customer_key", F.struct("ts", "seq").alias("_held"))
-    newer = F.col("_held").isNull() | (F.struct("ts", "seq") > F.col("_held"))
-    return customers.join(held, "customer_key", "left").filter(newer).drop("_held")
-
-
-def enrich_batch(spark: SparkSession, batch: DataFrame, state_root: str, out_root: str, batch_id: int) -> None:
-    """One micro-batch of the order enrichment job.
-
-    The customer state left by the previous batch counts as known before any
-    record of this batch; inside the batch, customers and orders are applied
-    in (ts, customers first, seq) order with the point-in-time join, and the
-    state is advanced to the last version per key.
-    """
-    batch = batch.persist()
-    try:
-        previous = _previous_state(spark, state_root, batch_id)
-        carried = previous.withColumn("ts", F.lit(_BEFORE_ALL).cast("timestamp"))
-        customers = newer_versions(customer_versions(batch.filter(F.col("feed") == "customer_log")), previous)
-        orders = keyed_orders(batch.filter(F.col("feed") == "order_feed"))
-        enriched = enrich_as_of_versions(orders, carried.unionByName(customers))
-        write_batch(enriched, _out(out_root, "enriched"), batch_id)
-        write_batch(merge_versions(previous, customers, ["ts", "seq"]), state_root, batch_id)
-    finally:
-        batch.unpersist()
-
 
 @starts_streams
 def start_order_enrichment(
@@ -656,28 +537,21 @@ def start_order_enrichment(
 ) -> list[StreamingQuery]:
     """Join the live order stream to the live customer changelog.
 
-    Both feeds are read as one stream (a union tagged by feed), so every
-    micro-batch sees the customers and orders that arrived together.  The
-    customer table is versioned per batch in the shared folder; unmatched
-    orders are dropped for good.  Output records are keyed by customer id.
+    Both feeds are read as one stream, so every micro-batch sees the customers
+    and orders that arrived together; inside it they apply in order of time.
+    Each customer's newest record is keyed state (see :mod:`feedworks.streaming.lookup`), so
+    a micro-batch touches only its own customers.  Unmatched orders are dropped for
+    good.  Output records are keyed by customer id and appended exactly once.
     """
-    state_root = _out(out_root, "customer_state")
-    orders = read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger).withColumn("feed", F.lit("order_feed"))
-    customers = read_feed_stream(spark, source_dir, "customer_log", max_files_per_trigger).withColumn(
-        "feed", F.lit("customer_log")
-    )
-    query = (
-        orders.unionByName(customers)
-        .writeStream.option("checkpointLocation", _ckpt(out_root, "enrichment"))
-        .foreachBatch(lambda b, i: enrich_batch(spark, b, state_root, out_root, i))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    return [query]
+    orders = keyed_orders(read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger))
+    customers = customer_versions(read_feed_stream(spark, source_dir, "customer_log", max_files_per_trigger))
+    found = with_customer_names(orders, customers)
+    enriched = found.withColumn("value", set_fields("value", {"name": F.col("name")})).select(*ENRICHED.fieldNames())
+    return [start_appends(enriched, _out(out_root, "enriched"), _ckpt(out_root, "enrichment"), trigger)]
 
 
 def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_log(spark, _out(out_root, "enriched"), ENRICHED).drop(BATCH)
+    return read_table(spark, _out(out_root, "enriched"), ENRICHED)
 
 
 # ----------------------------------------------------------------- order routes
@@ -722,7 +596,7 @@ def start_order_routes(
     query = (
         orders.writeStream.option("checkpointLocation", _ckpt(out_root, "routes"))
         .foreachBatch(lambda b, i: write_routes_batch(b, out_root, i))
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return [query]
@@ -758,6 +632,13 @@ LATE_ROWS = T.StructType(
 WINDOW_UPDATES = T.StructType(list(OPEN_WINDOWS.fields) + [T.StructField("out_key", T.StringType()), T.StructField("value", T.StringType())])
 
 
+def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The state written by the previous batch (empty before the first)."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
+
+
 def advance_on_time_windows(
     spark: SparkSession, rows: DataFrame, state_root: str, batch_id: int, size: str, encode
 ) -> None:
@@ -797,7 +678,7 @@ def advance_on_time_windows(
             "count", F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))
         )
         changed = merged.filter(F.col("added").isNotNull()).select(*OPEN_WINDOWS.fieldNames())
-        write_batch(encode(changed), _out(state_root, "windows"), batch_id)
+        write_upserts(encode(changed), _out(state_root, "windows"), batch_id, ["city", "window_start"])
 
         latest = marked.agg(F.unix_micros(F.max("ts"))).first()[0]
         clock = max([t for t in (seed, latest) if t is not None], default=None)
@@ -836,7 +717,7 @@ def start_order_windows_on_time(
         .foreachBatch(
             lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "2 minutes", _window_payload)
         )
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return [query]
@@ -844,8 +725,7 @@ def start_order_windows_on_time(
 
 def read_on_time_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Latest count per city and window, with the bounds as UTC text."""
-    log = read_log(spark, _out(_windows_root(out_root), "windows"), WINDOW_UPDATES)
-    latest = latest_by_key(log, ["city", "window_start"])
+    latest = read_latest(spark, _out(_windows_root(out_root), "windows"), WINDOW_UPDATES, ["city", "window_start"])
     return latest.select(
         "city",
         "window_start",

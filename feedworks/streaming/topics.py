@@ -48,7 +48,7 @@ Publish = Callable[[DataFrame, int], None]
 
 
 def _transaction_outputs(valid: DataFrame) -> DataFrame:
-    return jobs.keyed_records(jobs.monitor_values(valid), IDENTITY)
+    return jobs.keyed_records(valid, IDENTITY)
 
 
 def _order_outputs(orders: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def start_transaction_topics(
     spark: SparkSession, records: DataFrame, out_root: str, publish: Publish | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Transaction monitoring from topic to topic: tiers, scrutiny, risk bands and channels."""
-    checked = check_transactions(delivered_once(to_envelope(records)))
+    checked = check_transactions(delivered_once(to_envelope(records)), jobs.monitor_values)
     return _start(checked, _transaction_outputs, out_root, "transactions", publish, trigger)
 
 

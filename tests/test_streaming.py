@@ -18,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from feedworks.plans import customers, edits, orders, transactions, words
-from feedworks.streaming import jobs
+from feedworks.streaming import jobs, sinks
 from feedworks.streaming.sinks import finish
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -109,13 +109,11 @@ def test_monitor_restart_and_replay(spark, sf_dir, scratch):
     assert sorted(r["value"] for r in lines) == sorted(r["line"] for r in transactions.txn_masked_log(spark, sf_dir).collect())
 
     # A batch replayed after a failure overwrites its own output.
-    from feedworks.operators.decode import check_transactions
-    from feedworks.sources.feeds import read_feed
-
     before = jobs.read_monitor_outputs(spark, out).count()
-    replay = check_transactions(read_feed(spark, staged, "txn_feed-000"))
-    jobs.write_monitor_batch(replay, out, 0)
-    jobs.write_monitor_batch(replay, out, 0)
+    replay = spark.read.schema(jobs.DECODED).parquet(os.path.join(out, "decoded"))
+    replay = replay.filter(replay.seq < pq.read_table(paths[2])["seq"][0].as_py())  # what the first run decoded
+    for _ in range(2):
+        jobs.write_monitor_batch(replay, out, 0)
     assert jobs.read_monitor_outputs(spark, out).count() == before
 
 
@@ -124,8 +122,7 @@ def test_monitor_resumes_after_broken_writes(spark, sf_dir, scratch, monkeypatch
     staged = os.path.join(scratch, "staged")
     os.makedirs(staged)
     source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
-    publish(split_by_seq(sf_dir, "txn_feed", 3, staged), source)
-    write, broken = jobs.write_batch, {("keyed", 0), ("city_state", 1), ("open_windows", 1), ("clock", 2)}
+    write, broken = sinks.write_batch, {("keyed", 0), ("city_stats", 1), ("open_windows", 1), ("clock", 2), ("windows", 2)}
 
     def write_or_break(df, root, batch_id, *args, **kwargs):
         place = (os.path.basename(root), batch_id)
@@ -136,11 +133,14 @@ def test_monitor_resumes_after_broken_writes(spark, sf_dir, scratch, monkeypatch
         write(df, root, batch_id, *args, **kwargs)
 
     monkeypatch.setattr(jobs, "write_batch", write_or_break)
-    run = lambda: finish(*jobs.start_transaction_monitor(spark, source, out, AVAILABLE_NOW, max_files_per_trigger=1))
-    for _ in range(len(broken)):
-        with pytest.raises(StreamingQueryException):
-            run()
-    run()
+    monkeypatch.setattr(sinks, "write_batch", write_or_break)
+    run = lambda: finish(*jobs.start_transaction_monitor(spark, source, out, AVAILABLE_NOW))
+    for batch, path in enumerate(split_by_seq(sf_dir, "txn_feed", 3, staged)):
+        publish([path], source)
+        while any(n == batch for _, n in broken):
+            with pytest.raises(StreamingQueryException):
+                run()
+        run()
     assert not broken
     got, expect = jobs.read_monitor_outputs(spark, out), transactions.transaction_monitor(spark, sf_dir)
     assert got.count() == expect.count()
@@ -215,16 +215,26 @@ def test_customer_table_merge_restart(spark, sf_dir, scratch):
     expect = as_set(customers.customer_latest(spark, sf_dir), cols)
     assert as_set(jobs.read_customer_table(spark, out), cols) == expect
 
-    # Replaying the last batch after a failure leaves the table unchanged.
-    from feedworks.sources.feeds import read_feed
+    # A batch writes the customers it changed and no others.
+    changed = spark.read.parquet(os.path.join(out, "customers", "batch_id=3"))
+    assert as_set(changed, ["customer_key"]) <= {(k,) for k in pq.read_table(paths[3])["key"].to_pylist()}
 
-    last = spark.read.parquet(os.path.join(out, "customers")).agg({"batch_id": "max"}).first()[0]
-    replay = read_feed(spark, staged, "customer_log-003")
-    jobs.merge_customer_batch(spark, replay, out, last)
-    assert as_set(jobs.read_customer_table(spark, out), cols) == expect
-    # A version whose micro-batch has not finished is not read.
-    jobs.write_batch(spark.createDataFrame([], jobs.STATE), os.path.join(out, "customers"), last + 1)
-    assert as_set(jobs.read_customer_table(spark, out), cols) == expect
+
+def test_long_update_logs_are_read_from_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 4)
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.IntegerType())])
+    for n in range(15):
+        sinks.write_upserts(spark.createDataFrame([(n % 3, n), (n, n)], schema).dropDuplicates(["k"]).coalesce(1), scratch, n, ["k"])
+    newest = {k: max(n for n in range(15) if n == k or n % 3 == k) for k in range(15)}
+    latest = lambda: sinks.read_latest(spark, scratch, schema, ["k"])
+    assert {r.k: r.v for r in latest().collect()} == newest
+    folders = {os.path.dirname(f).partition(scratch)[2] for f in latest().inputFiles()}
+    assert folders == {"/_snapshots/upto=11", "/batch_id=12", "/batch_id=13", "/batch_id=14"}
+    # A snapshot that broke off is passed over; the repeated batch completes it.
+    shutil.copytree(f"{scratch}/_snapshots/upto=3", f"{scratch}/_snapshots/upto=14", ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert {r.k: r.v for r in latest().collect()} == newest
+    sinks.write_upserts(spark.createDataFrame([(2, 11), (11, 11)], schema), scratch, 11, ["k"])
+    assert {r.k: r.v for r in latest().collect()} == newest
 
 
 def test_order_enrichment_matches_point_in_time_join(spark, sf_dir, scratch):
@@ -368,16 +378,22 @@ def test_late_customer_record_never_wins(spark, scratch):
     from feedworks.sources.feeds import ENVELOPE
 
     at = lambda minute: datetime(2025, 3, 4, 12, minute)
-    order = lambda seq, minute: (seq, 0, at(minute), None, '{"orderId": "o", "customerId": 7}', "order_feed")
+    order = lambda seq, minute: ("order_feed", (seq, 0, at(minute), None, '{"orderId": "o", "customerId": 7}'))
     batches = [
-        [(1, 0, at(10), "7", '{"name": "B"}', "customer_log")],
-        [(2, 0, at(5), "7", '{"name": "A"}', "customer_log"), order(3, 20)],
+        [("customer_log", (1, 0, at(10), "7", '{"name": "B"}')), order(9, 10), order(10, 9)],
+        [("customer_log", (2, 0, at(5), "7", '{"name": "A"}')), order(3, 20)],
         [order(4, 30)],
+        [("customer_log", (5, 0, at(40), "7", None)), order(6, 39), order(7, 40)],
+        [order(8, 50)],
     ]
-    schema = T.StructType([*ENVELOPE.fields, T.StructField("feed", T.StringType())])
-    for n, rows in enumerate(batches):
-        jobs.enrich_batch(spark, spark.createDataFrame(rows, schema), f"{scratch}/state", f"{scratch}/out", n)
-    assert {(r.seq, r.name) for r in jobs.read_enriched(spark, f"{scratch}/out").collect()} == {(3, "B"), (4, "B")}
+    source, out = os.path.join(scratch, "{feed}"), os.path.join(scratch, "out")
+    for feed in ("order_feed", "customer_log"):
+        spark.createDataFrame([], ENVELOPE).write.parquet(source.format(feed=feed))
+    for records in batches:
+        for feed, row in records:
+            spark.createDataFrame([row], ENVELOPE).write.mode("append").parquet(source.format(feed=feed))
+        finish(*jobs.start_order_enrichment(spark, source, out, AVAILABLE_NOW))
+    assert {(r.seq, r.name) for r in jobs.read_enriched(spark, out).collect()} == {(9, "B"), (3, "B"), (4, "B"), (6, "B")}
 
 
 @pytest.mark.parametrize("exact", [True, False])

@@ -23,29 +23,43 @@ from feedworks.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that their nearest labelled examples mark as toxic."""
+    """Leave out documents that their nearest labelled examples mark as toxic.
+
+    Null and empty texts stay; of repeated rows all stay or none.
+    """
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    return toxicity_scores(docs, docs, labels).filter("predicted = 0").select(docs.columns)
+    # Whole rows travel in one column, so that no column of the documents can clash with a score.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return toxicity_scores(rows, docs, labels).filter("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Texts without words are copies of each other, so one of them stays.
+    Repeated rows of one id, and rows without an id, stay.
+    """
     groups = simhash_groups(docs, shingle_words=3, distance=2)
-    return docs.join(groups.filter("doc_id <> component_id"), "doc_id", "left_anti")
+    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item."""
+    """Leave out documents that hold ten consecutive words of a benchmark item; texts without words stay."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
     found = benchmark_matches(docs, benchmark).filter("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that their sources meet the target weights."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.filter("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Repeat or leave out documents so that their sources meet the target weights.
+
+    A null source is a source of its own.  Documents without words have no
+    weight and go.  Repeated rows of one id are taken equally often.
+    """
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("document"))
+    taken = rows.join(copies.filter("times > 0"), F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

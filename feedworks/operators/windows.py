@@ -29,6 +29,11 @@ def window_bounds(ts: Column, size: str) -> tuple[Column, Column]:
     return w["start"], w["end"]
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def with_window(rows: DataFrame, size: str, time_col: str = "ts") -> DataFrame:
     """Add ``window_start`` and ``window_end`` columns."""
     start, end = window_bounds(F.col(time_col), size)

@@ -143,7 +143,7 @@ UNION ALL SELECT 'transactions.by.channel', seq, channel FROM valid"""
 VALID_ORDERS = f"""
 WITH {_OBJECTS.format(feed="order_feed")},
 fields AS (
-    SELECT seq, ts, key, value, obj,
+    SELECT seq, topic_partition, ts, key, value, obj,
            {_STRING.format(f="orderId")} AS order_id,
            CASE WHEN json_type(obj, '$.customerId') IN ('BIGINT', 'UBIGINT')
                      THEN TRY_CAST(json_extract_string(obj, '$.customerId') AS BIGINT)
@@ -332,3 +332,68 @@ TXN_CHANNEL_WINDOWS = _on_valid(
        count(*) AS count
 FROM valid GROUP BY 1, 2"""
 )
+
+# --------------------------------------------------------------------- reports
+
+# Retries of a record differ only in seq.
+_REPORTED = """(SELECT min(seq) AS seq, topic_partition, ts, key, value, {fields}
+    FROM ({valid}) GROUP BY ALL)"""
+_REPORTED_TXNS = _REPORTED.format(valid=VALID_TRANSACTIONS, fields="customer_id, amount, channel, city")
+_REPORTED_ORDERS = _REPORTED.format(valid=VALID_ORDERS, fields="price, city")
+_REPORT_KEY = "upper(replace(trim(city, ' '), 'ß', 'ss')) AS city, CAST(timezone('UTC', ts) AS DATE) AS day"
+
+CITY_DAILY_REPORT = f"""WITH entries AS (
+    SELECT {_REPORT_KEY}, 1 AS t, amount, CAST({_FLAGGED} AS INT) AS flagged, 0 AS o, 0.0 AS price FROM {_REPORTED_TXNS}
+    UNION ALL SELECT {_REPORT_KEY}, 0, 0.0, 0, 1, price FROM {_REPORTED_ORDERS}
+)
+SELECT city, day, sum(t) AS txn_count, sum(amount) AS txn_amount, sum(flagged) AS high_risk_count,
+       sum(o) AS order_count, sum(price) AS order_amount
+FROM entries GROUP BY 1, 2"""
+
+SCRUTINY_REPORT = f"""WITH txns AS MATERIALIZED (SELECT * FROM {_REPORTED_TXNS})
+SELECT t.seq, t.customer_id, t.ts, t.amount, count(o.seq) AS recent_count, coalesce(sum(o.amount), 0) AS recent_amount
+FROM (SELECT * FROM txns WHERE {_FLAGGED}) t
+LEFT JOIN txns o ON o.customer_id = t.customer_id AND o.seq <> t.seq AND o.ts BETWEEN t.ts - INTERVAL 5 MINUTE AND t.ts
+GROUP BY ALL"""
+
+TOPIC_REPLAY_RANGES = f"""WITH records AS (
+    {" UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, topic_partition, seq, max(ts) AS ts FROM {feed} GROUP BY ALL"
+        for feed in ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")
+    )}
+),
+placed AS (
+    SELECT *, row_number() OVER line - 1 AS place, CAST(timezone('UTC', max(ts) OVER line) AS DATE) AS day
+    FROM records WINDOW line AS (PARTITION BY feed, topic_partition ORDER BY seq ROWS UNBOUNDED PRECEDING)
+)
+SELECT feed, topic_partition, day, min(place) AS start_offset, max(place) + 1 AS end_offset,
+       count(*) FILTER (CAST(timezone('UTC', ts) AS DATE) < day) AS late_records
+FROM placed GROUP BY 1, 2, 3"""
+
+DAILY_CLOSING = _on_valid(
+    """, arrived AS (
+    SELECT city, amount, CAST(timezone('UTC', max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING)) AS DATE) AS closed
+    FROM valid
+)
+SELECT day, city, count(*) AS order_count, sum(amount) AS total_amount
+FROM (SELECT DISTINCT closed AS day FROM arrived) JOIN arrived ON closed <= day GROUP BY 1, 2"""
+)
+
+_PARTITION_CLOCK = "max(ts) OVER (PARTITION BY topic_partition ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_UTC_TEXT = "strftime(timezone('UTC', {0}), '%Y-%m-%d %H:%M:%S')"
+
+PUBLISHED_WINDOWS = f"""WITH txns AS (
+    SELECT city, {_window(300)} AS window_start, {_window(300)} + INTERVAL 5 MINUTE AS window_end, {_PARTITION_CLOCK} AS clock
+    FROM ({VALID_TRANSACTIONS})
+),
+orders AS (
+    SELECT {_ORDER_CITY} AS city, {_window(120)} AS window_start, {_window(120)} + INTERVAL 2 MINUTE AS window_end,
+           {_PARTITION_CLOCK} AS clock
+    FROM ({ORDER_OBJECTS})
+)
+SELECT 'city.transaction.windowed' AS topic, city AS out_key, window_start, count(*) AS count, 'WindowedCount: ' || count(*) AS value
+FROM txns WHERE clock IS NULL OR window_end > clock GROUP BY city, window_start
+UNION ALL
+SELECT 'city.windowed.count', city, window_start, count(*), CAST(json_object('city', city, 'count', count(*),
+       'startTime', {_UTC_TEXT.format("window_start")}, 'endTime', {_UTC_TEXT.format("window_end")}) AS VARCHAR)
+FROM orders WHERE clock IS NULL OR window_end > clock GROUP BY city, window_start, window_end"""

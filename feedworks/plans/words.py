@@ -26,8 +26,24 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(rules.line_words(read_feed(spark, data_dir, FEED)), ["word"], {"count": F.count(F.lit(1))})
 
 
+def numbered_words(lines: DataFrame) -> DataFrame:
+    """The words of all lines with ``number``, their place among all words in (seq, position) order.
+
+    Words of lines that share a ``seq`` may share a number.
+    """
+    tokens = rules.tokenize_lines(lines)
+    sizes = tokens.groupBy("seq").agg(F.sum(F.size("tokens")).alias("n"))
+    starts = running(sizes, [], "seq", {"start": ("sum", "n")}, inclusive=False).select("seq", "start")
+    placed = tokens.join(starts, "seq").select("seq", "start", F.posexplode("tokens").alias("position", "word"))
+    return placed.withColumn("number", (F.col("start") + F.col("position")).cast("bigint")).drop("start")
+
+
 def word_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of each word after each token, in (seq, position) order."""
-    words = rules.line_words(read_feed(spark, data_dir, FEED))
-    hist = running(words, ["word"], "seq", {"count": ("count", None)}, tiebreak=["position"])
+    """Running count of each word after each token, in (seq, position) order.
+
+    Counting goes by blocks of equally many words, not lines, so that long lines
+    of one frequent word don't meet in one task.
+    """
+    words = numbered_words(read_feed(spark, data_dir, FEED))
+    hist = running(words, ["word"], "number", {"count": ("count", None)}, tiebreak=["seq", "position"])
     return hist.select("seq", "position", "word", "count")

@@ -66,16 +66,38 @@ def to_records(rows: DataFrame, *passed: str, key: str = "out_key", value: str =
     return rows.select(*passed, F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"))
 
 
-def topic_publisher(bootstrap_servers: str) -> Callable[[DataFrame, int], None]:
+Publish = Callable[[DataFrame, int], None]  # takes records and their batch id
+
+
+def update_records(rows: DataFrame, topic: str, batch_id: int, key: str = "out_key", value: str = "value") -> DataFrame:
+    """Changed totals as records of ``topic`` whose header ``batch`` holds the batch id."""
+    header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value"))
+    return to_records(rows.select(F.lit(topic).alias("topic"), key, value), "topic", key=key, value=value).withColumn(
+        "headers", F.array(header)
+    )
+
+
+def publish_updates(publish: Publish, topic: str, key: str = "out_key", value: str = "value") -> Publish:
+    """Hand the changed rows of a job to ``publish`` as records of ``topic``."""
+    return lambda rows, batch_id: publish(update_records(rows, topic, batch_id, key, value), batch_id)
+
+
+def without_repeated_updates(records: DataFrame) -> DataFrame:
+    """Updates as published the first time: a repeated batch sends equal records with its old batch id."""
+    return records.withColumn("batch", F.col("headers")[0]["value"]).dropDuplicates(["topic", "key", "value", "batch"]).drop("batch")
+
+
+def topic_publisher(bootstrap_servers: str) -> Publish:
     """Publish micro-batches of records, each to the topic that its ``topic`` column names.
 
-    For the ``publish`` argument of :mod:`feedworks.streaming.topics`.  A topic
-    can't take records back, so a batch that is repeated after a failure
-    publishes its records again.
+    For the ``publish`` argument of the live jobs.  A topic can't take records
+    back, so a batch that is repeated after a failure publishes its records
+    again; updates carry their batch id, by which readers know them
+    (:func:`without_repeated_updates`).
     """
 
     def publish(records: DataFrame, batch_id: int) -> None:
-        sent = records.select("topic", "key", "value").write.format("kafka")
+        sent = records.select("topic", "key", "value", *[c for c in records.columns if c == "headers"]).write.format("kafka")
         sent.option("kafka.bootstrap.servers", bootstrap_servers).save()
 
     return publish

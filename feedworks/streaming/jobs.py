@@ -41,6 +41,7 @@ from feedworks.plans.transactions import (
 )
 from feedworks.session import starts_streams
 from feedworks.sources.feeds import ENVELOPE, FEEDS, read_feed_stream
+from feedworks.sources.kafka import Publish
 from feedworks.streaming.lookup import with_customer_names
 from feedworks.streaming.sinks import (
     AVAILABLE_NOW,
@@ -144,14 +145,19 @@ ORDER_REJECTS = T.StructType(
 
 @starts_streams
 def start_order_city_totals(
-    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """City order totals: decode, quarantine bad orders, keep running totals per city.
 
     Two queries share the source: rejects are appended to a quarantine table,
     totals are aggregated in checkpointed state and each batch's changed
     cities are logged as upserts keyed by city with JSON
-    ``{city, orderCount, totalAmount}``.
+    ``{city, orderCount, totalAmount}``; ``publish`` gets the changed cities.
     """
     checked = check_orders(read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger))
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "ts", "key", "value", "reason")
@@ -165,6 +171,7 @@ def start_order_city_totals(
             ["city"],
             _city_stats(with_city=True),
             trigger,
+            publish,
         ),
     ]
 
@@ -289,6 +296,7 @@ def start_transaction_monitor(
     max_files_per_trigger: int | None = None,
     parts=MONITOR_PARTS,
     exact_windows: bool = True,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """The transaction monitor: stateless outputs, city totals and five-minute counts.
 
@@ -300,7 +308,8 @@ def start_transaction_monitor(
       risk-banded enrichment, channel re-keying, the masked log and the
       quarantine (:func:`write_monitor_batch`);
     * ``city_stats`` -- running count and amount per city in Spark's state,
-      logged as upserts keyed by city with JSON ``{orderCount, totalAmount}``;
+      logged as upserts keyed by city with JSON ``{orderCount, totalAmount}``
+      and handed to ``publish``;
     * ``windowed`` -- five-minute counts per city with zero grace, logged as
       upserts keyed by city with text ``WindowedCount: n``.  With
       ``exact_windows`` lateness is judged on the shared arrival-order clock
@@ -340,7 +349,7 @@ def start_transaction_monitor(
     if "city_stats" in parts:
         totals = _city_changes(valid, "amount")
         encode = _city_stats(with_city=False)
-        queries.append(start_upserts(totals, _out(out_root, "city_stats"), _ckpt(out_root, "city_stats"), ["city"], encode, trigger))
+        queries.append(start_upserts(totals, _out(out_root, "city_stats"), _ckpt(out_root, "city_stats"), ["city"], encode, trigger, publish))
     if "windowed" in parts and exact_windows:
         start_batches(
             valid.select("seq", "ts", "city"),
@@ -399,7 +408,7 @@ def start_order_windows(
         .agg(F.count(F.lit(1)).alias("count"))
         .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
-    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), ["city", "window_start"], _window_payload, trigger)]
+    return [start_upserts(changes, _out(_windows_root(out_root), "windows"), _ckpt(out_root, "windowed"), ["city", "window_start"], window_payload, trigger)]
 
 
 # ------------------------------------------------------------ edits and words
@@ -422,7 +431,12 @@ WORD_COUNTS = T.StructType(
 
 @starts_streams
 def start_edit_counts(
-    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """Bot statistics: classify edits, count per label, log and publish each change.
 
@@ -430,7 +444,7 @@ def start_edit_counts(
     (state kept in the checkpoint, holding only seq and label) counts each
     record once even when its copies fall into different micro-batches or
     runs.  Each batch writes the changed labels as JSON ``{"<label>": n}``
-    keyed by label, plus one log line per update.
+    keyed by label, plus one log line per update; ``publish`` gets the changed labels.
     """
     edits = read_feed_stream(spark, source_dir, "edit_feed", max_files_per_trigger)
     labels = rules.classify_edits(edits).select("label")
@@ -443,6 +457,8 @@ def start_edit_counts(
             write_upserts(batch, _out(out_root, "statistics"), batch_id, ["label"])
             lines = batch.select(F.concat(F.col("label"), F.lit(": "), F.col("count").cast("string")).alias("line"))
             write_batch(lines, log_root, batch_id, fmt="text")
+            if publish:
+                publish(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -462,7 +478,12 @@ def read_edit_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 @starts_streams
 def start_word_counts(
-    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """Word count: tokenise lines, keep counts per word without expiry, publish
     each changed count keyed by word as an eight-byte big-endian value."""
@@ -476,6 +497,7 @@ def start_word_counts(
             ["word"],
             lambda b: b.withColumn("count_bytes", long_to_bytes("count")),
             trigger,
+            publish,
         )
     ]
 
@@ -533,7 +555,12 @@ ENRICHED = T.StructType(
 
 @starts_streams
 def start_order_enrichment(
-    spark: SparkSession, source_dir: str, out_root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """Join the live order stream to the live customer changelog.
 
@@ -541,13 +568,22 @@ def start_order_enrichment(
     and orders that arrived together; inside it they apply in order of time.
     Each customer's newest record is keyed state (see :mod:`feedworks.streaming.lookup`), so
     a micro-batch touches only its own customers.  Unmatched orders are dropped for
-    good.  Output records are keyed by customer id and appended exactly once.
+    good.  Output records are keyed by customer id and appended exactly once;
+    ``publish`` gets them from the table they are appended to.
     """
     orders = keyed_orders(read_feed_stream(spark, source_dir, "order_feed", max_files_per_trigger))
     customers = customer_versions(read_feed_stream(spark, source_dir, "customer_log", max_files_per_trigger))
     found = with_customer_names(orders, customers)
     enriched = found.withColumn("value", set_fields("value", {"name": F.col("name")})).select(*ENRICHED.fieldNames())
-    return [start_appends(enriched, _out(out_root, "enriched"), _ckpt(out_root, "enrichment"), trigger)]
+    table, trigger = _out(out_root, "enriched"), trigger or AVAILABLE_NOW
+    queries = [start_appends(enriched, table, _ckpt(out_root, "enrichment"), trigger)]
+    if publish:
+        if "availableNow" in trigger:
+            finish(*queries)
+        appended = spark.readStream.schema(ENRICHED).parquet(table).writeStream
+        appended = appended.option("checkpointLocation", _ckpt(out_root, "published"))
+        queries.append(appended.foreachBatch(publish).trigger(**trigger).start())
+    return queries
 
 
 def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
@@ -690,7 +726,8 @@ def advance_on_time_windows(
         marked.unpersist()
 
 
-def _window_payload(b: DataFrame) -> DataFrame:
+def window_payload(b: DataFrame) -> DataFrame:
+    """Add key and JSON {city, count, startTime, endTime} of changed window counts."""
     payload = F.struct(
         F.col("city"),
         F.col("count"),
@@ -715,7 +752,7 @@ def start_order_windows_on_time(
     query = (
         rows.writeStream.option("checkpointLocation", _ckpt(out_root, "on_time"))
         .foreachBatch(
-            lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "2 minutes", _window_payload)
+            lambda b, i: advance_on_time_windows(spark, b, _windows_root(out_root), i, "2 minutes", window_payload)
         )
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

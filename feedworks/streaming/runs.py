@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.operators.encode import encode_label_count
 from feedworks.session import run_folder
-from feedworks.streaming import jobs
+from feedworks.streaming import jobs, partition_windows
 from feedworks.streaming.sinks import finish
 
 
@@ -125,3 +125,10 @@ def order_windows_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "order_windows_on_time")
     finish(*jobs.start_order_windows_on_time(spark, data_dir, out))
     return jobs.read_on_time_windows(spark, out)
+
+
+def published_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published window counts of both feeds, each partition on its own clock; the latest update per window."""
+    out = run_folder(spark, "published_windows")
+    finish(*partition_windows.start_published_windows(spark, data_dir, out))
+    return partition_windows.read_published_windows(spark, out)

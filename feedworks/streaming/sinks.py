@@ -121,14 +121,25 @@ def start_upserts(
     keys: Sequence[str],
     encode: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Run an update-mode aggregation by ``keys``, logging each batch's changed rows.
 
-    ``encode`` may add the wire form (key and payload) of each changed row.
+    ``encode`` may add the wire form (key and payload) of each changed row;
+    ``publish`` then gets the logged rows and the batch id.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_upserts(encode(batch) if encode else batch, root, batch_id, keys)
+        changed = encode(batch) if encode else batch
+        if publish is None:
+            write_upserts(changed, root, batch_id, keys)
+            return
+        changed = changed.persist()
+        try:
+            write_upserts(changed, root, batch_id, keys)
+            publish(changed, batch_id)
+        finally:
+            changed.unpersist()
 
     return (
         changes.writeStream.outputMode("update")

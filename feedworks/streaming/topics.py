@@ -22,7 +22,7 @@ from feedworks.operators.encode import CITY_STATS, decode_count_bytes
 from feedworks.operators.rules import order_route
 from feedworks.session import starts_streams
 from feedworks.sources.feeds import ENVELOPE_COLUMNS
-from feedworks.sources.kafka import delivered_once, to_envelope, to_records
+from feedworks.sources.kafka import Publish, delivered_once, publish_updates, to_envelope, to_records
 from feedworks.streaming import jobs
 from feedworks.streaming.sinks import AVAILABLE_NOW, BATCH, latest_by_key, read_log, write_batch
 
@@ -44,8 +44,6 @@ PUBLISHED = T.StructType(
     ]
 )
 
-Publish = Callable[[DataFrame, int], None]
-
 
 def _transaction_outputs(valid: DataFrame) -> DataFrame:
     return jobs.keyed_records(valid, IDENTITY)
@@ -109,20 +107,26 @@ def read_published(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_totals(
-    spark: SparkSession, feeds: Mapping[str, DataFrame], out_root: str, trigger: dict | None = None
+    spark: SparkSession,
+    feeds: Mapping[str, DataFrame],
+    out_root: str,
+    trigger: dict | None = None,
+    publish: Publish | None = None,
 ) -> list[StreamingQuery]:
     """Keep the totals of transactions, orders, edits and words; log each change as a keyed record.
 
     ``feeds`` maps feed names to streams in the envelope.  Records delivered
-    again count once (edits see to that themselves).
+    again count once (edits see to that themselves).  ``publish`` sends the
+    changes to their topics.
     """
     once = {name: stream if name == "edit_feed" else delivered_once(stream) for name, stream in feeds.items()}
     folder = lambda name: os.path.join(out_root, name)
+    to = lambda *target: publish_updates(publish, *target) if publish else None
     return [
-        *jobs.start_transaction_monitor(spark, once, folder("transactions"), trigger, parts=("city_stats",)),
-        *jobs.start_order_city_totals(spark, once, folder("orders"), trigger),
-        *jobs.start_edit_counts(spark, once, folder("edits"), trigger),
-        *jobs.start_word_counts(spark, once, folder("words"), trigger),
+        *jobs.start_transaction_monitor(spark, once, folder("transactions"), trigger, parts=("city_stats",), publish=to(TOPIC_TXN_STATS)),
+        *jobs.start_order_city_totals(spark, once, folder("orders"), trigger, publish=to(TOPIC_ORDER_STATS)),
+        *jobs.start_edit_counts(spark, once, folder("edits"), trigger, publish=to(TOPIC_EDIT_STATS, "label")),
+        *jobs.start_word_counts(spark, once, folder("words"), trigger, publish=to(TOPIC_WORDS, "word", "count_bytes")),
     ]
 
 

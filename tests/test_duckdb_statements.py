@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from feedworks.plans import customers, duckdb_sql, edits, orders, transactions
-from feedworks.streaming import runs
+from feedworks.plans import customers, duckdb_sql, edits, orders, replay, reports, transactions
+from feedworks.streaming import closing, runs
 
 FEEDS = ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")
 
@@ -47,6 +47,11 @@ CASES = {
     "txn_rejects": (transactions.txn_rejects, duckdb_sql.TXN_REJECTS),
     "order_rejects": (orders.order_rejects, duckdb_sql.ORDER_REJECTS),
     "customer_versions": (customers.customer_versions, duckdb_sql.CUSTOMER_VERSIONS),
+    "city_daily_report": (reports.city_daily_report, duckdb_sql.CITY_DAILY_REPORT),
+    "scrutiny_report": (reports.scrutiny_report, duckdb_sql.SCRUTINY_REPORT),
+    "topic_replay_ranges": (replay.topic_replay_ranges, duckdb_sql.TOPIC_REPLAY_RANGES),
+    "daily_closing": (closing.daily_closing, duckdb_sql.DAILY_CLOSING),
+    "published_windows": (runs.published_windows, duckdb_sql.PUBLISHED_WINDOWS),
 }
 
 

@@ -25,7 +25,8 @@ MARK = "▁"
 WORD_START = r"([^ \x{2581}]) ([\pL\pN!-/:-@\[-`{-~])"
 REGULAR = r"(?s)\A [\pL\pN!-/:-@\[-`{-~](.*[^ ])?\z"
 JOINED = 1000  # words encoded as one text
-SLICE_BYTES = 16 << 20  # of texts handled at once
+ENCODED = 16  # such texts handed to a tokenizer at once
+SLICE_BYTES = 6 << 20  # of texts handled at once
 PIECE_ENDS = 1 << 16  # token ends in one piece of a merge
 ID_BITS = 20
 COMMON_SHARE = 1 << 16  # a pair with this share of all links, or more, counts as common
@@ -85,8 +86,9 @@ class _Side:
         names = words.take(pa.array(order)).to_pylist()
         n = int(regular.sum())
         texts = ["".join(names[at : min(at + JOINED, n)]) for at in range(0, n, JOINED)] + names[n:]
-        found = self.encode(texts)
-        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        # Tokenizers return far more than ids; only a few texts' worth is held at a time.
+        parts = (self.encode(texts[at : at + ENCODED]) for at in range(0, len(texts), ENCODED))
+        ids = np.concatenate([np.zeros(0, np.int64), *(np.fromiter(chain.from_iterable(p), np.int64) for p in parts)])
 
         want = words.take(pa.array(order))
         want = np.frombuffer(want.buffers()[2], np.uint8)[: pc.sum(pc.binary_length(want)).as_py() or 0]

@@ -25,16 +25,29 @@ SKIPPED_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
-WHOLE_PAGE = re.compile(r"(?:/html[^/]*)?(?:/body[^/]*)?")
-HEADING = re.compile(r"/(?:h[1-6]|hgroup)(?:\.[^/]*)?(?:/|$)")
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Elements that a new one of the given kind ends, beside an open paragraph.
+ROW_GROUPS = ("tbody", "thead", "tfoot")
+IMPLIED_ENDS = {
+    "li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
+    **dict.fromkeys(ROW_GROUPS, ROW_GROUPS),
+}
 # Words in a class, id or role that speak for menus, notices, adverts and comments.
+# The last ones also have a plain meaning (related-work, share-prices): they count
+# only where nothing but words for page parts follows.
 MARKED_NAMES = re.compile(
-    r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|respond|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"(?:^|[\s_-])(?:(ad|ads|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
+    r"modal|nav|navbar|navigation|newsletter|pagination|popup|repl(?:y|ies)|respond|"
+    r"sharing|sidebar|social|subscribe|toolbar|widget)(?:$|[\s_-])|(advert|promo|recommend|sponsor)\w*(?:$|[\s_-])|"
+    r"(notice|related|share)(?:[_-](?:area|articles?|bar|block|box|buttons?|container|content|entries|icons?|inner|"
+    r"items?|links?|list|news|pages?|posts?|reading|section|stories|topics|wrap(?:per)?|\d+))*(?!\S))"
 )
 # Names that tell how an element is laid out or set up, such as has-sidebar and comments-open.
-SETTINGS = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|on|off|enabled|disabled)(?!\S)")
+SETTINGS = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|on|off|enabled|disabled)(?!\S))")
+# A header of an article that has no element of its own.
+TEXT_HEADER = re.compile(r"(?<!\S)(?:article|entry|post|story)[_-]+(?:header|heading|title)(?!\S)")
+# A tag that the page's end cuts off.
+CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 COMMENT_WORDS = ("comment", "disqus", "repl", "respond")
 MOST = 0.5  # of the page's text: what holds more is no menu or advert, whatever its name
 NEARLY_ALL = 0.8  # the same for comments, as readers may write more than the author, and beside an article
@@ -47,11 +60,21 @@ HEADING_REACH = 3  # blocks before the content in which its heading is looked fo
 
 class _Open(NamedTuple):
     tag: str
-    path: str
+    path: int
     skipped: bool
-    article: str  # path of the article around it
-    around: tuple[int, ...]  # numbers of the noted elements around it, itself included
+    article: int  # path of the article around it
+    in_article: bool  # in an ``article`` or one itself
+    noted: int  # the innermost noted element around it, itself included
     ends_block: bool
+    block: int  # place of the innermost block element among the open ones, itself included
+
+
+class _Path(NamedTuple):
+    """A root-to-leaf tag path, as the step from a shorter one; the first is the empty path."""
+
+    parent: int
+    heading: bool  # leads through a heading
+    whole_page: bool  # leads no deeper than the body
 
 
 class _Noted(NamedTuple):
@@ -59,38 +82,61 @@ class _Noted(NamedTuple):
 
     tag: str
     mark: str
-    around: tuple[int, ...]
+    parent: int  # the next noted element around it, or -1
 
 
 class _Block(NamedTuple):
-    path: str
-    region: str
+    path: int
+    region: int
     text: str
-    around: tuple[int, ...]
+    noted: int
+
+
+ROOT = _Open("", 0, False, 0, False, -1, False, -1)
 
 
 class _Blocks(HTMLParser):
     """Text blocks in page order, each with its tag path and region.
 
     A block's region is the path of the innermost ``article`` or ``main`` around
-    it, or else of the element that contains it.
+    it, or else of the element that contains it.  Paths and noted elements refer
+    to the ones around them, so that pages that never close their elements take
+    no more time and memory for their length than others.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[_Open] = []
+        self.open_tags: Counter[str] = Counter()
         self.noted: list[_Noted] = []
+        self.paths = [_Path(0, False, True)]
+        self.steps: dict[tuple[int, str, str], int] = {}
         self.blocks: list[_Block] = []
         self.parts: list[str] = []
 
+    def read(self, html: str) -> None:
+        """Parse a whole page; like a browser, leave out a tag that its end cuts off."""
+        end = html.rfind(">") + 1
+        cut = CUT_TAG.search(html, end)
+        self.feed(html[: cut.start()] if cut else html)
+        self.close()
+        self.end_block()
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            inner = next((e for e in reversed(self.open) if e.tag in BLOCK_TAGS), None)
-            path, article = (inner.path, inner.article) if inner else ("", "")
-            around = self.open[-1].around if self.open else ()
-            self.blocks.append(_Block(path, article or path.rpartition("/")[0], text, around))
+            inner = self.open[-1] if self.open else ROOT
+            self.blocks.append(_Block(inner.path, inner.article or self.paths[inner.path].parent, text, inner.noted))
+
+    def step(self, path: int, tag: str, names: str) -> int:
+        """The path that leads on from ``path`` to an element."""
+        found = self.steps.setdefault((path, tag, names), len(self.paths))
+        if found == len(self.paths):
+            around = self.paths[path]
+            whole = around.whole_page and tag in ("html", "body")
+            self.paths.append(_Path(path, around.heading or tag in HEADING_TAGS, whole))
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -100,50 +146,60 @@ class _Blocks(HTMLParser):
             self.close_implied(tag)
         if tag in VOID_TAGS:
             return
-        _, path, skipped, article, around, _ = self.open[-1] if self.open else _Open("", "", False, "", (), False)
+        around = self.open[-1] if self.open else ROOT
+        path, skipped, noted = around.path, around.skipped, around.noted
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        if not skipped and (tag in SKIPPED_TAGS or (tag == "header" and not article)):
+        page_header = tag == "header" and not around.article and not TEXT_HEADER.search(names)
+        if not skipped and (tag in SKIPPED_TAGS or page_header):
             self.end_block()
             skipped = True
         mark = "" if skipped or tag in ("html", "body") else self.mark(tag, names)
         if mark:
             self.end_block()
         if not skipped and (mark or tag in CONTENT_TAGS):
-            around = (*around, len(self.noted))
-            self.noted.append(_Noted(tag, mark, around))
+            self.noted.append(_Noted(tag, mark, noted))
+            noted = len(self.noted) - 1
         if tag in BLOCK_TAGS:
-            path = f"{path}/{tag}.{names.replace('/', '_')}" if names else f"{path}/{tag}"
-        ends_block = tag in BLOCK_TAGS or skipped or bool(mark)
-        self.open.append(_Open(tag, path, skipped, path if tag in CONTENT_TAGS else article, around, ends_block))
+            path = self.step(path, tag, names)
+        self.open_tags[tag] += 1
+        self.open.append(_Open(
+            tag, path, skipped, path if tag in CONTENT_TAGS else around.article, around.in_article or tag == "article",
+            noted, tag in BLOCK_TAGS or skipped or bool(mark), len(self.open) if tag in BLOCK_TAGS else around.block,
+        ))
 
     def mark(self, tag: str, names: str) -> str:
         """The word that speaks against an element, or an empty text."""
         if tag == "form":
             return tag
         # An article inside another one is a reader's comment on it.
-        if tag == "article" and any(e.tag == "article" for e in self.open):
+        if tag == "article" and self.open and self.open[-1].in_article:
             return "comment"
         found = names and MARKED_NAMES.search(SETTINGS.sub(" ", names))
-        return found[1] if found else ""
+        return found[found.lastindex] if found else ""
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; list items, rows and cells end their like."""
-        ends = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
-        closed = ("p", *ends.get(tag, ()))
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag in closed:
-                del self.open[i:]
+        closed = ("p", *IMPLIED_ENDS.get(tag, ()))
+        at = self.open[-1].block if self.open else -1
+        while at >= 0:
+            if self.open[at].tag in closed:
+                self.close_from(at)
                 return
-            if self.open[i].tag in BLOCK_TAGS and self.open[i].tag not in ("tbody", "thead", "tfoot"):
+            if self.open[at].tag not in ROW_GROUPS:
                 return
+            at = self.open[at - 1].block if at else -1
+
+    def close_from(self, at: int) -> None:
+        self.open_tags.subtract(e.tag for e in self.open[at:])
+        del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                if self.open[i].ends_block:
-                    self.end_block()
-                del self.open[i:]
-                return
+        if not self.open_tags[tag]:
+            return
+        at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag)
+        if self.open[at].ends_block:
+            self.end_block()
+        self.close_from(at)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1].skipped):
@@ -158,28 +214,45 @@ def unmarked(blocks: list[_Block], noted: list[_Noted]) -> list[_Block]:
     nearly all of it), nor where the elements with the same mark do so together.
     """
     total = sum(len(b.text) for b in blocks)
-    held: Counter[int] = Counter()
+    own = [0] * len(noted)
     for b in blocks:
-        held.update(dict.fromkeys(b.around, len(b.text)))
+        if b.noted >= 0:
+            own[b.noted] += len(b.text)
+    held = own.copy()
+    for n in range(len(noted) - 1, -1, -1):  # elements come after those around them
+        if noted[n].parent >= 0:
+            held[noted[n].parent] += held[n]
+    in_marked = [False] * len(noted)
+    for n, e in enumerate(noted):
+        in_marked[n] = e.parent >= 0 and (bool(noted[e.parent].mark) or in_marked[e.parent])
     plain: set[int] = set()
     articles: set[int] = set()
     for tag in CONTENT_TAGS:
         # A marked article in a marked element is one of its comments or teasers.
-        own = [n for n, e in enumerate(noted) if e.tag == tag and not (e.mark and any(noted[a].mark for a in e.around[:-1]))]
-        longest = max(own, key=held.__getitem__, default=None)
+        whole = [n for n, e in enumerate(noted) if e.tag == tag and not (e.mark and in_marked[n])]
+        longest = max(whole, key=held.__getitem__, default=None)
         if longest is not None and held[longest] >= ARTICLE_SHARE * total:
-            plain.update(noted[longest].around)
             articles.add(longest)
-
-    def most(n: int) -> float:
-        beside = articles and articles.isdisjoint(noted[n].around)
-        return total * (NEARLY_ALL if beside or noted[n].mark.startswith(COMMENT_WORDS) else MOST)
-
-    marks = {n: e.mark for n, e in enumerate(noted) if e.mark and n not in plain and held[n] <= most(n)}
+            while longest >= 0:
+                plain.add(longest)
+                longest = noted[longest].parent
+    in_article = [False] * len(noted)
+    most = [0.0] * len(noted)  # what a mark may hold and still count
+    marks: list[frozenset[str]] = [frozenset()] * len(noted)  # the marks that an element is under
     by_mark: Counter[str] = Counter()
-    for b in blocks:
-        by_mark.update(dict.fromkeys({marks[n] for n in b.around if n in marks}, len(b.text)))
-    return [b for b in blocks if not any(n in marks and by_mark[marks[n]] <= most(n) for n in b.around)]
+    counts = [False] * len(noted)
+    for n, e in enumerate(noted):
+        in_article[n] = n in articles or (e.parent >= 0 and in_article[e.parent])
+        nearly = (articles and not in_article[n]) or e.mark.startswith(COMMENT_WORDS)
+        most[n] = total * (NEARLY_ALL if nearly else MOST)
+        counts[n] = bool(e.mark) and n not in plain and held[n] <= most[n]
+        above = marks[e.parent] if e.parent >= 0 else frozenset()
+        marks[n] = above | {e.mark} if counts[n] and e.mark not in above else above
+        by_mark.update(dict.fromkeys(marks[n], own[n]))
+    left_out = [False] * len(noted)
+    for n, e in enumerate(noted):
+        left_out[n] = (counts[n] and by_mark[e.mark] <= most[n]) or (e.parent >= 0 and left_out[e.parent])
+    return [b for b in blocks if b.noted < 0 or not left_out[b.noted]]
 
 
 def main_text(html: str | None) -> str:
@@ -195,13 +268,12 @@ def main_text(html: str | None) -> str:
     from the heading right before them.
     """
     parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
+    parser.read(html or "")
+    paths = parser.paths
     blocks = unmarked(parser.blocks, parser.noted)
-    by_path: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-    by_region: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    beside: dict[str, set[str]] = defaultdict(set)
+    by_path: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+    by_region: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    beside: dict[int, set[int]] = defaultdict(set)
     last = None
     for path, region, text, _ in blocks:
         for total in (by_path[path, region], by_region[region]):
@@ -213,27 +285,30 @@ def main_text(html: str | None) -> str:
             beside[last].add(region)
         last = region
 
-    def score(path: str, region: str) -> float:
+    near_most = {r: max((by_region[o][1] / by_region[o][2] for o in beside[r]), default=0) for r in by_region}
+
+    def score(path: int, region: int) -> float:
         (length, marks, nodes), (near_length, near_marks, near) = by_path[path, region], by_region[region]
         smoothed_marks = (marks / nodes + near_marks / near) / 2
-        around = [by_region[r][1] / by_region[r][2] for r in beside[region]]
-        smoothed_marks = max(smoothed_marks, NEIGHBOUR_SHARE * max(around, default=0))
+        smoothed_marks = max(smoothed_marks, NEIGHBOUR_SHARE * near_most[region])
         return math.log1p((length / nodes + near_length / near) / 2) * math.log1p(smoothed_marks + 0.1)
 
     scores = {key: score(*key) for key in by_path}
     least = KEPT_SHARE * max(scores.values(), default=0)
     content = {region for (_, region), reached in scores.items() if reached >= least}
     # What lies deeper in a content region belongs to it, unless that is the whole page.
-    around = tuple(f"{region}/" for region in content if not WHOLE_PAGE.fullmatch(region))
-    taken = [i for i, b in enumerate(blocks) if b.region in content or b.region.startswith(around)]
+    inside = [False] * len(paths)
+    for n, path in enumerate(paths):
+        inside[n] = (n in content and not path.whole_page) or inside[path.parent]
+    taken = [i for i, b in enumerate(blocks) if b.region in content or inside[b.region]]
     if not taken:
         return ""
     first = taken[0]
-    if not HEADING.search(blocks[first].path):
+    if not paths[blocks[first].path].heading:
         # A byline or date may stand between the heading and the text.
-        headings = [i for i in range(max(0, first - HEADING_REACH), first) if HEADING.search(blocks[i].path)]
+        headings = [i for i in range(max(0, first - HEADING_REACH), first) if paths[blocks[i].path].heading]
         first = headings[-1] if headings else first
-    while first and HEADING.search(blocks[first - 1].path):
+    while first and paths[blocks[first - 1].path].heading:
         first -= 1
     return "\n\n".join(b.text for b in blocks[first : taken[-1] + 1])
 

@@ -23,12 +23,17 @@ def _keys(text: Column) -> Column:
 
 
 def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Write the distinct line keys of each document: ``id``, ``keys``.
+    """Write the key of every line of each document: ``id``, ``digest`` of the text, ``keys``.
 
     A key hashes the line without white space at its ends, A-Z lower-cased.
     """
-    keys = F.array_compact(F.array_distinct(_keys(F.col(text_col))))
-    return stored(docs.select(F.col(id_col).alias("id"), keys.alias("keys")), "line-keys")
+    keys = _keys(F.col(text_col)).alias("keys")
+    return stored(docs.select(F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"), keys), "line-keys")
+
+
+def _digest(text: Column) -> Column:
+    """Tells apart the texts of rows with the same id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 class LineRuns:
@@ -47,8 +52,8 @@ class LineRuns:
         self.levels: list[list[DataFrame]] = []
 
     def add(self, keys: DataFrame) -> None:
-        """Count one batch of documents, given by their distinct line keys."""
-        own = keys.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
+        """Count one batch of documents, given by their lines' keys."""
+        own = keys.select(F.explode(F.array_compact(F.array_distinct("keys"))).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
         for run in [r for level in self.levels for r in level]:
             own = own.join(run.filter(F.col("docs") >= self.min_docs).hint("merge"), "key", "left_anti")
         self._put(own, 0)
@@ -92,23 +97,27 @@ def drop_repeated_lines(
         runs.add(keys.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == n))
     repeated = stored(runs.repeated(), "repeated-lines")
     found = (
-        keys.select("id", F.explode("keys").alias("key"))
+        keys.select("id", "digest", F.posexplode("keys").alias("at", "key"))
         .join(repeated, "key")
-        .groupBy(F.col("id").alias("_id"))
-        .agg(F.collect_set("key").alias("_repeated"))
+        .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+        .agg(F.collect_set("at").alias("dropped"))
     )
     found = stored(found, "repeated-lines")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = rows.withColumn("digest", _digest(F.col("text")))
     lines = F.split("text", "\n", -1)
-    is_kept = lambda pair: pair["key"].isNull() | ~F.array_contains(F.col("_repeated"), pair["key"])
-    kept = F.filter(F.arrays_zip(lines.alias("line"), _keys(F.col("text")).alias("key")), is_kept)["line"]
-    return (
-        rows.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("_id")), "left")
-        .withColumn("kept", F.when(F.col("_repeated").isNotNull(), kept))
-        .select(
-            F.col("id").alias(id_col),
-            F.size(lines).cast("bigint").alias("n_lines"),
-            F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).cast("bigint").alias("n_dropped"),
-            F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
-        )
+
+    def others(lines: Column) -> Column:
+        """The lines whose places are not in ``dropped``, found by hashing the places."""
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
+
+    # As an element of a list, the split text is computed once and not for every line.
+    kept = F.transform(F.array(lines), others)[0]
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return rows.join(found.hint("merge"), same, "left").select(
+        F.col("id").alias(id_col),
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedworks.llm.common import stored
 
 GROUP_ROWS = 128  # documents that one step of the tree settles among themselves
+COPY_ROWS = 65_536  # equal rows that are numbered at a time
 
 # One duel: the carried document (c) and the next (x) each want a part of their
 # size.  Mass moves to c with probability down / (up + down), else to x, so every
@@ -62,6 +63,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 0 (``copy``), so that each can be drawn on its own.
+
+    Equal rows are counted and written out again by number, which needs no task
+    to hold or sort them.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    parts = counted.withColumn("_from", F.explode(F.expr(f"sequence(0L, _rows - 1, {COPY_ROWS}L)")))
+    return parts.select(*rows.columns, F.explode(F.expr(f"sequence(_from, least(_from + {COPY_ROWS}, _rows) - 1)")).alias("copy"))
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -80,8 +92,8 @@ def mix_sources(
     ``target / source_size`` times, rounded up or down at random such that the
     source's taken words miss its target by less than one document.  Null is a
     source of its own; documents without words are never taken.  The draws
-    depend on the seed, id and size only, so reruns agree.  Repeated rows are
-    decided each; an empty table gives an empty result.
+    depend on the seed, id and size, and on the number of a row among its equals,
+    so reruns agree.  Repeated rows are decided each; an empty table gives an empty result.
 
     Within each source, groups of documents settle their fractions pairwise and
     pass on one residual document each, whose groups do the same, until one
@@ -91,21 +103,21 @@ def mix_sources(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
     )
-    sizes = stored(sizes, "document-sizes")
+    sizes = stored(numbered(sizes), "document-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "source-targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rows = sizes.withColumnRenamed("source", "of").join(targets, F.col("of").eqNullSafe(F.col("source")))
     rows = rows.withColumn("whole", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0).cast("bigint"))
-    fields = ["id", "words", "whole", "source", "source_size", "target", "size", "chance"]
+    fields = ["id", "words", "copy", "whole", "source", "source_size", "target", "size", "chance"]
     rows = rows.select(
-        "id", F.col("size").alias("words"), "whole", "source", "source_size", "target",
+        "id", F.col("size").alias("words"), "copy", "whole", "source", "source_size", "target",
         F.col("size").cast("double").alias("size"), F.lit(0.0).alias("chance"),
         (F.col("size") * (rate - F.col("whole"))).alias("mass"),
     )
 
     def drawn(rows: DataFrame, level: int) -> DataFrame:
         """A new random number in [0, 1) for every row."""
-        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "id", "words"), F.lit(2**53)) / 2**53
+        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "id", "words", "copy"), F.lit(2**53)) / 2**53
         return rows.withColumn("chance", draw)
 
     settled = [rows.filter("size = 0")]
@@ -119,7 +131,7 @@ def mix_sources(
         count = count.withColumnRenamed("source", "of")
         groups = (
             waiting.join(count, F.col("source").eqNullSafe(F.col("of")))
-            .groupBy("of", F.pmod(F.xxhash64("id", "words", F.lit(most_groups)), F.col("groups")).alias("group"))
+            .groupBy("of", F.pmod(F.xxhash64("id", "words", "copy", F.lit(most_groups)), F.col("groups")).alias("group"))
             .agg(F.sort_array(F.collect_list(F.struct(*fields, "mass"))).alias("docs"))
         )
         done = stored(groups.select(duels.alias("r")).select("r.*"), "mixing-settled")

@@ -356,6 +356,36 @@ FROM (SELECT * FROM txns WHERE {_FLAGGED}) t
 LEFT JOIN txns o ON o.customer_id = t.customer_id AND o.seq <> t.seq AND o.ts BETWEEN t.ts - INTERVAL 5 MINUTE AND t.ts
 GROUP BY ALL"""
 
+# Every city's five-minute windows beside the usual count of the hour on other days.
+TXN_ACTIVITY = f"""WITH partitions AS (
+    SELECT arg_min(ts, seq) AS opened, max(ts) AS latest FROM txn_feed GROUP BY topic_partition
+),
+covered AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, quantile_disc(opened, 0.5)) + INTERVAL 5 MINUTE AS first,
+           time_bucket(INTERVAL 5 MINUTE, max(latest)) - INTERVAL 5 MINUTE AS last
+    FROM partitions
+),
+txns AS (SELECT {_REPORT_KEY}, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start FROM {_REPORTED_TXNS}),
+windows AS (
+    SELECT c.city, w.window_start, count(t.city) AS txn_count
+    FROM (SELECT DISTINCT city FROM txns) c
+    CROSS JOIN (SELECT unnest(generate_series(first, last, INTERVAL 5 MINUTE)) AS window_start FROM covered) w
+    LEFT JOIN txns t ON t.city = c.city AND t.window_start = w.window_start
+    GROUP BY ALL
+),
+usual AS (
+    SELECT a.city, a.window_start, a.txn_count, avg(b.txn_count) AS usual_count,
+           (a.txn_count - avg(b.txn_count)) / sqrt(greatest(var_samp(b.txn_count), avg(b.txn_count), 1)) AS deviation
+    FROM windows a JOIN windows b
+      ON b.city = a.city AND hour(b.window_start) = hour(a.window_start)
+     AND date_trunc('day', b.window_start) <> date_trunc('day', a.window_start)
+    GROUP BY a.city, a.window_start, a.txn_count HAVING count(*) >= 24
+)
+SELECT city, window_start, window_start + INTERVAL 5 MINUTE AS window_end, txn_count, usual_count, deviation,
+       CASE WHEN deviation > 0 THEN 'HIGH' ELSE 'LOW' END AS alert
+FROM usual"""
+TXN_ANOMALIES = f"SELECT * FROM ({TXN_ACTIVITY}) WHERE abs(deviation) >= 4"
+
 TOPIC_REPLAY_RANGES = f"""WITH records AS (
     {" UNION ALL ".join(
         f"SELECT '{feed}' AS feed, topic_partition, seq, max(ts) AS ts FROM {feed} GROUP BY ALL"

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from feedworks.plans import customers, duckdb_sql, edits, orders, replay, reports, transactions
+from feedworks.plans import anomalies, customers, duckdb_sql, edits, orders, replay, reports, transactions
 from feedworks.streaming import closing, runs
 
 FEEDS = ("txn_feed", "order_feed", "customer_log", "edit_feed", "line_feed")
@@ -49,6 +49,8 @@ CASES = {
     "customer_versions": (customers.customer_versions, duckdb_sql.CUSTOMER_VERSIONS),
     "city_daily_report": (reports.city_daily_report, duckdb_sql.CITY_DAILY_REPORT),
     "scrutiny_report": (reports.scrutiny_report, duckdb_sql.SCRUTINY_REPORT),
+    "txn_anomalies": (anomalies.txn_anomalies, duckdb_sql.TXN_ANOMALIES),
+    "txn_activity": (lambda spark, folder: anomalies.txn_anomalies(spark, folder, min_deviation=0), duckdb_sql.TXN_ACTIVITY),
     "topic_replay_ranges": (replay.topic_replay_ranges, duckdb_sql.TOPIC_REPLAY_RANGES),
     "daily_closing": (closing.daily_closing, duckdb_sql.DAILY_CLOSING),
     "published_windows": (runs.published_windows, duckdb_sql.PUBLISHED_WINDOWS),

@@ -100,7 +100,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document by its nearest labelled examples."""
     docs = _table(spark, data_dir, "documents")
     scored = toxicity_scores(docs, docs, _table(spark, data_dir, "labels"))
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "nearest")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

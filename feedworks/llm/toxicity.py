@@ -1,10 +1,14 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine."""
+"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
+
+Every term of the examples has a posting list.  A term's weight is its TF-IDF,
+raised for terms that toxic examples hold more often than others.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,168 +16,296 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedworks.llm.common import stored
 
 MAX_EXAMPLES = 16_000  # labelled rows that the index is built from
-MIN_TOXIC = 4  # toxic examples that must hold a term
-MIN_ODDS = 4.0  # by how much the term must raise the odds of being toxic
-MIN_SIGMAS = 5.0  # by how many deviations it must exceed chance
 STEM = 5  # letters of the word beginnings that count as terms of their own
 NEIGHBOURS = 15
 BLOCK = 64
+FREQUENT = 512  # most frequent terms, whose lists are matrix rows
+TEXTS = 64  # multiplied with that matrix at once
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str | None) -> tuple[Counter, int]:
-    """Words and word beginnings of a text with their counts, and its length in words."""
+def terms_of(text: str | None) -> Counter:
+    """Words and word beginnings of a text with their counts."""
     words = Counter(WORD.findall((text or "").lower()))
     terms = Counter(words)
     for word, n in words.items():
         if len(word) >= STEM:
             terms[word[:STEM] + "*"] += n
-    return terms, sum(words.values())
+    return terms
+
+
+def hashes_of(terms: Iterable[str]) -> np.ndarray:
+    """64-bit hashes that stand for the terms, so that workers hold no strings."""
+    return pd.util.hash_array(np.array(list(terms), dtype=object), categorize=False).view(np.int64)
+
+
+@dataclass
+class Vocabulary:
+    """Numbers (from 1 on) and weights of all terms, found by their ascending hashes."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    weights: np.ndarray
+    unseen: float = 1.0  # weight of terms that no example holds
+
+    @classmethod
+    def of(cls, terms: Mapping[str, tuple[int, float]]) -> Vocabulary:
+        hashes = hashes_of(terms)
+        order = np.argsort(hashes)
+        numbers, weights = (np.array([pair[i] for pair in terms.values()])[order] for i in (0, 1))
+        return cls(hashes[order], numbers, weights)
+
+
+def weighted(text: str | None, terms: Vocabulary | Mapping[str, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and weights of a text, as a unit vector (zero without terms).
+
+    Term 0 stands for all terms that the vocabulary lacks.
+    """
+    vocabulary = terms if isinstance(terms, Vocabulary) else Vocabulary.of(terms)
+    counts = terms_of(text)
+    hashes, n = hashes_of(counts), np.fromiter(counts.values(), float, len(counts))
+    at = np.searchsorted(vocabulary.hashes, hashes)
+    known = at < len(vocabulary.hashes)
+    known[known] = vocabulary.hashes[at[known]] == hashes[known]
+    at = at[known]
+    unseen = vocabulary.unseen * n[~known].sum() ** 0.5
+    weight = np.concatenate([[unseen], vocabulary.weights[at] * n[known] ** 0.5])
+    return np.concatenate([[0], vocabulary.numbers[at]]), weight / (np.sqrt(weight @ weight) or 1.0)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + size - 1`` of all pairs, one after another."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
+def small(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative whole numbers in as few bytes as they need."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+@dataclass
+class PostingLists:
+    """The entries that hold each term, with their weights, cut at blocks of :data:`BLOCK` entries.
+
+    A term's pieces are ``pieces[term] .. pieces[term + 1]``; each lies in one
+    block, has the largest weight ``peak`` and the postings from ``start`` on.
+    The most frequent terms have no pieces but a ``row`` (else -1) of the matrix
+    ``frequent``, with a column per entry.
+    """
+
+    size: int  # entries
+    pieces: np.ndarray
+    block: np.ndarray
+    peak: np.ndarray
+    start: np.ndarray
+    entry: np.ndarray
+    weight: np.ndarray
+    row: np.ndarray
+    frequent: np.ndarray
+
+    @classmethod
+    def build(cls, size: int, n_terms: int, entry: np.ndarray, term: np.ndarray, weight: np.ndarray) -> PostingLists:
+        top = np.argsort(-np.bincount(term, minlength=n_terms), kind="stable")[:FREQUENT]
+        row = np.full(n_terms, -1, np.int16)
+        row[top] = np.arange(len(top))
+        frequent = np.zeros((len(top), size), np.float32)
+        often = row[term] >= 0
+        frequent[row[term[often]], entry[often]] = weight[often]
+
+        entry, term, weight = entry[~often], term[~often], weight[~often].astype(np.float32)
+        order = np.lexsort((entry, term))
+        entry, term, weight = entry[order], term[order], weight[order]
+        block = entry // BLOCK
+        first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
+        peak = np.maximum.reduceat(weight, first) if len(first) else weight
+        pieces = np.searchsorted(term[first], np.arange(n_terms + 1)).astype(np.int32)
+        start = np.r_[first, len(term)].astype(np.int32)
+        return cls(size, pieces, small(block[first]), peak, start, small(entry), weight, row, frequent)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        """Weights of the terms ``at`` (rows) in all entries (columns)."""
+        rows = np.zeros((len(at), self.size), np.float32)
+        for row, term in zip(rows, at):
+            found = slice(self.start[self.pieces[term]], self.start[self.pieces[term + 1]])
+            row[self.entry[found]] = self.weight[found]
+            if self.row[term] >= 0:
+                row[:] = self.frequent[self.row[term]]
+        return rows
 
 
 @dataclass
 class BlockMaxIndex:
-    """Weights of the examples' unit vectors by term, with each block's largest.
+    """Posting lists of the examples' unit vectors, with each block's largest weights.
 
-    Term 0 stands for all words that the vocabulary lacks.  Examples with equal
-    vectors are one entry, whose label is their mean.
+    Examples with equal vectors are one entry, whose label is their mean and
+    whose id is the first one's.
     """
 
-    idf: dict[str, tuple[int, float]]
-    lists: np.ndarray  # terms x entries, float32
+    terms: Vocabulary | Mapping[str, tuple[int, float]]
+    lists: PostingLists
     labels: np.ndarray
-    peaks: np.ndarray  # terms x blocks
-    slope: float = 1.0
-    middle: float = 0.0
+    ids: np.ndarray
 
     @classmethod
-    def build(cls, idf: dict[str, tuple[int, float]], vectors: np.ndarray, labels: np.ndarray) -> BlockMaxIndex:
-        entries, which = np.unique(vectors, axis=0, return_inverse=True)
-        which = which.ravel()
-        means = np.bincount(which, labels, len(entries)) / np.maximum(np.bincount(which, minlength=len(entries)), 1)
-        # Like with like, so that the maxima of a block stay close to its entries.
-        order = np.lexsort((entries[:, 0], entries[:, 1:].argmax(axis=1))) if len(idf) and len(entries) else slice(None)
-        lists = np.ascontiguousarray(entries[order].T)
-        starts = np.arange(0, lists.shape[1], BLOCK)
-        peaks = np.maximum.reduceat(lists, starts, axis=1) if len(starts) else lists
-        return cls(idf, lists, means[order], peaks)
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def build(cls, terms: Vocabulary | Mapping[str, tuple[int, float]], vectors: np.ndarray, labels: np.ndarray) -> BlockMaxIndex:
+        """Index the rows of a matrix with one column per term."""
+        at = [np.flatnonzero(row) for row in vectors]
+        return cls.of(terms, vectors.shape[1], at, [row[a] for row, a in zip(vectors, at)], labels, np.arange(len(vectors)))
+
+    @classmethod
+    def of(
+        cls,
+        terms: Vocabulary | Mapping[str, tuple[int, float]],
+        n_terms: int,
+        at: list[np.ndarray],
+        weights: list[np.ndarray],
+        labels: np.ndarray,
+        ids: np.ndarray,
+    ) -> BlockMaxIndex:
+        """Index vectors given by their ascending term numbers and the weights there."""
+        firsts: dict[bytes, int] = {}
+        which = np.array([firsts.setdefault(a.tobytes() + w.tobytes(), len(firsts)) for a, w in zip(at, weights)], np.int64)
+        size = len(firsts)
+        first = np.unique(which, return_index=True)[1]
+        means = np.bincount(which, labels, size) / np.maximum(np.bincount(which, minlength=size), 1)
+        entry = np.repeat(np.arange(size, dtype=np.int32), [len(at[i]) for i in first])
+        term = np.concatenate([np.empty(0, np.int32), *(at[i] for i in first)], dtype=np.int32)
+        weight = np.concatenate([np.empty(0, np.float32), *(weights[i] for i in first)], dtype=np.float32)
+        # Like with like, so that the maxima of a block stay close to its entries:
+        # by the heaviest term that could fill a block.
+        common = np.flatnonzero((np.bincount(term, minlength=n_terms) >= BLOCK)[term])
+        common = common[np.lexsort((weight[common], entry[common]))]
+        heaviest = np.zeros(size, np.int64)
+        heaviest[entry[common]] = term[common]  # the last one of an entry stays
+        order = np.argsort(heaviest, kind="stable")
+        place = np.argsort(order).astype(np.int32)
+        return cls(terms, PostingLists.build(size, n_terms, place[entry], term, weight), means[order], ids[first][order])
+
+    def frequent_part(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms add to the cosines of each vector (rows) with all entries."""
+        weights = np.zeros((len(vectors), len(self.lists.frequent)), np.float32)
+        for line, (at, weight) in zip(weights, vectors):
+            row = self.lists.row[at]
+            line[row[row >= 0]] = weight[row >= 0]
+        return weights @ self.lists.frequent
+
+    def nearest(
+        self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS, part: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries with the highest cosine, exactly, and their cosines.
 
-        Blocks are read from the highest bound down, until no bound exceeds the
-        ``k``-th best cosine found.
+        ``part`` is the vector's :meth:`frequent_part`.  The other terms are read
+        only in blocks whose bound reaches a cosine that ``k`` entries are known to have.
+        """
+        lists = self.lists
+        cosines = self.frequent_part([(at, weight)])[0] if part is None else part
+        starts = np.arange(0, lists.size, BLOCK)
+
+        def reached(peaks: np.ndarray) -> float:
+            """A cosine that at least ``k`` entries reach, as ``k`` blocks do."""
+            return np.partition(peaks, -k)[-k] - 1e-6 if len(peaks) >= k else -1.0
+
+        rare = lists.row[at] < 0
+        at, weight = at[rare], weight[rare]
+        sizes = lists.pieces[at + 1] - lists.pieces[at]
+        pieces, weight = ranges(lists.pieces[at], sizes), np.repeat(weight, sizes)
+        block = lists.block[pieces]
+        peaks = np.maximum.reduceat(cosines, starts)
+        bounds = peaks + np.bincount(block, weight * lists.peak[pieces], len(starts))
+        inside = (bounds >= reached(peaks))[block]
+        start = lists.start[pieces[inside]]
+        sizes = lists.start[pieces[inside] + 1] - start
+        postings = ranges(start, sizes)
+        cosines = cosines + np.bincount(lists.entry[postings], np.repeat(weight[inside], sizes) * lists.weight[postings], lists.size)
+        found = np.flatnonzero(cosines >= reached(np.maximum.reduceat(cosines, starts)))
+        found = found[np.lexsort((found, -cosines[found]))[:k]]
+        return found, cosines[found]
+
+    def votes(self, texts: Sequence[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Per text the toxic share of its nearest examples, weighted by cosine, with their cosines and ids.
+
+        A text that shares no term with any example gets the share of all examples.
         """
-        bounds = weight @ self.peaks[at]
-        best, found = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(best) == k and bounds[block] < best[-1]:
-                break
-            cosines = weight @ self.lists[at, block * BLOCK : (block + 1) * BLOCK]
-            best = np.concatenate([best, cosines])
-            found = np.concatenate([found, block * BLOCK + np.arange(len(cosines))])
-            top = np.lexsort((found, -best))[:k]
-            best, found = best[top], found[top]
-        return found, best
-
-    def vote(self, text: str | None) -> float:
-        """Toxic share of the nearest examples, weighted by their closeness."""
         if not len(self.labels):
-            return 0.0
-        found, cosine = self.nearest(*weighted(text, self.idf))
-        closeness = 1 / (0.02 + np.maximum(0, 1 - cosine))
-        return float(closeness @ self.labels[found] / closeness.sum())
-
-    def score(self, text: str | None) -> float:
-        """The vote as a calibrated probability."""
-        return float(1 / (1 + np.exp(-self.slope * (self.vote(text) - self.middle))))
-
-    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the logistic curve from votes to labels by Newton's method."""
-        x = np.column_stack([votes, np.ones(len(votes))])
-        w = np.array([8.0, -4.0])
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            pull = np.array([0.02, 0.02]) * (w - [8.0, -4.0])  # towards the curve without data
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.02 * np.eye(2), x.T @ (p - labels) + pull)
-            w = w - np.clip(step, -2, 2)
-        self.slope = float(max(w[0], 1.0))
-        self.middle = float(-w[1] / self.slope)
-
-
-def weighted(text: str | None, idf: dict[str, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and TF-IDF weights of a text, as a unit vector."""
-    terms, length = terms_of(text)
-    known = [(*idf[t], terms[t]) for t in terms.keys() & idf.keys()]
-    at = np.array([0, *(k for k, _, _ in known)])
-    weight = np.array([1000**0.5, *(w * (1000 * n / length) ** 0.5 for _, w, n in known)])
-    return at, weight / np.sqrt(weight @ weight)
-
-
-def train(examples: DataFrame) -> BlockMaxIndex:
-    """Build the index from labelled texts (``text``, ``toxic``: 0 or 1, ``calibrate``).
-
-    The vocabulary has the terms that toxic examples hold far more often than
-    others; all other words share one term.  Rows marked ``calibrate`` are kept
-    out of the index and fit the curve from votes to scores.  The caller bounds
-    the number of rows: vectors and term counts are collected.
+            yield from [(0.0, self.labels, self.ids)] * len(texts)
+            return
+        for i in range(0, len(texts), TEXTS):
+            vectors = [weighted(text, self.terms) for text in texts[i : i + TEXTS]]
+            for vector, part in zip(vectors, self.frequent_part(vectors)):
+                found, cosines = self.nearest(*vector, part=part)
+                found, cosines = found[cosines > 0], cosines[cosines > 0]
+                share = cosines @ self.labels[found] / cosines.sum() if len(found) else self.labels.mean()
+                yield float(share), cosines, self.ids[found]
+
+
+def calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and middle of the logistic curve from votes to labels, by Newton's method."""
+    x = np.column_stack([votes, np.ones(len(votes))])
+    w = np.array([8.0, -4.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        pull = np.array([0.02, 0.02]) * (w - [8.0, -4.0])  # towards the curve without data
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.02 * np.eye(2), x.T @ (p - labels) + pull)
+        w = w - np.clip(step, -2, 2)
+    slope = float(max(w[0], 1.0))
+    return slope, float(-w[1] / slope)
+
+
+def vocabulary_of(examples: DataFrame) -> Vocabulary:
+    """All terms of labelled texts (``text``, ``toxic``).
+
+    A term's weight is its inverse document frequency times the square of its
+    relevance, log2(2 + toxic / other examples that hold it).
     """
-    indexed = examples.filter("not calibrate")
-    totals = indexed.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    n, n_toxic = int(totals[0]), int(totals[1])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[str, list[int]] = {}
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for term in terms_of(text)[0]:
-                    pair = counts.setdefault(term, [0, 0])
-                    pair[0] += 1
-                    pair[1] += toxic
-            both = list(counts.values())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.string()), *(pa.array([b[i] for b in both], pa.int64()) for i in (0, 1))],
-                ["term", "docs", "toxic"],
-            )
-
-    share = n_toxic / max(n, 1)
-    terms = (
-        indexed.select("text", "toxic").mapInArrow(spread, "term string, docs bigint, toxic bigint")
-        .groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .filter(F.col("toxic") >= MIN_TOXIC)
-        .filter(F.col("toxic") * (1 - share) >= MIN_ODDS * share * (F.col("docs") - F.col("toxic")))
-        .filter(F.col("toxic") - share * F.col("docs") >= MIN_SIGMAS * F.sqrt(share * F.col("docs")))
-    )
-    rows = terms.orderBy("term").collect()
-    idf = {r.term: (i, float(np.log((1 + n) / (1 + r.docs)) + 1)) for i, r in enumerate(rows, 1)}
+            found = [hashes_of(terms_of(text)) for text in batch.column(0).to_pylist()]
+            toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(f) for f in found])
+            terms, which = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_inverse=True)
+            counts = [np.bincount(which, w, len(terms)).astype(np.int64) for w in (None, toxic)]
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (terms, *counts)], ["term", "docs", "toxic"])
 
-    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [weighted(t, idf) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([a for a, _ in found], pa.list_(pa.int64())), pa.array([w for _, w in found], pa.list_(pa.float64())), batch.column(1)],
-                ["at", "weight", "toxic"],
-            )
+    n = examples.count()
+    counts = examples.select("text", "toxic").mapInArrow(spread, "term bigint, docs bigint, toxic bigint")
+    terms = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).toArrow()
+    term, docs, toxic = (terms.column(c).to_numpy() for c in ("term", "docs", "toxic"))
+    order = np.argsort(term)
+    weights = (np.log((1 + n) / (1 + docs)) + 1) * np.log2(2 + toxic / np.maximum(docs - toxic, 1)) ** 2
+    return Vocabulary(term[order], np.arange(1, len(term) + 1, dtype=np.int32), weights[order].astype(np.float32), float(np.log(1 + n) + 1))
 
-    rows = indexed.select("text", F.col("toxic").cast("double").alias("toxic")).mapInArrow(
-        sparse, "at array<bigint>, weight array<double>, toxic double"
-    ).collect()
-    vectors = np.zeros((len(rows), len(idf) + 1), np.float32)
-    for i, row in enumerate(rows):
-        vectors[i, row["at"]] = row["weight"]
-    index = BlockMaxIndex.build(idf, vectors, np.array([r.toxic for r in rows]))
 
-    @F.pandas_udf("double")
-    def vote(texts: pd.Series) -> pd.Series:
-        return pd.Series([index.vote(t) for t in texts], dtype="float64")
+def train(examples: DataFrame) -> BlockMaxIndex:
+    """Build the index from labelled texts (``id``, ``text``, ``toxic``: 0 or 1).
 
-    held = examples.filter("calibrate").select(vote("text").alias("vote"), "toxic").collect()
-    index.calibrate(np.array([r.vote for r in held]), np.array([r.toxic for r in held], dtype=float))
-    return index
+    The caller bounds the number of rows: vectors and term counts are collected.
+    """
+    vocabulary = vocabulary_of(examples)
+    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, weights = [], []
+            for text in batch.column(1).to_pylist():
+                a, w = weighted(text, shared.value)
+                order = np.argsort(a)[1:]  # without term 0, which no example holds
+                at.append(a[order].astype(np.int32))
+                weights.append(w[order].astype(np.float32))
+            columns = [batch.column(0), pa.array(at, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32())), batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "weight", "toxic"])
+
+    schema = T.StructType([examples.schema["id"], *T.StructType.fromDDL("at array<int>, weight array<float>, toxic int")])
+    rows = examples.select("id", "text", "toxic").orderBy("id", "text").mapInArrow(sparse, schema).toArrow()
+    shared.destroy()
+    at, weights = ([a.values.to_numpy() for a in rows.column(c)] for c in ("at", "weight"))
+    labels, ids = (rows.column(c).to_numpy() for c in ("toxic", "id"))
+    return BlockMaxIndex.of(vocabulary, len(vocabulary.hashes) + 1, at, weights, labels.astype(float), ids)
 
 
 def held_out(doc_id: str) -> Column:
@@ -190,17 +322,21 @@ def toxicity_scores(
     label_col: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to ``docs``.
+    """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``nearest`` to ``docs``.
+
+    ``nearest`` has the examples that decided the score, as ``id`` and
+    ``cosine``, closest first.
 
     Examples are the rows of ``texts`` (``id_col``, ``text_col``) with a label in
     ``labels``, without those :func:`held_out`; of more than ``max_examples``,
     those with the smallest hash of their id are taken.  Each text is scored as
     a whole by its nearest examples; ids and other columns never count.
 
-    Null and empty texts are scored like a text without known terms.  Repeated
-    labels of one id count as toxic if any is; null labels are left out.
+    A fifth of the examples stays out of the index and fits the curve from votes
+    to scores.  Null and empty texts are scored like a text without known terms.
+    Repeated labels of one id count as toxic if any is; null labels are left out.
     Without labels every score is low.  Rows of ``docs`` are kept as they are;
-    existing columns ``score`` and ``predicted`` are replaced.
+    existing columns ``score``, ``predicted`` and ``nearest`` are replaced.
     """
     chosen = (
         labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
@@ -209,13 +345,20 @@ def toxicity_scores(
         .withColumn("calibrate", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0)
     )
     examples = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    index = train(stored(examples.select("text", "toxic", "calibrate"), "toxicity-examples"))
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        index = shared.value
-        plain = index.score(None)  # of every text without known terms
-        return pd.Series([index.score(t) if terms_of(t)[0].keys() & index.idf.keys() else plain for t in texts], dtype="float64")
-
-    return docs.withColumn("score", score(F.col(text_col))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    examples = stored(examples.select("id", "text", "toxic", "calibrate"), "toxicity-examples")
+    shared = docs.sparkSession.sparkContext.broadcast(train(examples.filter("not calibrate")))
+    found = T.StructType.fromDDL("vote double, cosine array<double>").add("id", T.ArrayType(examples.schema["id"].dataType))
+
+    @F.pandas_udf(found)
+    def vote(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(shared.value.votes(list(texts))), columns=found.names)
+
+    held = examples.filter("calibrate").select(vote("text")["vote"].alias("vote"), "toxic").collect()
+    slope, middle = calibrated(np.array([r.vote for r in held]), np.array([r.toxic for r in held], dtype=float))
+    score = 1 / (1 + F.exp(-slope * (F.col("_found.vote") - middle)))
+    return (
+        docs.withColumn("_found", vote(F.col(text_col)))
+        .withColumns({"score": score, "nearest": F.arrays_zip("_found.id", "_found.cosine")})
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        .drop("_found")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm import mixing
 from feedworks.llm.mixing import mix_sources, source_targets
-from feedworks.llm.toxicity import BlockMaxIndex, held_out, toxicity_scores, weighted
+from feedworks.llm.toxicity import BlockMaxIndex, held_out, toxicity_scores, train, weighted
 
 
 def targets_of(sizes, weights, share, most):
@@ -111,3 +111,26 @@ def test_toxicity_of_odd_rows(spark):
     assert all(r.predicted == int("idiot" in (r.text or "")) for r in got)
     assert not any(r.predicted for r in toxicity_scores(docs, docs, labels.limit(0)).collect())
     assert toxicity_scores(docs.limit(0), docs, labels).isEmpty()
+
+
+def test_scores_come_from_the_cosines_of_all_terms(spark):
+    # Made up for the test: each insult occurs in one example only.
+    rows = [(i, f"common words here and word{chr(97 + i % 26)}{chr(97 + i // 26)}", int(i % 10 == 0)) for i in range(300)]
+    examples = spark.createDataFrame(rows, "id int, text string, toxic int")
+    index = train(examples)
+    assert len(index.labels) == 300
+    for i in (0, 7, 130):
+        at, weight = weighted(rows[i][1] + " unheard", index.terms)
+        share, cosines, ids = next(index.votes([rows[i][1] + " unheard"]))
+        assert ids[0] == i and cosines[0] > cosines[1]
+        assert cosines == pytest.approx(np.sort(weight @ index.lists[at])[::-1][:15], abs=1e-6)
+        assert share == pytest.approx(cosines @ [rows[j][2] for j in ids] / cosines.sum())
+
+
+def test_nearest_examples_are_returned(spark):
+    docs = spark.createDataFrame([(f"d{i}", f"text number {chr(97 + i % 26) * 3}") for i in range(60)], "doc_id string, text string")
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    got = toxicity_scores(docs, docs, labels).collect()
+    texts = {r.doc_id: r.text for r in got}
+    assert all(r.nearest[0].cosine >= r.nearest[-1].cosine > 0 for r in got)
+    assert any(texts[r.nearest[0].id] == r.text and r.nearest[0].cosine == pytest.approx(1) for r in got)

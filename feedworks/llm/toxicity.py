@@ -6,10 +6,12 @@ raised for terms that toxic examples hold more often than others.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,20 +25,34 @@ from feedworks.llm.common import stored
 MAX_EXAMPLES = 16_000  # labelled rows that the index is built from
 STEM = 5  # letters of the word beginnings that count as terms of their own
 NEIGHBOURS = 15
-BLOCK = 64
-FREQUENT = 512  # most frequent terms, whose lists are matrix rows
-TEXTS = 64  # multiplied with that matrix at once
+BLOCK = 512  # entries that share the maxima of a posting list
+GROUP = 64  # entries whose highest cosine is taken together to find a threshold
+ALIKE = 64  # entries that a term must have to bring them together
+FREQUENT = 1024  # most frequent terms, whose lists are matrix rows
+TEXTS = 256  # multiplied with that matrix at once
+REMEMBERED = 100_000  # words whose terms a worker keeps at hand
 WORD = re.compile(r"[^\W\d_]+")
+ASCII_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))  # other ASCII becomes a space
 
 
-def terms_of(text: str | None) -> Counter:
-    """Words and word beginnings of a text with their counts."""
-    words = Counter(WORD.findall((text or "").lower()))
-    terms = Counter(words)
-    for word, n in words.items():
-        if len(word) >= STEM:
-            terms[word[:STEM] + "*"] += n
-    return terms
+def words_of(text: str | None) -> list[str]:
+    """The lower-case words of a text, as :data:`WORD` finds them."""
+    encoded = (text or "").lower().encode("utf-8", "surrogatepass")
+    pieces = encoded.translate(ASCII_LETTERS).decode("utf-8", "surrogatepass").split()
+    if encoded.isascii():
+        return pieces
+    return [word for piece in pieces for word in ((piece,) if piece.isascii() else WORD.findall(piece))]
+
+
+def stem_of(word: str) -> str | None:
+    """The term that stands for the beginning of a word; short words have none."""
+    return word[:STEM] + "*" if len(word) >= STEM else None
+
+
+def terms_of(text: str | None) -> set[str]:
+    """The distinct words and word beginnings of a text."""
+    words = set(words_of(text))
+    return words | {stem for stem in map(stem_of, words) if stem}
 
 
 def hashes_of(terms: Iterable[str]) -> np.ndarray:
@@ -52,6 +68,7 @@ class Vocabulary:
     numbers: np.ndarray
     weights: np.ndarray
     unseen: float = 1.0  # weight of terms that no example holds
+    known: dict[str, int] = field(default_factory=dict, repr=False)  # places of words met before, see learn
 
     @classmethod
     def of(cls, terms: Mapping[str, tuple[int, float]]) -> Vocabulary:
@@ -60,6 +77,43 @@ class Vocabulary:
         numbers, weights = (np.array([pair[i] for pair in terms.values()])[order] for i in (0, 1))
         return cls(hashes[order], numbers, weights)
 
+    def places(self, terms: list[str]) -> np.ndarray:
+        """Places of the terms among the hashes, from 1 on; 0 for terms that the vocabulary lacks."""
+        hashes = hashes_of(terms)
+        at = np.searchsorted(self.hashes, hashes)
+        found = at < len(self.hashes)
+        found[found] = self.hashes[at[found]] == hashes[found]
+        return np.where(found, at + 1, 0)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the places of the words (lower 32 bits) and of their stems (upper bits, -1 without)."""
+        words = set(words)
+        new = list(words.difference(self.known))
+        if new and len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(words)
+        if not new:
+            return
+        stems = [stem_of(word) for word in new]
+        long = [i for i, stem in enumerate(stems) if stem]
+        places = self.places(new + [stems[i] for i in long])
+        stem = np.full(len(new), -1)
+        stem[long] = places[len(new) :]
+        self.known.update(zip(new, (places[: len(new)] + (stem << 32)).tolist()))
+
+    def vector(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """:func:`weighted` for words that were learnt."""
+        both = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        stem = both >> 32
+        at = np.sort(np.concatenate([[0], both & 0xFFFFFFFF, stem[stem >= 0]]))
+        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        n = np.diff(first, append=len(at))
+        n[0] -= 1  # the 0 put in front
+        known, weight = at[first[1:]] - 1, np.sqrt(n)
+        weight[0] *= self.unseen
+        weight[1:] *= self.weights[known]
+        return np.concatenate([[0], self.numbers[known]]), weight / (np.sqrt(weight @ weight) or 1.0)
+
 
 def weighted(text: str | None, terms: Vocabulary | Mapping[str, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
     """Term numbers and weights of a text, as a unit vector (zero without terms).
@@ -67,15 +121,9 @@ def weighted(text: str | None, terms: Vocabulary | Mapping[str, tuple[int, float
     Term 0 stands for all terms that the vocabulary lacks.
     """
     vocabulary = terms if isinstance(terms, Vocabulary) else Vocabulary.of(terms)
-    counts = terms_of(text)
-    hashes, n = hashes_of(counts), np.fromiter(counts.values(), float, len(counts))
-    at = np.searchsorted(vocabulary.hashes, hashes)
-    known = at < len(vocabulary.hashes)
-    known[known] = vocabulary.hashes[at[known]] == hashes[known]
-    at = at[known]
-    unseen = vocabulary.unseen * n[~known].sum() ** 0.5
-    weight = np.concatenate([[unseen], vocabulary.weights[at] * n[known] ** 0.5])
-    return np.concatenate([[0], vocabulary.numbers[at]]), weight / (np.sqrt(weight @ weight) or 1.0)
+    words = words_of(text)
+    vocabulary.learn(words)
+    return vocabulary.vector(words)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -95,8 +143,8 @@ class PostingLists:
 
     A term's pieces are ``pieces[term] .. pieces[term + 1]``; each lies in one
     block, has the largest weight ``peak`` and the postings from ``start`` on.
-    The most frequent terms have no pieces but a ``row`` (else -1) of the matrix
-    ``frequent``, with a column per entry.
+    The most frequent terms also have a ``row`` (else -1) of the matrix
+    :attr:`frequent`.
     """
 
     size: int  # entries
@@ -107,26 +155,37 @@ class PostingLists:
     entry: np.ndarray
     weight: np.ndarray
     row: np.ndarray
-    frequent: np.ndarray
 
     @classmethod
-    def build(cls, size: int, n_terms: int, entry: np.ndarray, term: np.ndarray, weight: np.ndarray) -> PostingLists:
-        top = np.argsort(-np.bincount(term, minlength=n_terms), kind="stable")[:FREQUENT]
+    def build(cls, n_terms: int, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> PostingLists:
+        """Lists of the entries' vectors, each given by its term numbers and the weights there.
+
+        The vectors are dealt to the lists one by one, so that no more than the
+        lists themselves is held beside them.
+        """
+        size = len(vectors)
+        counts = np.zeros(n_terms, np.int64)
+        for at, _ in vectors:
+            counts[at] += 1
+        top = np.argsort(-counts, kind="stable")[:FREQUENT]
         row = np.full(n_terms, -1, np.int16)
         row[top] = np.arange(len(top))
-        frequent = np.zeros((len(top), size), np.float32)
-        often = row[term] >= 0
-        frequent[row[term[often]], entry[often]] = weight[often]
-
-        entry, term, weight = entry[~often], term[~often], weight[~often].astype(np.float32)
-        order = np.lexsort((entry, term))
-        entry, term, weight = entry[order], term[order], weight[order]
-        block = entry // BLOCK
-        first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
+        begin = np.concatenate([[0], np.cumsum(counts)])
+        entry, weight = np.empty(begin[-1], np.min_scalar_type(max(size, BLOCK))), np.empty(begin[-1], np.float32)
+        free = begin[:-1].copy()
+        for i, (at, weights) in enumerate(vectors):
+            entry[free[at]], weight[free[at]] = i, weights
+            free[at] += 1
+
+        block = small(entry // BLOCK)
+        new = np.ones(len(entry), bool)
+        new[1:] = block[1:] != block[:-1]
+        new[begin[:-1][counts > 0]] = True
+        first = np.flatnonzero(new)
         peak = np.maximum.reduceat(weight, first) if len(first) else weight
-        pieces = np.searchsorted(term[first], np.arange(n_terms + 1)).astype(np.int32)
-        start = np.r_[first, len(term)].astype(np.int32)
-        return cls(size, pieces, small(block[first]), peak, start, small(entry), weight, row, frequent)
+        pieces = np.searchsorted(first, begin).astype(np.int32)
+        start = np.append(first, len(entry)).astype(np.int32)
+        return cls(size, pieces, block[first], peak, start, entry, weight, row)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """Weights of the terms ``at`` (rows) in all entries (columns)."""
@@ -134,10 +193,14 @@ class PostingLists:
         for row, term in zip(rows, at):
             found = slice(self.start[self.pieces[term]], self.start[self.pieces[term + 1]])
             row[self.entry[found]] = self.weight[found]
-            if self.row[term] >= 0:
-                row[:] = self.frequent[self.row[term]]
         return rows
 
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """The most frequent terms' weights in all entries; made by each worker, as it is larger than their lists."""
+        terms = np.flatnonzero(self.row >= 0)
+        return self[terms[np.argsort(self.row[terms])]]
+
 
 @dataclass
 class BlockMaxIndex:
@@ -170,22 +233,24 @@ class BlockMaxIndex:
     ) -> BlockMaxIndex:
         """Index vectors given by their ascending term numbers and the weights there."""
         firsts: dict[bytes, int] = {}
-        which = np.array([firsts.setdefault(a.tobytes() + w.tobytes(), len(firsts)) for a, w in zip(at, weights)], np.int64)
+        vectors = list(zip(at, weights))
+        digests = (hashlib.sha256(a.tobytes() + w.tobytes()).digest() for a, w in vectors)
+        which = np.array([firsts.setdefault(digest, len(firsts)) for digest in digests], np.int64)
         size = len(firsts)
         first = np.unique(which, return_index=True)[1]
         means = np.bincount(which, labels, size) / np.maximum(np.bincount(which, minlength=size), 1)
-        entry = np.repeat(np.arange(size, dtype=np.int32), [len(at[i]) for i in first])
-        term = np.concatenate([np.empty(0, np.int32), *(at[i] for i in first)], dtype=np.int32)
-        weight = np.concatenate([np.empty(0, np.float32), *(weights[i] for i in first)], dtype=np.float32)
         # Like with like, so that the maxima of a block stay close to its entries:
-        # by the heaviest term that could fill a block.
-        common = np.flatnonzero((np.bincount(term, minlength=n_terms) >= BLOCK)[term])
-        common = common[np.lexsort((weight[common], entry[common]))]
+        # by the heaviest term that several entries hold.
+        held = np.zeros(n_terms, np.int64)
+        for i in first:
+            held[at[i]] += 1
         heaviest = np.zeros(size, np.int64)
-        heaviest[entry[common]] = term[common]  # the last one of an entry stays
+        for place, i in enumerate(first):
+            common = held[at[i]] >= ALIKE
+            if common.any():
+                heaviest[place] = at[i][common][np.argmax(weights[i][common])]
         order = np.argsort(heaviest, kind="stable")
-        place = np.argsort(order).astype(np.int32)
-        return cls(terms, PostingLists.build(size, n_terms, place[entry], term, weight), means[order], ids[first][order])
+        return cls(terms, PostingLists.build(n_terms, [vectors[i] for i in first[order]]), means[order], ids[first][order])
 
     def frequent_part(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """What the frequent terms add to the cosines of each vector (rows) with all entries."""
@@ -207,23 +272,28 @@ class BlockMaxIndex:
         cosines = self.frequent_part([(at, weight)])[0] if part is None else part
         starts = np.arange(0, lists.size, BLOCK)
 
-        def reached(peaks: np.ndarray) -> float:
-            """A cosine that at least ``k`` entries reach, as ``k`` blocks do."""
+        def reached(cosines: np.ndarray) -> float:
+            """A cosine that at least ``k`` entries reach, as ``k`` groups of them do."""
+            peaks = np.maximum.reduceat(cosines, np.arange(0, lists.size, GROUP))
             return np.partition(peaks, -k)[-k] - 1e-6 if len(peaks) >= k else -1.0
 
         rare = lists.row[at] < 0
         at, weight = at[rare], weight[rare]
-        sizes = lists.pieces[at + 1] - lists.pieces[at]
-        pieces, weight = ranges(lists.pieces[at], sizes), np.repeat(weight, sizes)
+        first, last = lists.pieces[at], lists.pieces[at + 1]
+        pieces, weights = ranges(first, last - first), np.repeat(weight, last - first)
         block = lists.block[pieces]
-        peaks = np.maximum.reduceat(cosines, starts)
-        bounds = peaks + np.bincount(block, weight * lists.peak[pieces], len(starts))
-        inside = (bounds >= reached(peaks))[block]
-        start = lists.start[pieces[inside]]
-        sizes = lists.start[pieces[inside] + 1] - start
+        bounds = np.maximum.reduceat(cosines, starts) + np.bincount(block, weights * lists.peak[pieces], len(starts))
+        needed = bounds >= reached(cosines)
+        if not needed.all():
+            inside = needed[block]
+            first, weight = pieces[inside], weights[inside]
+            last = first + 1
+        start = lists.start[first]
+        sizes = lists.start[last] - start
         postings = ranges(start, sizes)
-        cosines = cosines + np.bincount(lists.entry[postings], np.repeat(weight[inside], sizes) * lists.weight[postings], lists.size)
-        found = np.flatnonzero(cosines >= reached(np.maximum.reduceat(cosines, starts)))
+        products = np.repeat(weight, sizes) * lists.weight.take(postings)
+        cosines = cosines + np.bincount(lists.entry.take(postings), products, lists.size)
+        found = np.flatnonzero(cosines >= reached(cosines))
         found = found[np.lexsort((found, -cosines[found]))[:k]]
         return found, cosines[found]
 
@@ -235,8 +305,11 @@ class BlockMaxIndex:
         if not len(self.labels):
             yield from [(0.0, self.labels, self.ids)] * len(texts)
             return
+        vocabulary = self.terms if isinstance(self.terms, Vocabulary) else Vocabulary.of(self.terms)
         for i in range(0, len(texts), TEXTS):
-            vectors = [weighted(text, self.terms) for text in texts[i : i + TEXTS]]
+            words = [words_of(text) for text in texts[i : i + TEXTS]]
+            vocabulary.learn(chain.from_iterable(words))
+            vectors = [vocabulary.vector(w) for w in words]
             for vector, part in zip(vectors, self.frequent_part(vectors)):
                 found, cosines = self.nearest(*vector, part=part)
                 found, cosines = found[cosines > 0], cosines[cosines > 0]

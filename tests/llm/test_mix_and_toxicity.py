@@ -1,6 +1,7 @@
 """Source targets and copies of a mix; toxicity on held-out documents."""
 
 import os
+import pickle
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm import mixing
 from feedworks.llm.mixing import mix_sources, source_targets
-from feedworks.llm.toxicity import BlockMaxIndex, held_out, toxicity_scores, train, weighted
+from feedworks.llm.toxicity import WORD, BlockMaxIndex, held_out, toxicity_scores, train, weighted, words_of
 
 
 def targets_of(sizes, weights, share, most):
@@ -92,6 +93,19 @@ def test_nearest_examples_are_exact():
         assert cosines == pytest.approx(np.sort(weight @ index.lists[at])[::-1][:15])
 
 
+def test_words_are_runs_of_letters():
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aZé_1²-' \n\x85\xa0İ漢字ǅ\x1f", k=40)) for _ in range(300)] + ["plain Text, 2 words_x", "", None]
+    assert all(words_of(text) == WORD.findall((text or "").lower()) for text in texts)
+
+
+def test_an_index_travels_without_its_matrix():
+    size = 3000
+    vectors = np.eye(size, 40, dtype=np.float32) + np.float32(0.1) * (np.arange(size)[:, None] % 40 == np.arange(40))
+    index = BlockMaxIndex.build({f"t{i}": (i, 1.0) for i in range(1, 40)}, vectors + np.arange(size)[:, None] * vectors, np.zeros(size))
+    assert len(pickle.dumps(index)) < 40 * size * 4 / 2
+
+
 def test_toxicity_of_held_out_documents(spark, sf_dir):
     folder = sf_dir.replace("sf0.01", "sf0.1")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -116,17 +116,17 @@ def start_totals(
     """Keep the totals of transactions, orders, edits and words; log each change as a keyed record.
 
     ``feeds`` maps feed names to streams in the envelope.  Records delivered
-    again count once (edits see to that themselves).  ``publish`` sends the
+    again count once; only lines are compared with their payloads at hand, as words need them.  ``publish`` sends the
     changes to their topics.
     """
-    once = {name: stream if name == "edit_feed" else delivered_once(stream) for name, stream in feeds.items()}
+    lines = {"line_feed": delivered_once(feeds["line_feed"])}
     folder = lambda name: os.path.join(out_root, name)
     to = lambda *target: publish_updates(publish, *target) if publish else None
     return [
-        *jobs.start_transaction_monitor(spark, once, folder("transactions"), trigger, parts=("city_stats",), publish=to(TOPIC_TXN_STATS)),
-        *jobs.start_order_city_totals(spark, once, folder("orders"), trigger, publish=to(TOPIC_ORDER_STATS)),
-        *jobs.start_edit_counts(spark, once, folder("edits"), trigger, publish=to(TOPIC_EDIT_STATS, "label")),
-        *jobs.start_word_counts(spark, once, folder("words"), trigger, publish=to(TOPIC_WORDS, "word", "count_bytes")),
+        *jobs.start_transaction_monitor(spark, feeds, folder("transactions"), trigger, parts=("city_stats",), publish=to(TOPIC_TXN_STATS), once=True),
+        *jobs.start_order_city_totals(spark, feeds, folder("orders"), trigger, publish=to(TOPIC_ORDER_STATS), once=True),
+        *jobs.start_edit_counts(spark, feeds, folder("edits"), trigger, publish=to(TOPIC_EDIT_STATS, "label")),
+        *jobs.start_word_counts(spark, lines, folder("words"), trigger, publish=to(TOPIC_WORDS, "word", "count_bytes")),
     ]
 
 

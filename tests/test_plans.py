@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from feedworks.operators.decode import check_orders
 from feedworks.plans import customers, edits, orders, quality, transactions, words
+from feedworks.streaming.jobs import _city_changes
 
 BATCH_PLANS = [
     transactions.txn_decode,
@@ -90,3 +92,13 @@ def test_running_aggregates_read_the_feed_once(spark, sf_dir, plan):
 
 def test_readers_do_not_shuffle_before_parsing(spark, sf_dir):
     assert "Exchange" not in plan_text(transactions.txn_decode(spark, sf_dir))
+
+
+def test_repeated_orders_are_told_apart_without_their_payloads(spark):
+    orders = spark.readStream.format("rate").load().selectExpr(
+        "value as seq", "0 as topic_partition", "timestamp as ts", "'k' as key", "concat('{\"city\":\"A\",\"price\":', value, '}') as value"
+    )
+    valid = check_orders(orders).filter("reason is null")
+    plan = _city_changes(valid, "price", once=True)._jdf.queryExecution().analyzed().toString().splitlines()
+    below = next(i for i, line in enumerate(plan) if "Deduplicate" in line) + 1
+    assert re.findall(r"(\w+)#", plan[below]) == ["topic_partition", "seq", "city", "price"]

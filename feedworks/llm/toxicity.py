@@ -25,23 +25,26 @@ from feedworks.llm.common import stored
 MAX_EXAMPLES = 16_000  # labelled rows that the index is built from
 STEM = 5  # letters of the word beginnings that count as terms of their own
 NEIGHBOURS = 15
-BLOCK = 512  # entries that share the maxima of a posting list
+BLOCK = 2048  # entries that share the maxima of a posting list
 GROUP = 64  # entries whose highest cosine is taken together to find a threshold
 ALIKE = 64  # entries that a term must have to bring them together
 FREQUENT = 1024  # most frequent terms, whose lists are matrix rows
 TEXTS = 256  # multiplied with that matrix at once
 REMEMBERED = 100_000  # words whose terms a worker keeps at hand
 WORD = re.compile(r"[^\W\d_]+")
+ASCII = bytes(range(128))
 ASCII_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))  # other ASCII becomes a space
 
 
 def words_of(text: str | None) -> list[str]:
     """The lower-case words of a text, as :data:`WORD` finds them."""
     encoded = (text or "").lower().encode("utf-8", "surrogatepass")
-    pieces = encoded.translate(ASCII_LETTERS).decode("utf-8", "surrogatepass").split()
-    if encoded.isascii():
-        return pieces
-    return [word for piece in pieces for word in ((piece,) if piece.isascii() else WORD.findall(piece))]
+    letters = encoded.translate(ASCII_LETTERS).decode("utf-8", "surrogatepass")
+    if not encoded.isascii():
+        for other in set(encoded.translate(None, ASCII).decode("utf-8", "surrogatepass")):
+            if not WORD.match(other):
+                letters = letters.replace(other, " ")
+    return letters.split()
 
 
 def stem_of(word: str) -> str | None:
@@ -80,18 +83,24 @@ class Vocabulary:
     def places(self, terms: list[str]) -> np.ndarray:
         """Places of the terms among the hashes, from 1 on; 0 for terms that the vocabulary lacks."""
         hashes = hashes_of(terms)
+        order = np.argsort(hashes)  # ascending ones are found much faster
+        hashes = hashes[order]
         at = np.searchsorted(self.hashes, hashes)
         found = at < len(self.hashes)
         found[found] = self.hashes[at[found]] == hashes[found]
-        return np.where(found, at + 1, 0)
+        places = np.empty(len(hashes), np.int64)
+        places[order] = np.where(found, at + 1, 0)
+        return places
 
     def learn(self, words: Iterable[str]) -> None:
-        """Remember the places of the words (lower 32 bits) and of their stems (upper bits, -1 without)."""
+        """Remember the places of the words (lower 32 bits) and of their stems (upper bits, -1 without).
+
+        Of too many words, those stay that are met again.
+        """
         words = set(words)
         new = list(words.difference(self.known))
         if new and len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(words)
+            self.known = {word: self.known[word] for word in words.intersection(self.known)}
         if not new:
             return
         stems = [stem_of(word) for word in new]
@@ -101,18 +110,30 @@ class Vocabulary:
         stem[long] = places[len(new) :]
         self.known.update(zip(new, (places[: len(new)] + (stem << 32)).tolist()))
 
-    def vector(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """:func:`weighted` for words that were learnt."""
-        both = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        stem = both >> 32
-        at = np.sort(np.concatenate([[0], both & 0xFFFFFFFF, stem[stem >= 0]]))
+    def vectors(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """:func:`weighted` for many texts at once."""
+        if not len(texts):
+            return []
+        words = [words_of(text) for text in texts]
+        self.learn(chain.from_iterable(words))
+        sizes = np.array([len(w) for w in words], np.int64)
+        both = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        text = np.arange(len(texts)) << 32
+        of_word, stem = np.repeat(text, sizes), both >> 32
+        # Every text gets a place 0 of its own, which is not counted.
+        at = np.sort(np.concatenate([text, of_word + (both & 0xFFFFFFFF), (of_word + stem)[stem >= 0]]))
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        n = np.diff(first, append=len(at))
-        n[0] -= 1  # the 0 put in front
-        known, weight = at[first[1:]] - 1, np.sqrt(n)
-        weight[0] *= self.unseen
-        weight[1:] *= self.weights[known]
-        return np.concatenate([[0], self.numbers[known]]), weight / (np.sqrt(weight @ weight) or 1.0)
+        n, places = np.diff(first, append=len(at)), at[first] & 0xFFFFFFFF
+        unseen = places == 0
+        n[unseen] -= 1
+        numbers, weights, known = np.zeros(len(places), np.int64), np.sqrt(n), places[~unseen] - 1
+        numbers[~unseen] = self.numbers[known]
+        weights[~unseen] *= self.weights[known]
+        weights[unseen] *= self.unseen
+        starts = np.flatnonzero(unseen)
+        lengths = np.sqrt(np.add.reduceat(weights * weights, starts))
+        weights /= np.repeat(np.where(lengths > 0, lengths, 1.0), np.diff(starts, append=len(places)))
+        return list(zip(np.split(numbers, starts[1:]), np.split(weights, starts[1:])))
 
 
 def weighted(text: str | None, terms: Vocabulary | Mapping[str, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +142,16 @@ def weighted(text: str | None, terms: Vocabulary | Mapping[str, tuple[int, float
     Term 0 stands for all terms that the vocabulary lacks.
     """
     vocabulary = terms if isinstance(terms, Vocabulary) else Vocabulary.of(terms)
-    words = words_of(text)
-    vocabulary.learn(words)
-    return vocabulary.vector(words)
+    return vocabulary.vectors([text])[0]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start + size - 1`` of all pairs, one after another."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+    starts, sizes = starts[sizes > 0].astype(np.int64), sizes[sizes > 0]
+    steps = np.ones(sizes.sum(), np.int64)
+    steps[:1] = starts[:1]
+    steps[np.cumsum(sizes)[:-1]] = starts[1:] - starts[:-1] - sizes[:-1] + 1
+    return np.cumsum(steps, out=steps)
 
 
 def small(numbers: np.ndarray) -> np.ndarray:
@@ -274,8 +296,9 @@ class BlockMaxIndex:
 
         def reached(cosines: np.ndarray) -> float:
             """A cosine that at least ``k`` entries reach, as ``k`` groups of them do."""
-            peaks = np.maximum.reduceat(cosines, np.arange(0, lists.size, GROUP))
-            return np.partition(peaks, -k)[-k] - 1e-6 if len(peaks) >= k else -1.0
+            groups = lists.size // GROUP
+            peaks = cosines[: groups * GROUP].reshape(GROUP, groups).max(axis=0)
+            return np.partition(peaks, -k)[-k] - 1e-6 if groups >= k else -1.0
 
         rare = lists.row[at] < 0
         at, weight = at[rare], weight[rare]
@@ -291,7 +314,8 @@ class BlockMaxIndex:
         start = lists.start[first]
         sizes = lists.start[last] - start
         postings = ranges(start, sizes)
-        products = np.repeat(weight, sizes) * lists.weight.take(postings)
+        products = np.repeat(weight, sizes)
+        products *= lists.weight.take(postings)
         cosines = cosines + np.bincount(lists.entry.take(postings), products, lists.size)
         found = np.flatnonzero(cosines >= reached(cosines))
         found = found[np.lexsort((found, -cosines[found]))[:k]]
@@ -307,9 +331,7 @@ class BlockMaxIndex:
             return
         vocabulary = self.terms if isinstance(self.terms, Vocabulary) else Vocabulary.of(self.terms)
         for i in range(0, len(texts), TEXTS):
-            words = [words_of(text) for text in texts[i : i + TEXTS]]
-            vocabulary.learn(chain.from_iterable(words))
-            vectors = [vocabulary.vector(w) for w in words]
+            vectors = vocabulary.vectors(texts[i : i + TEXTS])
             for vector, part in zip(vectors, self.frequent_part(vectors)):
                 found, cosines = self.nearest(*vector, part=part)
                 found, cosines = found[cosines > 0], cosines[cosines > 0]
@@ -422,9 +444,18 @@ def toxicity_scores(
     shared = docs.sparkSession.sparkContext.broadcast(train(examples.filter("not calibrate")))
     found = T.StructType.fromDDL("vote double, cosine array<double>").add("id", T.ArrayType(examples.schema["id"].dataType))
 
-    @F.pandas_udf(found)
-    def vote(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(shared.value.votes(list(texts))), columns=found.names)
+    @F.arrow_udf(found)
+    def vote(texts: pa.Array) -> pa.Array:
+        index = shared.value
+        votes, cosines, ids = [], [index.labels[:0]], [index.ids[:0]]
+        for i in range(0, len(texts), TEXTS):  # a batch is large, so that only some of its texts become strings at once
+            for share, cosine, nearest in index.votes(texts.slice(i, TEXTS).to_pylist()):
+                votes.append(share)
+                cosines.append(cosine)
+                ids.append(nearest)
+        ends = pa.array(np.cumsum([len(i) for i in ids]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values))) for values in (cosines, ids)]
+        return pa.StructArray.from_arrays([pa.array(votes, pa.float64()), *lists], found.names)
 
     held = examples.filter("calibrate").select(vote("text")["vote"].alias("vote"), "toxic").collect()
     slope, middle = calibrated(np.array([r.vote for r in held]), np.array([r.toxic for r in held], dtype=float))

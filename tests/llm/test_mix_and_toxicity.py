@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedworks.llm import mixing
+from feedworks.llm import mixing, toxicity
 from feedworks.llm.mixing import mix_sources, source_targets
-from feedworks.llm.toxicity import WORD, BlockMaxIndex, held_out, toxicity_scores, train, weighted, words_of
+from feedworks.llm.toxicity import WORD, BlockMaxIndex, Vocabulary, held_out, toxicity_scores, train, weighted, words_of
 
 
 def targets_of(sizes, weights, share, most):
@@ -99,6 +99,33 @@ def test_words_are_runs_of_letters():
     assert all(words_of(text) == WORD.findall((text or "").lower()) for text in texts)
 
 
+def test_common_words_are_looked_up_once(monkeypatch):
+    looked_up, hashes_of = [], toxicity.hashes_of
+    monkeypatch.setattr(toxicity, "REMEMBERED", 50)
+    monkeypatch.setattr(toxicity, "hashes_of", lambda terms: hashes_of([looked_up.append(t) or t for t in terms]))
+    vocabulary = Vocabulary.of({"day": (1, 2.0), "fine": (2, 3.0)})
+    looked_up.clear()
+    for i in range(20):
+        vocabulary.learn(["fine", "day", *(f"w{i}x{j}" for j in range(20))])
+    assert looked_up.count("fine") == looked_up.count("day") == 1
+    assert len(vocabulary.known) <= 50
+
+
+def test_vectors_of_many_texts_are_those_of_each():
+    draw = random.Random(2)
+    terms = {f"term{c}": (i, 1.0 + i) for i, c in enumerate("abcdef", 1)} | {"terma*": (7, 0.5), "termb*": (8, 4.0)}
+    texts = [" ".join(draw.choices([*terms, "terms", "other", "a", "É"], k=draw.randrange(12))) for _ in range(50)] + [None, "", "1 2", "other"]
+    for text, (at, weight) in zip(texts, Vocabulary.of(terms).vectors(texts), strict=True):
+        counts = dict.fromkeys([0], 0.0)
+        for word in WORD.findall((text or "").lower()):
+            for term in (word, word[:5] + "*")[: 1 + (len(word) >= 5)]:
+                counts[terms.get(term, (0,))[0]] = counts.get(terms.get(term, (0,))[0], 0) + 1
+        weights = {0: 1.0, **dict(terms.values())}
+        expect = {i: weights[i] * n**0.5 for i, n in counts.items()}
+        length = sum(w * w for w in expect.values()) ** 0.5 or 1.0
+        assert dict(zip(at.tolist(), weight)) == pytest.approx({i: w / length for i, w in expect.items()})
+
+
 def test_an_index_travels_without_its_matrix():
     size = 3000
     vectors = np.eye(size, 40, dtype=np.float32) + np.float32(0.1) * (np.arange(size)[:, None] % 40 == np.arange(40))

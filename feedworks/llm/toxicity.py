@@ -28,7 +28,7 @@ NEIGHBOURS = 15
 BLOCK = 2048  # entries that share the maxima of a posting list
 GROUP = 64  # entries whose highest cosine is taken together to find a threshold
 ALIKE = 64  # entries that a term must have to bring them together
-FREQUENT = 1024  # most frequent terms, whose lists are matrix rows
+FREQUENT = 1536  # most frequent terms, whose lists are matrix rows
 TEXTS = 256  # multiplied with that matrix at once
 REMEMBERED = 100_000  # words whose terms a worker keeps at hand
 WORD = re.compile(r"[^\W\d_]+")

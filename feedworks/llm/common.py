@@ -1,15 +1,29 @@
-"""Helpers shared by the corpus operators: ASCII case, written tables, tiles."""
+"""Helpers shared by the corpus operators: what workers keep, ASCII case, written tables, tiles."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.session import run_folder
 
+Made = TypeVar("Made")
+
+
+@lru_cache(maxsize=1)
+def kept(make: Callable[..., Made], *args: str) -> Made:
+    """The result of ``make(*args)``, such as a tokenizer, kept by a Python worker until it needs another.
+
+    Workers outlive their tasks and serve later jobs, too.  A step that needs much
+    memory itself calls ``kept.cache_clear()`` before.
+    """
+    return make(*args)
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; other letters stay as they are.

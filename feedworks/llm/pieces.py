@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
-from functools import cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from feedworks.llm.common import kept
+
 CUT, MARK = "\0", "\1"
 # Texts with these are encoded whole: the marks above, the beginning of a special
 # token, and a dotted capital I, the one letter whose lower case ends in a mark.
@@ -34,6 +36,8 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        # Tasks already share the cores, and every thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -120,10 +124,9 @@ class PieceEncoder:
         return self._blocks(texts, with_ids=True) if len(texts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
 
-@cache
 def encoder(path: str) -> PieceEncoder:
     """The encoder of a tokenizer file, one per Python worker."""
-    return PieceEncoder(path)
+    return kept(PieceEncoder, path)
 
 
 def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedworks.llm.common import stored
+from feedworks.llm.common import kept, stored
 from feedworks.llm.pieces import runs
 
 # Sentencepiece writes spaces as this mark.  Texts that hold it can't be restored
@@ -152,7 +151,6 @@ class _Sentencepiece(_Side):
         return [ids if len(t) > 1 else self.space for t, ids in zip(texts, found)]
 
 
-@cache
 def _sides(byte_level_path: str, sentencepiece_path: str) -> tuple[_Side, _Side]:
     return _ByteLevel(byte_level_path), _Sentencepiece(sentencepiece_path)
 
@@ -278,7 +276,7 @@ def align_tokens(
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _sides(byte_level_path, sentencepiece_path)
+        a, b = kept(_sides, byte_level_path, sentencepiece_path)
         for batch in batches:
             for start, length in _slices(batch.column("text")):
                 part = batch.slice(start, length)

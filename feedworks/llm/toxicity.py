@@ -16,11 +16,12 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedworks.llm.common import stored
+from feedworks.llm.common import kept, stored
 
 MAX_EXAMPLES = 16_000  # labelled rows that the index is built from
 STEM = 5  # letters of the word beginnings that count as terms of their own
@@ -403,6 +404,12 @@ def train(examples: DataFrame) -> BlockMaxIndex:
     return BlockMaxIndex.of(vocabulary, len(vocabulary.hashes) + 1, at, weights, labels.astype(float), ids)
 
 
+def received(shared: Broadcast) -> BlockMaxIndex:
+    """The index in a Python worker, which first lets go of what earlier jobs left there."""
+    kept.cache_clear()
+    return shared.value
+
+
 def held_out(doc_id: str) -> Column:
     """Rows that never serve as examples: a fifth, by the crc32 of the id's text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
@@ -446,7 +453,7 @@ def toxicity_scores(
 
     @F.arrow_udf(found)
     def vote(texts: pa.Array) -> pa.Array:
-        index = shared.value
+        index = received(shared)
         votes, cosines, ids = [], [index.labels[:0]], [index.ids[:0]]
         for i in range(0, len(texts), TEXTS):  # a batch is large, so that only some of its texts become strings at once
             for share, cosine, nearest in index.votes(texts.slice(i, TEXTS).to_pylist()):

@@ -3,6 +3,10 @@
 import os
 import pickle
 import random
+import subprocess
+import sys
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,6 +14,8 @@ from pyspark.sql import functions as F
 
 from feedworks.llm import mixing, toxicity
 from feedworks.llm.mixing import mix_sources, source_targets
+from feedworks.llm.pieces import encoder
+from feedworks.llm.token_counts import default_tokenizer
 from feedworks.llm.toxicity import WORD, BlockMaxIndex, Vocabulary, held_out, toxicity_scores, train, weighted, words_of
 
 
@@ -133,6 +139,28 @@ def test_an_index_travels_without_its_matrix():
     assert len(pickle.dumps(index)) < 40 * size * 4 / 2
 
 
+def test_scoring_starts_without_the_tokenizer_of_earlier_jobs():
+    path = default_tokenizer("word_bpe_49k.json")
+    tokenizer = weakref.ref(encoder(path))
+    assert encoder(path) is tokenizer()
+    assert toxicity.received(SimpleNamespace(value="index")) == "index"
+    assert tokenizer() is None
+
+
+def test_a_tokenizer_starts_no_threads():
+    program = """if True:
+        import os, sys
+        from feedworks.llm.pieces import encoder
+        threads = lambda: len(os.listdir("/proc/self/task"))
+        before = threads()
+        encoder(sys.argv[1]).encode([f"text number {i}" for i in range(5000)])
+        print(threads() - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", program, default_tokenizer("word_bpe_49k.json")], env=env, capture_output=True, text=True, check=True)
+    assert run.stdout == "0\n"
+
+
 def test_toxicity_of_held_out_documents(spark, sf_dir):
     folder = sf_dir.replace("sf0.01", "sf0.1")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

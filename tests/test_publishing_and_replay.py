@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,14 +57,15 @@ def test_published_windows_survive_stops_and_small_batches(spark, sf_dir, scratc
     os.makedirs(staged)
     parts = [split_by_seq(sf_dir, name, 4, staged) for name in ("txn_feed", "order_feed")]
     sent = os.path.join(scratch, "sent")
-    send = lambda records, batch_id: records.write.mode("append").parquet(sent)
+    # Both feeds' queries send at once, and jobs that write to one folder remove each other's unfinished files.
+    send = lambda records, batch_id: records.write.parquet(os.path.join(sent, uuid.uuid4().hex))
     for half in (slice(0, 2), slice(2, 4)):
         for paths in parts:
             publish(paths[half], source)
         finish(*partition_windows.start_published_windows(spark, source, out, send, max_files_per_trigger=1))
     got = {tuple(r) for r in partition_windows.read_published_windows(spark, out).collect()}
     assert got == {tuple(r) for r in runs.published_windows(spark, sf_dir).collect()}
-    keys = spark.read.parquet(sent).select("topic", F.col("key").cast("string"), F.col("value").cast("string")).collect()
+    keys = spark.read.parquet(os.path.join(sent, "*")).select("topic", F.col("key").cast("string"), F.col("value").cast("string")).collect()
     assert {(r[0], r[1], r[4]) for r in got} <= {tuple(r) for r in keys}
 
 
